@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from caretrail.functions.json import object_fields
 from caretrail.operators import flatten as flat_ops
 from caretrail.operators import reports
-from caretrail.plans.flat import table_counts
+from caretrail.plans.flat import output_path, table_counts
 from caretrail.plans.nested import REPORT_DATE, export_report_set, report_set
 from caretrail.schemas import KEPT_TYPES, RESOURCE_TABLES, nested_struct_ddl
 from caretrail.session import job_dir, read_table
@@ -29,10 +29,11 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "export_lines")
 
 
-def load_export(lines: DataFrame, folder: str) -> dict[str, str]:
+def load_export(lines: DataFrame, folder: str, batch_id: int | None = None) -> dict[str, str]:
     """Load export lines into the six nested tables under ``folder``, replacing an earlier load.
 
     Returns the path of each nested table (keyed by its ``fhir_*`` name) and of the quarantine.
+    With ``batch_id`` every output is the partition of that micro-batch.
     """
     parsed = export.parsed_lines(lines)
     route = F.when(F.col("reason").isNotNull(), F.lit(QUARANTINE)).when(
@@ -41,7 +42,7 @@ def load_export(lines: DataFrame, folder: str) -> dict[str, str]:
     staged = parsed.select(route.alias("route"), "path", "line_number", "reason", "resource").where(
         F.col("route").isNotNull()
     )
-    staged_path = os.path.join(folder, "_staged")
+    staged_path = output_path(folder, "_staged", batch_id)
     files.write_table(staged, staged_path, partition_by=["route"])
 
     spark = lines.sparkSession
@@ -55,9 +56,9 @@ def load_export(lines: DataFrame, folder: str) -> dict[str, str]:
             object_fields(F.col("resource"), nested_struct_ddl(resource_type)).alias("r"), "resource"
         ).select("r.*", "resource")
         table = RESOURCE_TABLES[resource_type]
-        paths[table] = os.path.join(folder, table)
+        paths[table] = output_path(folder, table, batch_id)
         files.write_table(typed, paths[table])
-    paths[QUARANTINE] = os.path.join(folder, QUARANTINE)
+    paths[QUARANTINE] = output_path(folder, QUARANTINE, batch_id)
     files.write_table(
         stage.where(F.col("route") == QUARANTINE).select("path", "line_number", "reason"), paths[QUARANTINE]
     )

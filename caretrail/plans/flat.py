@@ -36,13 +36,21 @@ def flat_table(bundle_files: DataFrame, resource_type: str) -> DataFrame:
     return flat_ops.flatten(resource_type, typed)
 
 
-def load_bundles(bundle_files: DataFrame, folder: str) -> dict[str, str]:
+def output_path(folder: str, name: str, batch_id: int | None = None) -> str:
+    """Where output ``name`` goes: ``folder/name``, or its ``batch_id=N`` partition for a micro-batch."""
+    path = os.path.join(folder, name)
+    return path if batch_id is None else os.path.join(path, f"batch_id={batch_id}")
+
+
+def load_bundles(bundle_files: DataFrame, folder: str, batch_id: int | None = None) -> dict[str, str]:
     """Load bundle files into the six flat tables under ``folder``, replacing an earlier load.
 
     Returns the path of each flat table and of the quarantine of invalid files. Each file is
     parsed once: entries of the six kept types and invalid files are staged together,
     partitioned by route, and every output then reads only its own partition. The staged table
     also cuts the lineage, so a lost executor never re-parses the raw files for a later table.
+    With ``batch_id`` every output is the partition of that micro-batch, so replaying a batch
+    replaces its own rows and nothing else.
     """
     docs = bundles.parsed_bundles(bundle_files)
     entries = F.try_variant_get(F.col("document"), "$.entry", "array<variant>")
@@ -58,7 +66,7 @@ def load_bundles(bundle_files: DataFrame, folder: str) -> dict[str, str]:
     staged = exploded.select(
         route.alias("route"), "path", "length", F.when(~F.col("invalid"), resource).alias("resource")
     ).where(F.col("route").isNotNull())
-    staged_path = os.path.join(folder, "_staged")
+    staged_path = output_path(folder, "_staged", batch_id)
     files.write_table(staged, staged_path, partition_by=["route"])
 
     spark = bundle_files.sparkSession
@@ -70,9 +78,9 @@ def load_bundles(bundle_files: DataFrame, folder: str) -> dict[str, str]:
         )
         typed = routing.typed_resources(resources, resource_type, flat_ops.FLATTEN_INPUT_DDL[resource_type])
         table = FLAT_TABLES[resource_type]
-        paths[table] = os.path.join(folder, table)
+        paths[table] = output_path(folder, table, batch_id)
         files.write_table(flat_ops.flatten(resource_type, typed), paths[table])
-    paths[QUARANTINE] = os.path.join(folder, QUARANTINE)
+    paths[QUARANTINE] = output_path(folder, QUARANTINE, batch_id)
     files.write_table(stage.where(F.col("route") == QUARANTINE).select("path", "length"), paths[QUARANTINE])
     return paths
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caretrail.operators import activity, analyses, quality, reports, sketches
+from caretrail.plans import duckdb_text
 from caretrail.schemas import RESOURCE_TABLES
 from caretrail.session import job_dir, read_table
 from caretrail.sources import catalog, files
@@ -250,3 +251,186 @@ def register_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     tables = {name: os.path.join(tables_dir, f"{table}.parquet") for table, name in SOURCE_NAMES.items()}
     location = os.path.join(job_dir(spark, "register_sources", tables_dir), f"{DATABASE}.db")
     return catalog.register_sources(spark, DATABASE, tables, location)
+
+
+# --- reference SQL (DuckDB, over the tables registered as views) ------------------------------
+# An independent statement of each report, compared with the Spark jobs by the tests.
+
+_D = duckdb_text
+_EN = "–"
+
+TOP_DIAGNOSES_SQL = """
+SELECT code.text AS condition, CAST(COUNT(*) AS BIGINT) AS occurrences
+FROM fhir_condition WHERE code.text IS NOT NULL
+GROUP BY 1 ORDER BY occurrences DESC, condition ASC NULLS LAST LIMIT 10
+"""
+
+TOP_VACCINES_SQL = """
+SELECT vaccineCode.text AS vaccine_type, CAST(COUNT(*) AS BIGINT) AS total_administered
+FROM fhir_immunization
+GROUP BY 1 ORDER BY total_administered DESC, vaccine_type ASC NULLS LAST LIMIT 10
+"""
+
+MED_REQUESTS_SQL = """
+SELECT medicationCodeableConcept.text AS drug, CAST(COUNT(*) AS BIGINT) AS request_count
+FROM fhir_medication_request
+GROUP BY 1 ORDER BY request_count DESC, drug ASC NULLS LAST LIMIT 10
+"""
+
+HIGH_UTILIZERS_SQL = """
+SELECT subject.reference AS patient_id, CAST(COUNT(*) AS BIGINT) AS obs_count
+FROM fhir_observation WHERE subject.reference IS NOT NULL
+GROUP BY 1 HAVING COUNT(*) > 50 ORDER BY obs_count DESC, patient_id
+"""
+
+REPEAT_VISITS_SQL = f"""
+WITH s AS (SELECT subject.reference AS patient_id, {_D.instant('period.start')} AS t FROM fhir_encounter)
+SELECT patient_id, CAST(COUNT(*) AS BIGINT) AS num_visits, MIN(t) AS first_visit, MAX(t) AS last_visit
+FROM s WHERE t IS NOT NULL GROUP BY 1 HAVING COUNT(*) > 1
+"""
+
+REPEAT_VISITS_OFFSET_SQL = f"""
+WITH s AS (
+  SELECT subject.reference AS patient_id, period.start AS text, {_D.instant('period.start')} AS t FROM fhir_encounter
+), g AS (
+  SELECT patient_id, COUNT(*) AS n, MIN(t) AS lo, MAX(t) AS hi FROM s WHERE t IS NOT NULL
+  GROUP BY 1 HAVING COUNT(*) > 1
+)
+SELECT g.patient_id, CAST(g.n AS BIGINT) AS num_visits,
+  (SELECT MIN(s.text) FROM s WHERE s.patient_id IS NOT DISTINCT FROM g.patient_id AND s.t = g.lo) AS first_visit,
+  (SELECT MIN(s.text) FROM s WHERE s.patient_id IS NOT DISTINCT FROM g.patient_id AND s.t = g.hi) AS last_visit
+FROM g
+"""
+
+WEEKDAY_VOLUME_SQL = f"""
+WITH s AS (SELECT {_D.wall('period.start')} AS w FROM fhir_encounter)
+SELECT dayname(w) AS day_of_week, CAST(COUNT(*) AS BIGINT) AS encounters
+FROM s WHERE w IS NOT NULL GROUP BY dayname(w), dayofweek(w) ORDER BY dayofweek(w)
+"""
+
+WEEKDAY_VOLUME_UTC_SQL = f"""
+WITH s AS (SELECT {_D.instant('period.start')} AS w FROM fhir_encounter)
+SELECT dayname(w) AS day_of_week, CAST(COUNT(*) AS BIGINT) AS encounters
+FROM s WHERE w IS NOT NULL GROUP BY dayname(w), dayofweek(w) ORDER BY dayofweek(w)
+"""
+
+LENGTH_OF_STAY_SQL = f"""
+WITH s AS (
+  SELECT "class".code AS encounter_type, {_D.instant('period.start')} AS a, {_D.instant('period."end"')} AS b
+  FROM fhir_encounter
+), h AS (
+  SELECT encounter_type, (epoch_us(b) - epoch_us(a)) // 3600000000 AS hours FROM s
+  WHERE a IS NOT NULL AND b IS NOT NULL
+)
+SELECT encounter_type, CAST(COUNT(*) AS BIGINT) AS encounter_count,
+  {_D.rounded_mean('SUM(hours)', 'COUNT(*)')} AS avg_los_hours
+FROM h GROUP BY 1 ORDER BY avg_los_hours DESC, encounter_type NULLS LAST
+"""
+
+_PANELS = f"""
+  SELECT CAST(date_trunc('month', {_D.wall('effectiveDateTime')}) AS DATE) AS month, component
+  FROM fhir_observation WHERE code.text = 'Blood Pressure'
+"""
+
+BLOOD_PRESSURE_SQL = f"""
+WITH p AS ({_PANELS}), v AS (SELECT month, unnest(component, recursive := false) AS c FROM p)
+SELECT month, AVG(c.valueQuantity.value) AS avg_bp FROM v WHERE c.valueQuantity.value IS NOT NULL
+GROUP BY 1 ORDER BY month NULLS LAST
+"""
+
+SYSTOLIC_BLOOD_PRESSURE_SQL = f"""
+WITH p AS ({_PANELS}), v AS (SELECT month, unnest(component, recursive := false) AS c FROM p)
+SELECT month, AVG(c.valueQuantity.value) AS avg_bp FROM v
+WHERE c.valueQuantity.value IS NOT NULL AND c.code.text = 'Systolic Blood Pressure'
+GROUP BY 1 ORDER BY month NULLS LAST
+"""
+
+DEMOGRAPHICS_SQL = f"""
+WITH p AS (SELECT gender, date_sub('year', {_D.birth('birthDate')}, {_D.REPORT_DATE}) AS age FROM fhir_patient)
+SELECT gender, {_D.age_bracket('age', _EN)} AS age_bracket, CAST(COUNT(*) AS BIGINT) AS patient_count
+FROM p GROUP BY 1, 2 ORDER BY age_bracket, gender NULLS LAST
+"""
+
+COMORBIDITY_SQL = f"""
+WITH c AS (
+  SELECT replace(subject.reference, 'Patient/', '') AS patient_id, COUNT(DISTINCT code.text) AS n
+  FROM fhir_condition WHERE subject.reference IS NOT NULL GROUP BY 1
+), p AS (
+  SELECT id, date_sub('year', {_D.birth('birthDate')}, {_D.REPORT_DATE}) AS age FROM fhir_patient
+), j AS (SELECT c.n, p.age FROM c JOIN p ON c.patient_id = p.id WHERE p.age IS NOT NULL)
+SELECT {_D.age_bracket('age', _EN)} AS age_group, {_D.condition_bracket('n', _EN)} AS condition_bracket,
+  CAST(COUNT(*) AS BIGINT) AS patient_count, {_D.rounded_mean('SUM(n)', 'COUNT(*)')} AS avg_num_conditions
+FROM j GROUP BY 1, 2 ORDER BY 1, 2
+"""
+
+COMORBIDITY_MATRIX_SQL = f"""
+WITH r AS ({COMORBIDITY_SQL})
+SELECT age_group,
+  COALESCE(MAX(CASE WHEN condition_bracket = '0{_EN}2' THEN avg_num_conditions END), 0.0) AS b_0_2,
+  COALESCE(MAX(CASE WHEN condition_bracket = '3{_EN}5' THEN avg_num_conditions END), 0.0) AS b_3_5,
+  COALESCE(MAX(CASE WHEN condition_bracket = '6{_EN}8' THEN avg_num_conditions END), 0.0) AS b_6_8,
+  COALESCE(MAX(CASE WHEN condition_bracket = '9+' THEN avg_num_conditions END), 0.0) AS b_9_plus
+FROM r GROUP BY 1 ORDER BY 1
+"""
+
+DEMOGRAPHICS_MATRIX_SQL = f"""
+WITH r AS ({DEMOGRAPHICS_SQL})
+SELECT age_bracket,
+  MAX(CASE WHEN gender = 'female' THEN patient_count END) AS female,
+  MAX(CASE WHEN gender = 'male' THEN patient_count END) AS male,
+  MAX(CASE WHEN gender = 'other' THEN patient_count END) AS other,
+  MAX(CASE WHEN gender = 'unknown' THEN patient_count END) AS unknown,
+  MAX(CASE WHEN gender IS NULL THEN patient_count END) AS no_gender
+FROM r GROUP BY 1 ORDER BY 1
+"""
+
+TOP_UTILIZERS_SQL = f"""
+WITH h AS ({HIGH_UTILIZERS_SQL})
+SELECT patient_id, obs_count FROM h ORDER BY obs_count DESC, patient_id LIMIT 10
+"""
+
+VISIT_HISTOGRAM_SQL = f"""
+WITH r AS ({REPEAT_VISITS_SQL}),
+b AS (SELECT range AS num_visits FROM range(2, (SELECT COALESCE(MAX(num_visits), 1) FROM r) + 1))
+SELECT CAST(b.num_visits AS BIGINT) AS num_visits, CAST(COUNT(r.num_visits) AS BIGINT) AS patient_count
+FROM b LEFT JOIN r ON r.num_visits = b.num_visits GROUP BY 1 ORDER BY 1
+"""
+
+MEAN_REPEAT_VISITS_SQL = f"""
+WITH r AS ({REPEAT_VISITS_SQL}) SELECT CAST(AVG(num_visits) AS DOUBLE) AS mean_visits FROM r
+"""
+
+PEAK_BLOOD_PRESSURE_SQL = f"""
+WITH r AS ({BLOOD_PRESSURE_SQL}) SELECT month, avg_bp FROM r ORDER BY avg_bp DESC, month ASC NULLS LAST LIMIT 1
+"""
+
+PATIENT_ACTIVITY_SUMMARY_SQL = """
+WITH ids AS (SELECT DISTINCT id FROM fhir_patient WHERE id IS NOT NULL),
+e AS (SELECT subject.reference AS r, COUNT(*) AS n FROM fhir_encounter GROUP BY 1),
+c AS (SELECT subject.reference AS r, COUNT(*) AS n FROM fhir_condition GROUP BY 1),
+m AS (SELECT subject.reference AS r, COUNT(*) AS n FROM fhir_medication_request GROUP BY 1),
+i AS (SELECT patient.reference AS r, COUNT(*) AS n FROM fhir_immunization GROUP BY 1),
+o AS (SELECT subject.reference AS r, COUNT(*) AS n FROM fhir_observation GROUP BY 1)
+SELECT ids.id AS patient_id,
+  CAST(COALESCE(e.n, 0) AS BIGINT) AS encounters, CAST(COALESCE(c.n, 0) AS BIGINT) AS conditions,
+  CAST(COALESCE(m.n, 0) AS BIGINT) AS medication_requests, CAST(COALESCE(i.n, 0) AS BIGINT) AS immunizations,
+  CAST(COALESCE(o.n, 0) AS BIGINT) AS observations
+FROM ids
+LEFT JOIN e ON e.r = 'Patient/' || ids.id LEFT JOIN c ON c.r = 'Patient/' || ids.id
+LEFT JOIN m ON m.r = 'Patient/' || ids.id LEFT JOIN i ON i.r = 'Patient/' || ids.id
+LEFT JOIN o ON o.r = 'Patient/' || ids.id
+"""
+
+CHECK_NOT_NULL_SQL = "SELECT id FROM fhir_encounter WHERE period.start IS NULL"
+
+CHECK_UNIQUE_SQL = """
+SELECT id AS value, CAST(COUNT(*) AS BIGINT) AS n_records FROM fhir_patient
+WHERE id IS NOT NULL GROUP BY 1 HAVING COUNT(*) > 1
+"""
+
+CHECK_ACCEPTED_VALUES_SQL = """
+SELECT "class".code AS value, CAST(COUNT(*) AS BIGINT) AS n_records FROM fhir_encounter
+WHERE "class".code IS NOT NULL AND "class".code NOT IN ('AMB', 'EMER', 'IMP') GROUP BY 1
+"""
+
+LOAD_SEED_CSV_SQL = TOP_VACCINES_SQL

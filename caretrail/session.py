@@ -43,3 +43,11 @@ def job_dir(spark: SparkSession, job: str, source: str) -> str:
     """
     key = hashlib.sha1(os.path.abspath(source).encode("utf-8")).hexdigest()[:12]
     return os.path.join(shared_dir(spark), "caretrail", job, key)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on whatever file system holds it."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path)
