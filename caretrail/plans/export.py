@@ -17,6 +17,8 @@ from caretrail.functions.json import object_fields
 from caretrail.operators import flatten as flat_ops
 from caretrail.operators import reports
 from caretrail.plans.flat import output_path, table_counts
+from caretrail.plans import duckdb_text
+from caretrail.plans import nested as nested_sql
 from caretrail.plans.nested import REPORT_DATE, export_report_set, report_set
 from caretrail.schemas import KEPT_TYPES, RESOURCE_TABLES, nested_struct_ddl
 from caretrail.session import job_dir, read_table
@@ -140,3 +142,124 @@ def export_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
         "resource_type", "rows_written",
         F.coalesce("rows_read", F.lit(0)).alias("rows_read"), F.coalesce("distinct_ids", F.lit(0)).alias("distinct_ids"),
     )
+
+
+# --- reference SQL (DuckDB, over the tables registered as views) ------------------------------
+
+_LINES = """
+lines AS (
+  SELECT path, line_number,
+    CASE WHEN starts_with(value, chr(65279)) THEN substr(value, 2) ELSE value END AS v
+  FROM export_lines
+), parsed AS (
+  SELECT path, line_number, v,
+    CASE WHEN regexp_full_match(v, '\\s*') THEN 'blank'
+         WHEN NOT (CASE WHEN json_valid(v) THEN json_type(v) = 'OBJECT' ELSE false END) THEN 'invalid' END AS reason
+  FROM lines
+), resources AS (
+  SELECT path, line_number, v, json_extract_string(v, '$.resourceType') AS rt, json_extract_string(v, '$.id') AS id
+  FROM parsed WHERE reason IS NULL
+)"""
+
+READ_BULK_EXPORT_SQL = f"""
+WITH {_LINES}
+SELECT path, line_number, rt AS resource_type, id AS resource_id FROM resources
+"""
+
+EXPORT_QUARANTINE_SQL = f"""
+WITH {_LINES}
+SELECT path, line_number, reason FROM parsed WHERE reason IS NOT NULL
+"""
+
+EXPORT_LOAD_SQL = f"""
+WITH {_LINES}
+SELECT t.resource_type, CAST(COUNT(r.rt) AS BIGINT) AS row_count
+FROM (VALUES {", ".join(f"('{t}')" for t in KEPT_TYPES)}) AS t(resource_type)
+LEFT JOIN resources r ON r.rt = t.resource_type GROUP BY 1
+"""
+
+DISCOVER_SCHEMA_SQL = f"""
+WITH {_LINES}, fields AS (SELECT rt, v, unnest(json_keys(v)) AS k FROM resources)
+SELECT rt AS resource_type, k AS field,
+  CASE json_type(v, '$."' || replace(k, '"', '\\"') || '"')
+    WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' WHEN 'VARCHAR' THEN 'string'
+    WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null' ELSE 'number' END AS data_type,
+  CAST(COUNT(*) AS BIGINT) AS n
+FROM fields GROUP BY 1, 2, 3
+"""
+
+EXPORT_FLAT_COMORBIDITY_SQL = f"""
+WITH c AS (
+  SELECT replace(coalesce(subject.reference, ''), 'Patient/', '') AS patient_id, COUNT(DISTINCT code.text) AS n
+  FROM fhir_condition GROUP BY 1
+), p AS (SELECT id, year({duckdb_text.REPORT_DATE}) - year({duckdb_text.birth('birthDate')}) AS age FROM fhir_patient),
+j AS (SELECT c.n, p.age FROM c JOIN p ON c.patient_id = p.id WHERE p.age IS NOT NULL)
+SELECT {duckdb_text.age_bracket('age', '-')} AS age_group, {duckdb_text.condition_bracket('n', '-')} AS condition_bracket,
+  CAST(COUNT(*) AS BIGINT) AS patient_count, {duckdb_text.rounded_mean('SUM(n)', 'COUNT(*)')} AS avg_num_conditions
+FROM j GROUP BY 1, 2 ORDER BY 1, 2
+"""
+
+EXPORT_ROUNDTRIP_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS resource_type, CAST(COUNT(*) AS BIGINT) AS rows_written, CAST(COUNT(*) AS BIGINT) AS rows_read, "
+    f"CAST(COUNT(DISTINCT id) AS BIGINT) AS distinct_ids FROM {table}"
+    for t, table in RESOURCE_TABLES.items()
+)
+
+# Nested tables typed from the export lines, holding the fields the ten reports read; as CTEs
+# they stand in for the views of the same names.
+_CONCEPT = '{"text": "VARCHAR"}'
+_REF = '{"reference": "VARCHAR"}'
+_TYPED_FROM_LINES = {
+    "fhir_patient": "SELECT json_extract_string(v, '$.id') AS id, json_extract_string(v, '$.gender') AS gender, "
+                    "json_extract_string(v, '$.birthDate') AS \"birthDate\" FROM resources WHERE rt = 'Patient'",
+    "fhir_encounter": f"SELECT json_extract_string(v, '$.id') AS id, from_json(json_extract(v, '$.subject'), '{_REF}') AS subject, "
+                      "from_json(json_extract(v, '$.class'), '{\"code\": \"VARCHAR\"}') AS \"class\", "
+                      "from_json(json_extract(v, '$.period'), '{\"start\": \"VARCHAR\", \"end\": \"VARCHAR\"}') AS period "
+                      "FROM resources WHERE rt = 'Encounter'",
+    "fhir_condition": f"SELECT json_extract_string(v, '$.id') AS id, from_json(json_extract(v, '$.subject'), '{_REF}') AS subject, "
+                      f"from_json(json_extract(v, '$.code'), '{_CONCEPT}') AS code FROM resources WHERE rt = 'Condition'",
+    "fhir_medication_request": f"SELECT json_extract_string(v, '$.id') AS id, "
+                               f"from_json(json_extract(v, '$.medicationCodeableConcept'), '{_CONCEPT}') AS \"medicationCodeableConcept\" "
+                               "FROM resources WHERE rt = 'MedicationRequest'",
+    "fhir_immunization": f"SELECT json_extract_string(v, '$.id') AS id, "
+                         f"from_json(json_extract(v, '$.vaccineCode'), '{_CONCEPT}') AS \"vaccineCode\" "
+                         "FROM resources WHERE rt = 'Immunization'",
+    "fhir_observation": f"SELECT json_extract_string(v, '$.id') AS id, from_json(json_extract(v, '$.subject'), '{_REF}') AS subject, "
+                        f"from_json(json_extract(v, '$.code'), '{_CONCEPT}') AS code, "
+                        "json_extract_string(v, '$.effectiveDateTime') AS \"effectiveDateTime\", "
+                        "from_json(json_extract(v, '$.component'), "
+                        "'[{\"code\": {\"text\": \"VARCHAR\"}, \"valueQuantity\": {\"value\": \"DOUBLE\"}}]') AS component "
+                        "FROM resources WHERE rt = 'Observation'",
+}
+
+# Folder name of each nested report, with its reference SQL.
+_REPORT_SQL = {
+    "Average_LOS_per_Encounter": nested_sql.LENGTH_OF_STAY_SQL,
+    "Avg_BloodPressure_Over_Time": nested_sql.BLOOD_PRESSURE_SQL,
+    "Patient_Comorbidity_by_Age": nested_sql.COMORBIDITY_SQL,
+    "Demographics_by_Gender_Age": nested_sql.DEMOGRAPHICS_SQL,
+    "Encounter_Volume_by_Day": nested_sql.WEEKDAY_VOLUME_SQL,
+    "High_Utilizer_Cohort": nested_sql.HIGH_UTILIZERS_SQL,
+    "MedRequests_by_Drug": nested_sql.MED_REQUESTS_SQL,
+    "Repeat_Visits": nested_sql.REPEAT_VISITS_SQL,
+    "Top10_Diagnoses": nested_sql.TOP_DIAGNOSES_SQL,
+    "Top10_Vaccines": nested_sql.TOP_VACCINES_SQL,
+}
+
+
+def _report_counts(prefix: str) -> str:
+    parts = [f"SELECT '{name}' AS report, CAST((SELECT COUNT(*) FROM ({sql}) q) AS BIGINT) AS row_count"
+             for name, sql in _REPORT_SQL.items()]
+    return prefix + "\n" + " UNION ALL ".join(parts)
+
+
+NESTED_REPORTS_EXPORT_SQL = _report_counts("")
+
+EXPORT_TO_REPORTS_CSV_SQL = _report_counts(
+    f"WITH {_LINES},\n" + ",\n".join(f"{name} AS ({sql})" for name, sql in _TYPED_FROM_LINES.items())
+)
+
+REGISTER_SOURCES_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, CAST(COUNT(*) AS BIGINT) AS row_count FROM {table}"
+    for table, name in nested_sql.SOURCE_NAMES.items()
+)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from caretrail.functions.json import object_fields
 from caretrail.operators import flatten as flat_ops
 from caretrail.operators import quality, reports
+from caretrail.plans import duckdb_text
 from caretrail.plans.nested import REPORT_DATE
 from caretrail.schemas import FLAT_TABLES, KEPT_TYPES
 from caretrail.session import job_dir, read_table
@@ -266,3 +267,158 @@ def flat_models_build_test(spark: SparkSession, tables_dir: str) -> DataFrame:
     tables = {name: spark.read.parquet(paths[name]) for name in FLAT_TABLES.values()}
     views = publish_views(flat_models(tables))
     return quality.run_checks(views, DECLARED_CHECKS)
+
+
+# --- reference SQL (DuckDB, over the tables registered as views) ------------------------------
+# DuckDB's JSON functions parse the bundle text independently of Spark's variant reader.
+
+_D = duckdb_text
+_KEPT_LIST = ", ".join(f"'{t}'" for t in KEPT_TYPES)
+
+_RESOURCES = """
+docs AS (
+  SELECT path, json_extract(content, '$.entry[*]') AS entries FROM bundle_files
+  WHERE json_valid(content) AND json_type(content, '$.entry') = 'ARRAY'
+), entries AS (
+  SELECT path, unnest(range(len(entries))) AS entry_index, unnest(entries) AS e FROM docs
+), resources AS (
+  SELECT path, entry_index, json_extract(e, '$.resource') AS r,
+    json_extract_string(e, '$.resource.resourceType') AS rt
+  FROM entries WHERE json_type(e, '$.resource') = 'OBJECT'
+)"""
+
+
+def _ref(path: str) -> str:
+    return f"replace(coalesce(json_extract_string(r, '{path}'), ''), 'urn:uuid:', '')"
+
+
+_FLAT = {
+    "patients": """SELECT json_extract_string(r, '$.id') AS id, json_extract_string(r, '$.gender') AS gender,
+      json_extract_string(r, '$.birthDate') AS "birthDate", json_extract_string(r, '$.address[0].city') AS city,
+      json_extract_string(r, '$.address[0].state') AS state FROM resources WHERE rt = 'Patient'""",
+    "conditions": f"""SELECT json_extract_string(r, '$.id') AS id, {_ref('$.subject.reference')} AS patient_id,
+      json_extract_string(r, '$.code.text') AS code_text, json_extract_string(r, '$.onsetDateTime') AS onset_date
+      FROM resources WHERE rt = 'Condition'""",
+    "encounters": f"""SELECT json_extract_string(r, '$.id') AS id, {_ref('$.subject.reference')} AS patient_id,
+      json_extract_string(r, '$.type[0].text') AS type, json_extract_string(r, '$.period.start') AS start,
+      json_extract_string(r, '$.period.end') AS "end" FROM resources WHERE rt = 'Encounter'""",
+    "medications": f"""SELECT json_extract_string(r, '$.id') AS id, {_ref('$.subject.reference')} AS patient_id,
+      json_extract_string(r, '$.medicationCodeableConcept.text') AS medication,
+      json_extract_string(r, '$.authoredOn') AS authored_on FROM resources WHERE rt = 'MedicationRequest'""",
+    "immunizations": f"""SELECT json_extract_string(r, '$.id') AS id, {_ref('$.patient.reference')} AS patient_id,
+      json_extract_string(r, '$.vaccineCode.text') AS vaccine_text, json_extract_string(r, '$.occurrenceDateTime') AS date
+      FROM resources WHERE rt = 'Immunization'""",
+    "observations": f"""SELECT json_extract_string(r, '$.id') AS id, {_ref('$.subject.reference')} AS patient_id,
+      json_extract_string(r, '$.code.text') AS code_text,
+      TRY_CAST(json_extract(r, '$.valueQuantity.value') AS DOUBLE) AS value,
+      json_extract_string(r, '$.valueQuantity.unit') AS unit, json_extract_string(r, '$.effectiveDateTime') AS effective_date
+      FROM resources WHERE rt = 'Observation'""",
+}
+
+
+def _with_flat(body: str) -> str:
+    """``body`` over the resource CTEs and every flat table as a CTE of its name."""
+    tables = ",\n".join(f"{name} AS ({sql})" for name, sql in _FLAT.items())
+    return f"WITH {_RESOURCES},\n{tables}\n{body}"
+
+
+READ_BUNDLES_SQL = f"""
+WITH {_RESOURCES}
+SELECT path, CAST(entry_index AS INTEGER) AS entry_index,
+  CASE WHEN json_type(e, '$.resource') = 'OBJECT' THEN json_extract_string(e, '$.resource.resourceType') END AS resource_type,
+  CASE WHEN json_type(e, '$.resource') = 'OBJECT' THEN json_extract_string(e, '$.resource.id') END AS resource_id
+FROM entries
+"""
+
+BUNDLE_QUARANTINE_SQL = "SELECT path, length FROM bundle_files WHERE NOT json_valid(content)"
+
+ROUTE_RESOURCES_SQL = f"""
+WITH {_RESOURCES}
+SELECT rt AS resource_type, coalesce(rt IN ({_KEPT_LIST}), false) AS kept, CAST(COUNT(*) AS BIGINT) AS resources
+FROM resources GROUP BY rt
+"""
+
+FLATTEN_PATIENTS_SQL = _with_flat("SELECT * FROM patients")
+FLATTEN_CONDITIONS_SQL = _with_flat("SELECT * FROM conditions")
+FLATTEN_ENCOUNTERS_SQL = _with_flat("SELECT * FROM encounters")
+FLATTEN_MEDICATIONS_SQL = _with_flat("SELECT * FROM medications")
+FLATTEN_IMMUNIZATIONS_SQL = _with_flat("SELECT * FROM immunizations")
+FLATTEN_OBSERVATIONS_SQL = _with_flat("SELECT * FROM observations")
+
+BUNDLE_LOAD_SQL = _with_flat(
+    "SELECT table_name, CAST(row_count AS BIGINT) AS row_count FROM ("
+    + " UNION ALL ".join(f"SELECT '{name}' AS table_name, COUNT(*) AS row_count FROM {name}" for name in _FLAT)
+    + ")"
+)
+
+_FLAT_REPORTS = {
+    "top_diagnoses": """SELECT code_text AS condition, CAST(COUNT(*) AS BIGINT) AS occurrences FROM conditions
+      WHERE code_text IS NOT NULL GROUP BY 1 ORDER BY occurrences DESC, condition ASC NULLS LAST LIMIT 10""",
+    "top_vaccines": """SELECT vaccine_text AS vaccine_type, CAST(COUNT(*) AS BIGINT) AS total_administered
+      FROM immunizations GROUP BY 1 ORDER BY total_administered DESC, vaccine_type ASC NULLS LAST LIMIT 10""",
+    "med_requests_by_drug": """SELECT medication AS drug, CAST(COUNT(*) AS BIGINT) AS request_count FROM medications
+      WHERE medication IS NOT NULL GROUP BY 1 ORDER BY request_count DESC, drug ASC NULLS LAST LIMIT 10""",
+    "repeat_visits": f"""SELECT patient_id, CAST(COUNT(*) AS BIGINT) AS num_visits, MIN(w) AS first_visit,
+      MAX(w) AS last_visit FROM (SELECT patient_id, {_D.wall('start')} AS w FROM encounters)
+      WHERE w IS NOT NULL GROUP BY 1 HAVING COUNT(*) > 1""",
+    "encounter_volume_by_day": f"""SELECT dayname(w) AS day_of_week, CAST(COUNT(*) AS BIGINT) AS encounters
+      FROM (SELECT {_D.wall('start')} AS w FROM encounters) WHERE w IS NOT NULL
+      GROUP BY dayname(w), dayofweek(w) ORDER BY dayofweek(w)""",
+    "average_los_per_encounter": f"""SELECT encounter_type, CAST(COUNT(*) AS BIGINT) AS encounter_count,
+      {_D.rounded_mean('SUM(h)', 'COUNT(*)')} AS avg_los_hours
+      FROM (SELECT type AS encounter_type, datediff('hour', {_D.wall('start')}, {_D.wall('"end"')}) AS h FROM encounters)
+      WHERE h IS NOT NULL GROUP BY 1 ORDER BY avg_los_hours DESC, encounter_type NULLS LAST""",
+    "average_blood_pressure": f"""SELECT CAST(date_trunc('month', {_D.wall('effective_date')}) AS DATE) AS month,
+      AVG(value) AS avg_bp FROM observations WHERE code_text = 'Blood Pressure' AND value IS NOT NULL
+      GROUP BY 1 ORDER BY month NULLS LAST""",
+    "demographics_by_gender_age": f"""SELECT gender, {_D.age_bracket('age', '-')} AS age_bracket,
+      CAST(COUNT(*) AS BIGINT) AS patient_count
+      FROM (SELECT gender, year({_D.REPORT_DATE}) - year({_D.birth('"birthDate"')}) AS age FROM patients)
+      GROUP BY 1, 2 ORDER BY age_bracket, gender NULLS LAST""",
+    "patient_comorbidity_by_age": f"""SELECT {_D.age_bracket('age', '-')} AS age_group,
+      {_D.condition_bracket('n', '-')} AS condition_bracket, CAST(COUNT(*) AS BIGINT) AS patient_count,
+      {_D.rounded_mean('SUM(n)', 'COUNT(*)')} AS avg_num_conditions
+      FROM (SELECT c.n, p.age FROM
+        (SELECT patient_id, COUNT(DISTINCT code_text) AS n FROM conditions WHERE patient_id IS NOT NULL GROUP BY 1) c
+        JOIN (SELECT id, year({_D.REPORT_DATE}) - year({_D.birth('"birthDate"')}) AS age FROM patients) p
+        ON c.patient_id = p.id WHERE p.age IS NOT NULL)
+      GROUP BY 1, 2 ORDER BY 1, 2""",
+}
+
+FLAT_TOP_DIAGNOSES_SQL = _with_flat(_FLAT_REPORTS["top_diagnoses"])
+FLAT_TOP_VACCINES_SQL = _with_flat(_FLAT_REPORTS["top_vaccines"])
+FLAT_MED_REQUESTS_SQL = _with_flat(_FLAT_REPORTS["med_requests_by_drug"])
+FLAT_REPEAT_VISITS_SQL = _with_flat(_FLAT_REPORTS["repeat_visits"])
+FLAT_HIGH_UTILIZERS_SQL = FLAT_REPEAT_VISITS_SQL
+FLAT_WEEKDAY_VOLUME_SQL = _with_flat(_FLAT_REPORTS["encounter_volume_by_day"])
+FLAT_LENGTH_OF_STAY_SQL = _with_flat(_FLAT_REPORTS["average_los_per_encounter"])
+FLAT_BLOOD_PRESSURE_SQL = _with_flat(_FLAT_REPORTS["average_blood_pressure"])
+FLAT_DEMOGRAPHICS_SQL = _with_flat(_FLAT_REPORTS["demographics_by_gender_age"])
+FLAT_COMORBIDITY_SQL = _with_flat(_FLAT_REPORTS["patient_comorbidity_by_age"])
+
+
+def _not_null(model: str, column: str) -> str:
+    return (f"SELECT '{model}' AS model, '{column}' AS column_name, 'not_null' AS rule, "
+            f"COUNT(*) FILTER (WHERE {column} IS NULL) AS failures FROM {model}")
+
+
+FLAT_MODELS_BUILD_TEST_SQL = (
+    f"WITH {_RESOURCES},\n"
+    + ",\n".join(f"{name} AS ({sql})" for name, sql in _FLAT.items()) + ",\n"
+    + ",\n".join(f"{name} AS ({sql})" for name, sql in _FLAT_REPORTS.items()) + ",\n"
+    + "high_utilizers AS (SELECT * FROM repeat_visits),\noutcomes AS (\n"
+    + "\nUNION ALL\n".join([
+        _not_null("top_diagnoses", "condition"),
+        _not_null("top_diagnoses", "occurrences"),
+        _not_null("high_utilizers", "patient_id"),
+        "SELECT 'high_utilizers', 'patient_id', 'unique', COUNT(*) FROM (SELECT patient_id FROM high_utilizers "
+        "WHERE patient_id IS NOT NULL GROUP BY 1 HAVING COUNT(*) > 1)",
+        _not_null("top_vaccines", "vaccine_type"),
+        _not_null("top_vaccines", "total_administered"),
+        _not_null("med_requests_by_drug", "drug"),
+        "SELECT 'patient_comorbidity_by_age', 'age_group', 'accepted_values', COUNT(DISTINCT age_group) "
+        "FROM patient_comorbidity_by_age WHERE age_group NOT IN ('0-17', '18-35', '36-55', '56-75', '76+')",
+    ])
+    + ")\nSELECT model, column_name, rule, CAST(failures AS BIGINT) AS failures, "
+    "CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status FROM outcomes"
+)
