@@ -3,7 +3,9 @@
 ``try_parse_json`` stops after the first JSON value and ignores what follows, so ``{"a":1} x``
 would pass for valid. A text is exactly one JSON value when wrapping it as ``[text]`` gives a
 one-element array *and* wrapping it as ``[text,0]`` gives a two-element array: trailing content
-after the first value either closes the first wrapper early or breaks the second one.
+after the first value either closes the first wrapper early or breaks the second one. The
+second wrapper is only counted (``json_array_length`` streams its tokens without building a
+value), so a valid text costs one full parse plus one token scan.
 """
 
 from __future__ import annotations
@@ -24,8 +26,8 @@ def parse_exact(text: Column) -> Column:
     White space around the value is allowed. A JSON ``null`` gives a variant null, not SQL NULL.
     """
     single = _elements(text, "]")
-    sentinel = _elements(text, ",0]")
-    exact = (F.size(single) == 1) & (F.size(sentinel) == 2)
+    sentinel_length = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]")))
+    exact = (F.size(single) == 1) & (sentinel_length == 2)
     return F.when(exact, F.get(single, 0))
 
 
@@ -58,3 +60,13 @@ def json_kind(value: Column) -> Column:
         .when(schema == "VOID", "null")
         .otherwise("number")
     )
+
+
+def when_present(value: Column) -> Column:
+    """A generator giving one row holding ``value`` when it is not NULL, and no row otherwise.
+
+    Selecting ``when_present(parsed)`` keeps the rows whose parse succeeded while parsing once.
+    A filter on the same expression would be copied by the optimizer below the projection that
+    computes it, so each text would be parsed again; a generator is not looked through.
+    """
+    return F.explode(F.array_compact(F.array(value)))

@@ -59,7 +59,8 @@ def wall_micros(text: Column) -> Column:
     """Microseconds from 1970-01-01T00:00 to the wall clock of a time text, offset ignored."""
     # Reading the wall clock as if it were UTC places it on a zone-free time line.
     bare = F.regexp_replace(_iso(text), OFFSET_SUFFIX, "")
-    return F.unix_micros(_as_utc_text(bare).try_cast("timestamp"))
+    as_utc = F.when(bare.contains("T"), F.concat(bare, F.lit("Z"))).otherwise(F.concat(bare, F.lit("T00:00:00Z")))
+    return F.unix_micros(as_utc.try_cast("timestamp"))
 
 
 def whole_hours_elapsed(start: Column, end: Column) -> Column:

@@ -3,7 +3,8 @@
 Each flattener maps one nested row to one flat row, keeping text exactly as written. A missing
 field, a JSON null in place of an object, or an empty list whose first element is read all give
 NULL; the one exception is the patient id, which is '' when the reference is missing. The input
-may be a full nested table or a narrower struct holding just the fields read (``FLATTEN_INPUT_DDL``).
+is either a typed nested table (``STRUCT``) or JSON resources in a ``variant`` column
+(``JSON_RESOURCE``); the latter are read leaf by leaf, so no resource is cast as a whole.
 """
 
 from __future__ import annotations
@@ -14,27 +15,39 @@ from pyspark.sql import functions as F
 # Prefix that bundle references carry in front of the patient id.
 BUNDLE_PREFIX = "urn:uuid:"
 
-# The fields each flattener reads, as the struct a parsed resource is cast to.
-FLATTEN_INPUT_DDL = {
-    "Patient": "struct<id: string, gender: string, birthDate: string, address: array<struct<city: string, state: string>>>",
-    "Condition": "struct<id: string, subject: struct<reference: string>, code: struct<text: string>, onsetDateTime: string>",
-    "Encounter": (
-        "struct<id: string, subject: struct<reference: string>, type: array<struct<text: string>>, "
-        "period: struct<start: string, end: string>>"
-    ),
-    "MedicationRequest": (
-        "struct<id: string, subject: struct<reference: string>, medicationCodeableConcept: struct<text: string>, "
-        "authoredOn: string>"
-    ),
-    "Immunization": (
-        "struct<id: string, patient: struct<reference: string>, vaccineCode: struct<text: string>, "
-        "occurrenceDateTime: string>"
-    ),
-    "Observation": (
-        "struct<id: string, subject: struct<reference: string>, code: struct<text: string>, "
-        "valueQuantity: struct<value: double, unit: string>, effectiveDateTime: string>"
-    ),
-}
+
+class Fields:
+    """Reads a field path such as ``type[0].text`` from the rows being flattened."""
+
+    def __call__(self, path: str, kind: str = "string") -> Column:
+        raise NotImplementedError
+
+
+class StructFields(Fields):
+    """Fields of nested struct columns, as the typed resource tables hold them."""
+
+    def __call__(self, path: str, kind: str = "string") -> Column:
+        column = None
+        for part in path.split("."):
+            name, _, index = part.partition("[")
+            column = F.col(name) if column is None else column.getField(name)
+            if index:
+                column = F.get(column, int(index.rstrip("]")))
+        return column.cast(kind)
+
+
+class VariantFields(Fields):
+    """Fields of a JSON resource held as a ``variant`` column, read by path without a full cast."""
+
+    def __init__(self, column: str = "resource"):
+        self.column = column
+
+    def __call__(self, path: str, kind: str = "string") -> Column:
+        return F.try_variant_get(F.col(self.column), "$." + path, kind)
+
+
+STRUCT = StructFields()
+JSON_RESOURCE = VariantFields("resource")
 
 
 def patient_id(reference: Column, prefix: str = BUNDLE_PREFIX) -> Column:
@@ -42,54 +55,54 @@ def patient_id(reference: Column, prefix: str = BUNDLE_PREFIX) -> Column:
     return F.replace(F.coalesce(reference, F.lit("")), F.lit(prefix), F.lit(""))
 
 
-def flatten_patients(patient: DataFrame) -> DataFrame:
+def flatten_patients(patient: DataFrame, fields: Fields = STRUCT) -> DataFrame:
     """id, gender, birthDate and the city and state of the first address."""
-    first = F.get(F.col("address"), 0)
     return patient.select(
-        F.col("id"), F.col("gender"), F.col("birthDate"),
-        first.getField("city").alias("city"), first.getField("state").alias("state"),
+        fields("id").alias("id"), fields("gender").alias("gender"), fields("birthDate").alias("birthDate"),
+        fields("address[0].city").alias("city"), fields("address[0].state").alias("state"),
     )
 
 
-def flatten_conditions(condition: DataFrame, prefix: str = BUNDLE_PREFIX) -> DataFrame:
+def flatten_conditions(condition: DataFrame, prefix: str = BUNDLE_PREFIX, fields: Fields = STRUCT) -> DataFrame:
     """id, patient_id, the diagnosis text and the onset text."""
     return condition.select(
-        F.col("id"), patient_id(F.col("subject.reference"), prefix).alias("patient_id"),
-        F.col("code.text").alias("code_text"), F.col("onsetDateTime").alias("onset_date"),
+        fields("id").alias("id"), patient_id(fields("subject.reference"), prefix).alias("patient_id"),
+        fields("code.text").alias("code_text"), fields("onsetDateTime").alias("onset_date"),
     )
 
 
-def flatten_encounters(encounter: DataFrame, prefix: str = BUNDLE_PREFIX) -> DataFrame:
+def flatten_encounters(encounter: DataFrame, prefix: str = BUNDLE_PREFIX, fields: Fields = STRUCT) -> DataFrame:
     """id, patient_id, the first type's text and the period's start and end text; class is dropped."""
     return encounter.select(
-        F.col("id"), patient_id(F.col("subject.reference"), prefix).alias("patient_id"),
-        F.get(F.col("type"), 0).getField("text").alias("type"),
-        F.col("period.start").alias("start"), F.col("period.end").alias("end"),
+        fields("id").alias("id"), patient_id(fields("subject.reference"), prefix).alias("patient_id"),
+        fields("type[0].text").alias("type"),
+        fields("period.start").alias("start"), fields("period.end").alias("end"),
     )
 
 
-def flatten_medications(medication_request: DataFrame, prefix: str = BUNDLE_PREFIX) -> DataFrame:
+def flatten_medications(medication_request: DataFrame, prefix: str = BUNDLE_PREFIX,
+                        fields: Fields = STRUCT) -> DataFrame:
     """id, patient_id, the inline drug text (NULL for a drug given by reference) and the order time."""
     return medication_request.select(
-        F.col("id"), patient_id(F.col("subject.reference"), prefix).alias("patient_id"),
-        F.col("medicationCodeableConcept.text").alias("medication"), F.col("authoredOn").alias("authored_on"),
+        fields("id").alias("id"), patient_id(fields("subject.reference"), prefix).alias("patient_id"),
+        fields("medicationCodeableConcept.text").alias("medication"), fields("authoredOn").alias("authored_on"),
     )
 
 
-def flatten_immunizations(immunization: DataFrame, prefix: str = BUNDLE_PREFIX) -> DataFrame:
+def flatten_immunizations(immunization: DataFrame, prefix: str = BUNDLE_PREFIX, fields: Fields = STRUCT) -> DataFrame:
     """id, patient_id from the ``patient`` link (not ``subject``), vaccine text and time."""
     return immunization.select(
-        F.col("id"), patient_id(F.col("patient.reference"), prefix).alias("patient_id"),
-        F.col("vaccineCode.text").alias("vaccine_text"), F.col("occurrenceDateTime").alias("date"),
+        fields("id").alias("id"), patient_id(fields("patient.reference"), prefix).alias("patient_id"),
+        fields("vaccineCode.text").alias("vaccine_text"), fields("occurrenceDateTime").alias("date"),
     )
 
 
-def flatten_observations(observation: DataFrame, prefix: str = BUNDLE_PREFIX) -> DataFrame:
+def flatten_observations(observation: DataFrame, prefix: str = BUNDLE_PREFIX, fields: Fields = STRUCT) -> DataFrame:
     """id, patient_id, code text, the top-level quantity and unit, and the time; components are dropped."""
     return observation.select(
-        F.col("id"), patient_id(F.col("subject.reference"), prefix).alias("patient_id"),
-        F.col("code.text").alias("code_text"), F.col("valueQuantity.value").cast("double").alias("value"),
-        F.col("valueQuantity.unit").alias("unit"), F.col("effectiveDateTime").alias("effective_date"),
+        fields("id").alias("id"), patient_id(fields("subject.reference"), prefix).alias("patient_id"),
+        fields("code.text").alias("code_text"), fields("valueQuantity.value", "double").alias("value"),
+        fields("valueQuantity.unit").alias("unit"), fields("effectiveDateTime").alias("effective_date"),
     )
 
 
@@ -103,8 +116,9 @@ FLATTENERS = {
 }
 
 
-def flatten(resource_type: str, typed: DataFrame, prefix: str = BUNDLE_PREFIX) -> DataFrame:
-    """Flatten typed resources of one type; patients carry no reference, so take no prefix."""
+def flatten(resource_type: str, resources: DataFrame, prefix: str = BUNDLE_PREFIX,
+            fields: Fields = JSON_RESOURCE) -> DataFrame:
+    """Flatten resources of one type; patients carry no reference, so take no prefix."""
     if resource_type == "Patient":
-        return flatten_patients(typed)
-    return FLATTENERS[resource_type](typed, prefix)
+        return flatten_patients(resources, fields)
+    return FLATTENERS[resource_type](resources, prefix, fields)

@@ -86,10 +86,14 @@ def nested_high_utilizers(observation: DataFrame, more_than: int = 50) -> DataFr
 
 
 def visits(df: DataFrame, patient: Column, start: Column, more_than: int = 1) -> DataFrame:
-    """Per patient with more than ``more_than`` parseable starts: count, earliest and latest start."""
-    starts = df.select(patient.alias("patient_id"), start.alias("start")).where(F.col("start").isNotNull())
+    """Per patient with more than ``more_than`` parseable starts: count, earliest and latest start.
+
+    Unparseable starts are skipped by the aggregates themselves (they ignore NULL), rather than
+    by a filter that the optimizer would copy, with the whole parse, below the projection.
+    """
+    starts = df.select(patient.alias("patient_id"), start.alias("start"))
     per_patient = starts.groupBy("patient_id").agg(
-        F.count(F.lit(1)).alias("num_visits"),
+        F.count("start").alias("num_visits"),
         F.min("start").alias("first_visit"),
         F.max("start").alias("last_visit"),
     )
@@ -134,8 +138,8 @@ flat_high_utilizers = flat_repeat_visits
 
 def weekday_volume(df: DataFrame, day: Column) -> DataFrame:
     """Rows per English weekday of ``day`` (a date), Sunday first; empty days are absent."""
-    days = df.select(F.dayofweek(day).alias("dow")).where(F.col("dow").isNotNull())
-    counts = days.groupBy("dow").agg(F.count(F.lit(1)).alias("encounters"))
+    days = df.select(F.dayofweek(day).alias("dow"))
+    counts = days.groupBy("dow").agg(F.count(F.lit(1)).alias("encounters")).where(F.col("dow").isNotNull())
     return counts.orderBy("dow").select(times.weekday_name(F.col("dow")).alias("day_of_week"), "encounters")
 
 
@@ -156,10 +160,10 @@ def flat_weekday_volume(encounters: DataFrame) -> DataFrame:
 
 def length_of_stay(df: DataFrame, group: Column, hours: Column) -> DataFrame:
     """Stays per group with the exact mean of their hours, rounded half away from zero, longest first."""
-    stays = df.select(group.alias("encounter_type"), hours.alias("hours")).where(F.col("hours").isNotNull())
+    stays = df.select(group.alias("encounter_type"), hours.alias("hours"))
     sums = stays.groupBy("encounter_type").agg(
-        F.count(F.lit(1)).alias("encounter_count"), F.sum("hours").alias("total_hours")
-    )
+        F.count("hours").alias("encounter_count"), F.sum("hours").alias("total_hours")
+    ).where(F.col("encounter_count") > 0)
     return sums.select(
         "encounter_type",
         "encounter_count",

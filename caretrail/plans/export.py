@@ -9,11 +9,12 @@ as typed columns and the whole resource as a ``variant`` column, so no field is
 from __future__ import annotations
 
 import os
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caretrail.functions.json import object_fields
+from caretrail.functions.json import object_fields, when_present
 from caretrail.operators import flatten as flat_ops
 from caretrail.operators import reports
 from caretrail.plans.flat import output_path, table_counts
@@ -21,14 +22,14 @@ from caretrail.plans import duckdb_text
 from caretrail.plans import nested as nested_sql
 from caretrail.plans.nested import REPORT_DATE, export_report_set, report_set
 from caretrail.schemas import KEPT_TYPES, RESOURCE_TABLES, nested_struct_ddl
-from caretrail.session import job_dir, read_table
+from caretrail.session import job_dir, read_table, run_concurrently, spread
 from caretrail.sources import export, files
 
 QUARANTINE = "quarantine"
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "export_lines")
+    return spread(read_table(spark, tables_dir, "export_lines"))
 
 
 def load_export(lines: DataFrame, folder: str, batch_id: int | None = None) -> dict[str, str]:
@@ -41,29 +42,26 @@ def load_export(lines: DataFrame, folder: str, batch_id: int | None = None) -> d
     route = F.when(F.col("reason").isNotNull(), F.lit(QUARANTINE)).when(
         F.col("resource_type").isin(KEPT_TYPES), F.col("resource_type")
     )
-    staged = parsed.select(route.alias("route"), "path", "line_number", "reason", "resource").where(
-        F.col("route").isNotNull()
+    # Lines of other types are dropped by a generator rather than a filter, so the optimizer
+    # does not copy the parse into a filter below it: each line is parsed once.
+    routed = F.when(route.isNotNull(), F.struct(route.alias("route"), "reason", "resource"))
+    staged = parsed.select("path", "line_number", when_present(routed).alias("s")).select(
+        "s.route", "path", "line_number", "s.reason", "s.resource"
     )
     staged_path = output_path(folder, "_staged", batch_id)
     files.write_table(staged, staged_path, partition_by=["route"])
 
     spark = lines.sparkSession
     stage = spark.read.parquet(staged_path)
-    paths = {}
+    outputs = {}
     for resource_type in KEPT_TYPES:
-        resources = stage.where(F.col("route") == resource_type).select(
-            F.col("route").alias("resource_type"), "resource"
-        )
-        typed = resources.select(
+        resources = stage.where(F.col("route") == resource_type).select("resource")
+        outputs[RESOURCE_TABLES[resource_type]] = resources.select(
             object_fields(F.col("resource"), nested_struct_ddl(resource_type)).alias("r"), "resource"
         ).select("r.*", "resource")
-        table = RESOURCE_TABLES[resource_type]
-        paths[table] = output_path(folder, table, batch_id)
-        files.write_table(typed, paths[table])
-    paths[QUARANTINE] = output_path(folder, QUARANTINE, batch_id)
-    files.write_table(
-        stage.where(F.col("route") == QUARANTINE).select("path", "line_number", "reason"), paths[QUARANTINE]
-    )
+    outputs[QUARANTINE] = stage.where(F.col("route") == QUARANTINE).select("path", "line_number", "reason")
+    paths = {name: output_path(folder, name, batch_id) for name in outputs}
+    run_concurrently([partial(files.write_table, df, paths[name]) for name, df in outputs.items()])
     return paths
 
 

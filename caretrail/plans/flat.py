@@ -9,6 +9,7 @@ inside their own plan: they read one resource type and need no staging.
 from __future__ import annotations
 
 import os
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,22 +20,19 @@ from caretrail.operators import quality, reports
 from caretrail.plans import duckdb_text
 from caretrail.plans.nested import REPORT_DATE
 from caretrail.schemas import FLAT_TABLES, KEPT_TYPES
-from caretrail.session import job_dir, read_table
+from caretrail.session import job_dir, read_table, run_concurrently, spread
 from caretrail.sources import bundles, files, routing
 
 QUARANTINE = "quarantine"
 
 
 def _bundle_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "bundle_files")
+    return spread(read_table(spark, tables_dir, "bundle_files"))
 
 
 def flat_table(bundle_files: DataFrame, resource_type: str) -> DataFrame:
     """The flat table of one resource type, computed from bundle files within the plan."""
-    typed = routing.typed_resources(
-        bundles.bundle_resources(bundle_files), resource_type, flat_ops.FLATTEN_INPUT_DDL[resource_type]
-    )
-    return flat_ops.flatten(resource_type, typed)
+    return flat_ops.flatten(resource_type, bundles.resources_of_type(bundle_files, resource_type))
 
 
 def output_path(folder: str, name: str, batch_id: int | None = None) -> str:
@@ -72,17 +70,13 @@ def load_bundles(bundle_files: DataFrame, folder: str, batch_id: int | None = No
 
     spark = bundle_files.sparkSession
     stage = spark.read.parquet(staged_path)
-    paths = {}
+    outputs = {}
     for resource_type in KEPT_TYPES:
-        resources = stage.where(F.col("route") == resource_type).select(
-            F.col("route").alias("resource_type"), "resource"
-        )
-        typed = routing.typed_resources(resources, resource_type, flat_ops.FLATTEN_INPUT_DDL[resource_type])
-        table = FLAT_TABLES[resource_type]
-        paths[table] = output_path(folder, table, batch_id)
-        files.write_table(flat_ops.flatten(resource_type, typed), paths[table])
-    paths[QUARANTINE] = output_path(folder, QUARANTINE, batch_id)
-    files.write_table(stage.where(F.col("route") == QUARANTINE).select("path", "length"), paths[QUARANTINE])
+        resources = stage.where(F.col("route") == resource_type).select("resource")
+        outputs[FLAT_TABLES[resource_type]] = flat_ops.flatten(resource_type, resources)
+    outputs[QUARANTINE] = stage.where(F.col("route") == QUARANTINE).select("path", "length")
+    paths = {name: output_path(folder, name, batch_id) for name in outputs}
+    run_concurrently([partial(files.write_table, df, paths[name]) for name, df in outputs.items()])
     return paths
 
 

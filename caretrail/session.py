@@ -51,3 +51,30 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(hadoop_path)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` spread over at least as many partitions as the cluster has cores.
+
+    Raw bundle files and export lines are few, heavy rows: parsing them is the costly step,
+    and an input that arrives as one or two splits would parse on one or two cores. When the
+    input already has enough splits, as at scale, the plan is left as it is.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
+def run_concurrently(actions: list, max_workers: int = 8) -> list:
+    """Run independent Spark actions (zero-argument callables) as concurrent jobs.
+
+    Each output of a multi-table load is its own job; submitting them together lets the
+    scheduler fill idle cores with one table's tasks while another's are finishing.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    if len(actions) <= 1:
+        return [action() for action in actions]
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(actions))) as pool:
+        return list(pool.map(lambda action: action(), actions))

@@ -29,9 +29,12 @@ def bundle_quarantine(bundle_files: DataFrame) -> DataFrame:
 def bundle_entries(bundle_files: DataFrame) -> DataFrame:
     """(path, entry_index, entry) for each element of ``entry`` of every valid file.
 
-    A file without an ``entry`` array gives no rows. Nothing is de-duplicated.
+    An invalid file or one without an ``entry`` array has no entries to explode, so it gives no
+    rows. No filter is needed, so the optimizer has none to push, with the parse, in front of a
+    redistribution of the files; the parse is a column of its own, computed once per file.
+    Nothing is de-duplicated.
     """
-    docs = parsed_bundles(bundle_files).where(F.col("document").isNotNull())
+    docs = parsed_bundles(bundle_files)
     entries = F.try_variant_get(F.col("document"), "$.entry", "array<variant>")
     return docs.select("path", F.posexplode(entries).alias("entry_index", "entry"))
 
@@ -48,6 +51,17 @@ def bundle_resources(bundle_files: DataFrame) -> DataFrame:
     )
 
 
+def resources_of_type(bundle_files: DataFrame, resource_type: str) -> DataFrame:
+    """(path, entry_index, resource) of the resources whose ``resourceType`` is exactly ``resource_type``.
+
+    The type is read by path, a cheap lookup in the parsed value; only an object can carry it.
+    """
+    entries = bundle_entries(bundle_files)
+    kind = F.try_variant_get(F.col("entry"), "$.resource.resourceType", "string")
+    resource = F.try_variant_get(F.col("entry"), "$.resource", "variant")
+    return entries.where(kind == resource_type).select("path", "entry_index", resource.alias("resource"))
+
+
 def read_bundles(bundle_files: DataFrame) -> DataFrame:
     """One row per entry of every valid file: path, entry_index, resource_type and resource_id.
 

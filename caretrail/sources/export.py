@@ -10,37 +10,51 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from caretrail.functions.json import is_blank, json_kind, object_fields, parse_exact, strip_byte_order_mark
+from caretrail.functions.json import (
+    is_blank, json_kind, object_fields, parse_exact, strip_byte_order_mark, when_present,
+)
 
 RESOURCE_HEAD = "struct<resourceType: string, id: string>"
 
 
 def parsed_lines(lines: DataFrame) -> DataFrame:
-    """(path, line_number, resource_type, resource_id, resource, reason) for every line.
+    """(path, line_number, reason, resource_type, resource_id, resource) for every line.
 
     ``reason`` is NULL for a line holding one JSON object, 'blank' for an empty or white-space
-    line and 'invalid' for anything else. A leading byte-order mark is ignored.
+    line and 'invalid' for anything else; the other fields are set only when it is NULL. A
+    leading byte-order mark is ignored. The parse is its own column, computed once per line in
+    a compiled projection; everything after it only reads that column.
     """
     text = strip_byte_order_mark(F.col("value"))
-    value = parse_exact(text)
-    parsed = lines.select("path", "line_number", text.alias("text"), value.alias("resource"))
-    parsed = parsed.withColumn("head", object_fields(F.col("resource"), RESOURCE_HEAD))
+    parsed = lines.select("path", "line_number", text.alias("text"), parse_exact(text).alias("parsed"))
+    headed = parsed.select(
+        "path", "line_number", "text", "parsed", object_fields(F.col("parsed"), RESOURCE_HEAD).alias("head")
+    )
     reason = F.when(is_blank(F.col("text")), "blank").when(F.col("head").isNull(), "invalid")
-    return parsed.select(
-        "path", "line_number",
-        F.col("head.resourceType").alias("resource_type"), F.col("head.id").alias("resource_id"),
-        F.when(reason.isNull(), F.col("resource")).alias("resource"), reason.alias("reason"),
+    return headed.select(
+        "path", "line_number", reason.alias("reason"),
+        F.when(reason.isNull(), F.col("head.resourceType")).alias("resource_type"),
+        F.when(reason.isNull(), F.col("head.id")).alias("resource_id"),
+        F.when(reason.isNull(), F.col("parsed")).alias("resource"),
     )
 
 
+def _rows_where_present(parsed: DataFrame, value) -> DataFrame:
+    """Rows of ``parsed`` for which ``value`` is not NULL, without a filter the optimizer could copy."""
+    return parsed.select("path", "line_number", when_present(value).alias("o"))
+
+
 def export_quarantine(lines: DataFrame) -> DataFrame:
     """(path, line_number, reason) of lines that do not hold exactly one JSON object."""
-    return parsed_lines(lines).where(F.col("reason").isNotNull()).select("path", "line_number", "reason")
+    return _rows_where_present(parsed_lines(lines), F.col("reason")).select(
+        "path", "line_number", F.col("o").alias("reason")
+    )
 
 
 def export_resources(lines: DataFrame) -> DataFrame:
     """(path, line_number, resource_type, resource_id, resource) of every readable line, repeats kept."""
-    return parsed_lines(lines).where(F.col("reason").isNull()).drop("reason")
+    readable = F.when(F.col("reason").isNull(), F.struct("resource_type", "resource_id", "resource"))
+    return _rows_where_present(parsed_lines(lines), readable).select("path", "line_number", "o.*")
 
 
 def read_bulk_export(lines: DataFrame) -> DataFrame:

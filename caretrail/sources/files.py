@@ -9,10 +9,13 @@ the rows written.
 from __future__ import annotations
 
 import os
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from caretrail.session import run_concurrently
+
 CSV_OPTIONS = {
     "header": "true",
     "encoding": "UTF-8",
@@ -49,8 +52,8 @@ def load_seed_csv(spark: SparkSession, path: str, schema: StructType | str) -> D
 def write_reports_csv(reports: dict[str, DataFrame], folder: str, bounded: set[str] | None = None) -> dict[str, str]:
     """Write each report to ``folder/<name>``; returns the folder of each."""
     bounded = bounded or set()
-    paths = {}
-    for name, df in reports.items():
-        paths[name] = os.path.join(folder, name)
-        write_report_csv(df, paths[name], single_file=name in bounded)
+    paths = {name: os.path.join(folder, name) for name in reports}
+    run_concurrently([
+        partial(write_report_csv, df, paths[name], name in bounded) for name, df in reports.items()
+    ])
     return paths
