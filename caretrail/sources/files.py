@@ -12,7 +12,8 @@ import os
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from caretrail.session import run_concurrently
 
@@ -44,9 +45,27 @@ def write_report_csv(df: DataFrame, path: str, single_file: bool = False) -> Non
     out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
+# What a quoted empty field ("") is read as before it is turned back into ''. The CSV reader
+# would otherwise make it NULL, like an empty unquoted field.
+QUOTED_EMPTY = "\u0000"
+
+
 def load_seed_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """A stored report CSV read with its declared schema, skipping the header row."""
-    return spark.read.options(**CSV_OPTIONS).option("multiLine", "true").schema(schema).csv(path)
+    """A stored report CSV read with its declared schema, skipping the header row.
+
+    An empty unquoted field is NULL and a quoted empty field ``""`` is the empty string.
+    """
+    declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    raw = (
+        spark.read.options(**CSV_OPTIONS).option("multiLine", "true").option("emptyValue", QUOTED_EMPTY)
+        .schema(declared).csv(path)
+    )
+    columns = [
+        F.when(F.col(f.name) == QUOTED_EMPTY, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, StringType) else F.col(f.name)
+        for f in declared.fields
+    ]
+    return raw.select(*columns)
 
 
 def write_reports_csv(reports: dict[str, DataFrame], folder: str, bounded: set[str] | None = None) -> dict[str, str]:
