@@ -79,7 +79,9 @@ def visit_histogram(spark: SparkSession, repeat_visits: DataFrame) -> DataFrame:
         return counts.where(F.lit(False)).select(
             F.col("num_visits").cast("long").alias("num_visits"), F.col("patient_count").cast("long")
         )
-    bins = spark.range(2, int(largest) + 1).select(F.col("id").alias("num_visits"))
+    # About ten million bins per partition, and never fewer partitions than cores.
+    partitions = max(spark.sparkContext.defaultParallelism, -(-(int(largest) - 1) // 10_000_000))
+    bins = spark.range(2, int(largest) + 1, numPartitions=partitions).select(F.col("id").alias("num_visits"))
     return (
         bins.join(counts, "num_visits", "left")
         .select("num_visits", F.coalesce("patient_count", F.lit(0)).cast("long").alias("patient_count"))

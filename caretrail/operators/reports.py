@@ -266,12 +266,13 @@ def comorbidity(conditions: DataFrame, patients: DataFrame, age_rule, dash: str,
 
     ``conditions`` has ``patient_id`` and ``code_text``; ``patients`` has ``id`` and ``birthDate``.
     Diagnoses are counted per patient before the join, so the join sees one row per patient.
+    Distinct (patient, text) pairs are found first, shuffled on both columns, so a patient with
+    a large share of all rows is spread over many tasks; the count per patient that follows is
+    combined map-side. A grouped ``count_distinct`` would instead send every pair of a patient
+    to one task.
     """
-    per_patient = (
-        conditions.where(F.col("patient_id").isNotNull())
-        .groupBy("patient_id")
-        .agg(F.count_distinct("code_text").alias("num_conditions"))
-    )
+    pairs = conditions.where(F.col("patient_id").isNotNull()).select("patient_id", "code_text").distinct()
+    per_patient = pairs.groupBy("patient_id").agg(F.count("code_text").alias("num_conditions"))
     born = ages.birth_date(F.col("birthDate"))
     aged = patients.select(
         F.col("id").alias("patient_id"), age_rule(born, as_of_date(as_of)).alias("age")
