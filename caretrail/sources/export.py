@@ -104,9 +104,11 @@ def merged_resource_schema(resources: DataFrame) -> DataFrame:
     """(resource_type, resources, schema): one merged schema per type, as a crawler registers it.
 
     ``schema_of_variant_agg`` merges the schemas of all resources of a type in one partial
-    aggregation; the result is a DDL string of nested structs and arrays.
+    aggregation. Its objects are written as Spark structs, and a member only ever seen as JSON
+    null becomes a string, so the schema is a type string a table can be declared or cast with.
     """
+    merged = F.schema_of_variant_agg(F.col("resource"))
+    declared = F.regexp_replace(F.regexp_replace(merged, "OBJECT<", "STRUCT<"), r"\bVOID\b", "STRING")
     return resources.groupBy("resource_type").agg(
-        F.count(F.lit(1)).alias("resources"),
-        F.schema_of_variant_agg(F.col("resource")).alias("schema"),
+        F.count(F.lit(1)).alias("resources"), declared.alias("schema")
     )
