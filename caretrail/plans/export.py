@@ -126,14 +126,14 @@ def export_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     tables = {name: read_table(spark, tables_dir, name) for name in RESOURCE_TABLES.values()}
     folder = os.path.join(job_dir(spark, "export_roundtrip", tables_dir), "export")
     dump_resources(tables, folder)
-    back = export.export_resources(export.read_ndjson_dir(spark, folder)).select("resource_type", "resource_id")
-    rows_read = back.groupBy("resource_type").agg(F.count(F.lit(1)).alias("rows_read"))
-    # Distinct ids are found on (type, id) first, so one large type is spread over many tasks.
-    distinct_ids = (
-        back.where(F.col("resource_id").isNotNull()).distinct()
-        .groupBy("resource_type").agg(F.count(F.lit(1)).alias("distinct_ids"))
+    lines = export.read_ndjson_dir(spark, folder, line_numbers=False)
+    back = export.export_resources(lines).select("resource_type", "resource_id")
+    # One pass over the files: rows per (type, id), shuffled on both so one large type is spread
+    # over many tasks, then summed per type; a NULL id adds rows but no distinct id.
+    per_id = back.groupBy("resource_type", "resource_id").agg(F.count(F.lit(1)).alias("n"))
+    read = per_id.groupBy("resource_type").agg(
+        F.sum("n").alias("rows_read"), F.count("resource_id").alias("distinct_ids")
     )
-    read = rows_read.join(distinct_ids, "resource_type", "left")
     written = None
     for resource_type, table in RESOURCE_TABLES.items():
         count = tables[table].groupBy().agg(F.count(F.lit(1)).alias("rows_written")).select(

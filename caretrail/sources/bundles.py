@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caretrail.functions.json import object_fields, parse_exact
+from caretrail.functions.json import object_fields, parse_exact, when_present
 
 RESOURCE_HEAD = "struct<resourceType: string, id: string>"
 
@@ -22,8 +22,13 @@ def parsed_bundles(bundle_files: DataFrame) -> DataFrame:
 
 
 def bundle_quarantine(bundle_files: DataFrame) -> DataFrame:
-    """(path, length) of files whose content is not exactly one valid JSON value."""
-    return parsed_bundles(bundle_files).where(F.col("document").isNull()).select("path", "length")
+    """(path, length) of files whose content is not exactly one valid JSON value.
+
+    The invalid files are kept by a generator, not a filter, so the parse stays after any
+    redistribution of the files instead of being pushed, as a filter would be, in front of it.
+    """
+    invalid = F.when(F.col("document").isNull(), F.struct("path", "length"))
+    return parsed_bundles(bundle_files).select(when_present(invalid).alias("q")).select("q.path", "q.length")
 
 
 def bundle_entries(bundle_files: DataFrame) -> DataFrame:

@@ -62,14 +62,19 @@ def read_bulk_export(lines: DataFrame) -> DataFrame:
     return export_resources(lines).select("path", "line_number", "resource_type", "resource_id")
 
 
-def read_ndjson_dir(spark: SparkSession, folder: str) -> DataFrame:
+def read_ndjson_dir(spark: SparkSession, folder: str, line_numbers: bool = True) -> DataFrame:
     """(path, line_number, value) for every line of the text files under ``folder``.
 
     Files are split across tasks as usual. A line's number is its position within its split
     plus the lines of the file's earlier splits, found from a per-split count: one small row
-    per split, never a sort of the lines themselves.
+    per split, never a sort of the lines themselves. Readers that only count can skip the
+    numbering (``line_numbers=False`` leaves the column NULL) and its second pass over the files.
     """
     raw = spark.read.option("recursiveFileLookup", "true").text(folder)
+    if not line_numbers:
+        return raw.select(
+            F.col("_metadata.file_path").alias("path"), F.lit(None).cast("long").alias("line_number"), "value"
+        )
     rows = raw.select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("block"),

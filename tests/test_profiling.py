@@ -67,3 +67,30 @@ def test_merged_schema_keeps_every_value(spark):
         ).collect()
         for row in cast:
             assert _without_nulls(json.loads(row["typed"])) == _without_nulls(json.loads(row["original"]))
+
+
+def test_ndjson_line_numbers_across_splits(spark, tmp_path):
+    # Made-up export lines: some blank, some long, in files large enough to be split.
+    folder = tmp_path / "export"
+    folder.mkdir()
+    expected = {}
+    for f in range(3):
+        lines = []
+        for i in range(400):
+            if i % 37 == 5:
+                lines.append("")
+            else:
+                lines.append(json.dumps({"resourceType": "Observation", "id": f"o{f}-{i}", "pad": "x" * (i % 50)}))
+        path = folder / f"Observation-{f}.ndjson"
+        path.write_text("\n".join(lines) + "\n", encoding="utf-8")
+        for number, text in enumerate(lines, start=1):
+            expected[(path.name, number)] = text
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        df = export.read_ndjson_dir(spark, str(folder))
+        assert df.rdd.getNumPartitions() > 3
+        got = {(r["path"].rsplit("/", 1)[-1], r["line_number"]): r["value"] for r in df.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert got == expected
