@@ -14,7 +14,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caretrail.functions.json import object_fields, when_present
+from caretrail.functions.json import when_present
 from caretrail.operators import flatten as flat_ops
 from caretrail.operators import reports
 from caretrail.plans.flat import output_path, table_counts
@@ -23,7 +23,7 @@ from caretrail.plans import nested as nested_sql
 from caretrail.plans.nested import REPORT_DATE, export_report_set, report_set
 from caretrail.schemas import KEPT_TYPES, RESOURCE_TABLES, nested_struct_ddl
 from caretrail.session import job_dir, read_table, run_concurrently, spread
-from caretrail.sources import export, files
+from caretrail.sources import export, files, routing
 
 QUARANTINE = "quarantine"
 
@@ -55,10 +55,12 @@ def load_export(lines: DataFrame, folder: str, batch_id: int | None = None) -> d
     stage = spark.read.parquet(staged_path)
     outputs = {}
     for resource_type in KEPT_TYPES:
-        resources = stage.where(F.col("route") == resource_type).select("resource")
-        outputs[RESOURCE_TABLES[resource_type]] = resources.select(
-            object_fields(F.col("resource"), nested_struct_ddl(resource_type)).alias("r"), "resource"
-        ).select("r.*", "resource")
+        resources = stage.where(F.col("route") == resource_type).select(
+            F.col("route").alias("resource_type"), "resource"
+        )
+        outputs[RESOURCE_TABLES[resource_type]] = routing.typed_resources(
+            resources, resource_type, nested_struct_ddl(resource_type), keep_resource=True
+        )
     outputs[QUARANTINE] = stage.where(F.col("route") == QUARANTINE).select("path", "line_number", "reason")
     paths = {name: output_path(folder, name, batch_id) for name in outputs}
     run_concurrently([partial(files.write_table, df, paths[name]) for name, df in outputs.items()])

@@ -19,10 +19,13 @@ def route_counts(resources: DataFrame) -> DataFrame:
     return counts.select("resource_type", kept.alias("kept"), "resources")
 
 
-def typed_resources(resources: DataFrame, resource_type: str, ddl: str) -> DataFrame:
+def typed_resources(resources: DataFrame, resource_type: str, ddl: str, keep_resource: bool = False) -> DataFrame:
     """Resources of one exact type cast to the struct ``ddl``, one column per top-level field.
 
     Fields absent from a resource are NULL; a field of an unexpected kind is NULL on its own.
+    With ``keep_resource`` the whole resource stays alongside as a ``variant`` column, so fields
+    outside ``ddl`` are not lost.
     """
     chosen = resources.where(F.col("resource_type") == resource_type)
-    return chosen.select(object_fields(F.col("resource"), ddl).alias("r")).select("r.*")
+    kept = ["resource"] if keep_resource else []
+    return chosen.select(object_fields(F.col("resource"), ddl).alias("r"), *kept).select("r.*", *kept)
