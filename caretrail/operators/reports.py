@@ -206,11 +206,13 @@ def nested_pressure_values(observation: DataFrame, code: str = BLOOD_PRESSURE,
     are projected before exploding, so the scan reads the component values, not whole panels.
     """
     panels = observation.where(F.col("code.text") == code)
-    if component_code is None:
-        values = F.col("component.valueQuantity.value")
-    else:
-        chosen = F.filter("component", lambda c: c["code"]["text"] == component_code)
-        values = F.transform(chosen, lambda c: c["valueQuantity"]["value"])
+    values = F.col("component.valueQuantity.value")
+    if component_code is not None:
+        # Zipping the two leaf arrays, rather than filtering the components themselves, keeps
+        # the scan to those two leaves.
+        pairs = F.arrays_zip(F.col("component.code.text").alias("code"), values.alias("value"))
+        chosen = F.filter(pairs, lambda c: c["code"] == component_code)
+        values = F.transform(chosen, lambda c: c["value"])
     month = times.month_start(times.wall_clock(F.col("effectiveDateTime")))
     return (
         panels.select(month.alias("month"), F.explode(values).alias("value"))
