@@ -226,14 +226,6 @@ def nested_reports_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     return export_report_set(spark, report_set(_tables(spark, tables_dir)), folder)
 
 
-def load_seed_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The vaccine report written as CSV and loaded back with its declared schema."""
-    folder = job_dir(spark, "load_seed_csv", tables_dir)
-    path = os.path.join(folder, "Top10_Vaccines")
-    files.write_report_csv(nested_top_vaccines(spark, tables_dir), path, single_file=True)
-    return files.load_seed_csv(spark, path, "vaccine_type string, total_administered bigint")
-
-
 # Unqualified names the six nested tables are registered under.
 SOURCE_NAMES = {
     "fhir_patient": "patient",
@@ -433,4 +425,3 @@ SELECT "class".code AS value, CAST(COUNT(*) AS BIGINT) AS n_records FROM fhir_en
 WHERE "class".code IS NOT NULL AND "class".code NOT IN ('AMB', 'EMER', 'IMP') GROUP BY 1
 """
 
-LOAD_SEED_CSV_SQL = TOP_VACCINES_SQL

@@ -32,7 +32,6 @@ CASES = [
     (nested.check_not_null, nested.CHECK_NOT_NULL_SQL, False),
     (nested.check_unique, nested.CHECK_UNIQUE_SQL, False),
     (nested.check_accepted_values, nested.CHECK_ACCEPTED_VALUES_SQL, False),
-    (nested.load_seed_csv, nested.LOAD_SEED_CSV_SQL, True),
 ]
 
 
