@@ -1,8 +1,8 @@
 """Jobs over a bulk export: parsing lines, loading nested tables, profiling and round trips.
 
 The input is the ``export_lines`` table (path, line_number, value). Loading parses each line
-once into a staged table partitioned by route (one of the six kept types, or the quarantine),
-then writes each nested table from its own partition. A nested table holds the declared fields
+once into a staged table clustered by route (one of the six kept types, or the quarantine),
+then writes each nested table from its own route. A nested table holds the declared fields
 as typed columns and the whole resource as a ``variant`` column, so no field is lost.
 """
 
@@ -49,7 +49,10 @@ def load_export(lines: DataFrame, folder: str, batch_id: int | None = None) -> d
         "s.route", "path", "line_number", "s.reason", "s.resource"
     )
     staged_path = output_path(folder, "_staged", batch_id)
-    files.write_table(staged, staged_path, partition_by=["route"])
+    # One file per task, its rows clustered by route: each output's filter on the route then
+    # skips the row groups of other routes by their statistics. Partitioning the folder by route
+    # instead would write a file per task and route, millions of small files at scale.
+    files.write_table(staged.sortWithinPartitions("route"), staged_path)
 
     spark = lines.sparkSession
     stage = spark.read.parquet(staged_path)

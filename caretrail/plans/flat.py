@@ -1,8 +1,8 @@
 """Jobs over raw bundle files: reading, routing, flattening, the flat reports and their checks.
 
 The input is the ``bundle_files`` table (one row per file with its text). A full load parses
-every file once, stages the kept resources partitioned by type, then flattens each type from
-its own partition, so six outputs never mean six parses. Single reports instead flatten lazily
+every file once, stages the kept resources clustered by type, then flattens each type from
+its own row groups, so six outputs never mean six parses. Single reports instead flatten lazily
 inside their own plan: they read one resource type and need no staging.
 """
 
@@ -45,9 +45,9 @@ def load_bundles(bundle_files: DataFrame, folder: str, batch_id: int | None = No
     """Load bundle files into the six flat tables under ``folder``, replacing an earlier load.
 
     Returns the path of each flat table and of the quarantine of invalid files. Each file is
-    parsed once: entries of the six kept types and invalid files are staged together,
-    partitioned by route, and every output then reads only its own partition. The staged table
-    also cuts the lineage, so a lost executor never re-parses the raw files for a later table.
+    parsed once: entries of the six kept types and invalid files are staged together, clustered
+    by route, and every output then reads only its own route. The staged table also cuts the
+    lineage, so a lost executor never re-parses the raw files for a later table.
     With ``batch_id`` every output is the partition of that micro-batch, so replaying a batch
     replaces its own rows and nothing else.
     """
@@ -66,7 +66,10 @@ def load_bundles(bundle_files: DataFrame, folder: str, batch_id: int | None = No
         route.alias("route"), "path", "length", F.when(~F.col("invalid"), resource).alias("resource")
     ).where(F.col("route").isNotNull())
     staged_path = output_path(folder, "_staged", batch_id)
-    files.write_table(staged, staged_path, partition_by=["route"])
+    # One file per task, its rows clustered by route: each output's filter on the route then
+    # skips the row groups of other routes by their statistics. Partitioning the folder by route
+    # instead would write a file per task and route, millions of small files at scale.
+    files.write_table(staged.sortWithinPartitions("route"), staged_path)
 
     spark = bundle_files.sparkSession
     stage = spark.read.parquet(staged_path)
