@@ -24,8 +24,13 @@ def _stream(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
     return ingest.read_stream(spark, tables_dir, schema, file_glob=file_name)
 
 
+# Layout version of the streams' state and outputs. A change to a stream's aggregation or
+# output takes a new version, so a checkpoint written by the old layout is never resumed.
+STATE_LAYOUT = "v2"
+
+
 def _folders(spark: SparkSession, job: str, tables_dir: str) -> tuple[str, str]:
-    folder = job_dir(spark, job, tables_dir)
+    folder = os.path.join(job_dir(spark, job, tables_dir), STATE_LAYOUT)
     return folder, os.path.join(folder, "_checkpoint")
 
 
