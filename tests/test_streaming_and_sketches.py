@@ -6,6 +6,7 @@ import os
 import tempfile
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from caretrail.operators import reports, sketches
@@ -119,3 +120,29 @@ def test_approx_quantiles_and_distinct_counts(spark):
     approx = dict(sketches.approx_patients_per_diagnosis(condition).collect())
     assert set(approx) == set(exact)
     assert all(abs(approx[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
+
+
+STREAM_PAIRS = [
+    ("stream_weekday_volume", "nested_weekday_volume"),
+    ("stream_high_utilizers", "nested_high_utilizers"),
+    ("stream_monthly_blood_pressure", "nested_blood_pressure"),
+    ("stream_repeat_visits", "nested_repeat_visits"),
+    ("stream_bundle_ingest", "bundle_load"),
+    ("stream_export_ingest", "export_load"),
+]
+
+
+@pytest.mark.parametrize("stream_job, batch_job", STREAM_PAIRS, ids=[p[0] for p in STREAM_PAIRS])
+def test_stream_final_state_equals_batch(spark, stream_job, batch_job):
+    from caretrail.plans import export as export_plans
+    from caretrail.plans import nested as nested_plans
+    from caretrail.plans import streams
+
+    tables = data_dir("odd")
+    batch_fn = next(getattr(m, batch_job) for m in (nested_plans, flat_plans, export_plans) if hasattr(m, batch_job))
+
+    def rows(df):
+        cols = [F.unix_micros(F.col(c)).alias(c) if t == "timestamp" else F.col(c) for c, t in df.dtypes]
+        return sorted(df.select(*cols).collect(), key=str)
+
+    assert rows(getattr(streams, stream_job)(spark, tables)) == rows(batch_fn(spark, tables))
