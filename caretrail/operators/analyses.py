@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caretrail.functions import ages
+from caretrail.session import cores
 
 # Pivot columns of the comorbidity matrix and the en-dash brackets they hold.
 COMORBIDITY_COLUMNS = {
@@ -80,7 +81,7 @@ def visit_histogram(spark: SparkSession, repeat_visits: DataFrame) -> DataFrame:
             F.col("num_visits").cast("long").alias("num_visits"), F.col("patient_count").cast("long")
         )
     # About ten million bins per partition, and never fewer partitions than cores.
-    partitions = max(spark.sparkContext.defaultParallelism, -(-(int(largest) - 1) // 10_000_000))
+    partitions = max(cores(spark), -(-(int(largest) - 1) // 10_000_000))
     bins = spark.range(2, int(largest) + 1, numPartitions=partitions).select(F.col("id").alias("num_visits"))
     return (
         bins.join(counts, "num_visits", "left")

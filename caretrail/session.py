@@ -6,7 +6,9 @@ import hashlib
 import os
 import tempfile
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -45,12 +47,22 @@ def job_dir(spark: SparkSession, job: str, source: str) -> str:
     return os.path.join(shared_dir(spark), "caretrail", job, key)
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, on whatever file system holds it."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
+def read_parquet_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The Parquet data at ``path``, or an empty frame of ``schema`` when nothing was written there."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if "PATH_NOT_FOUND" not in str(error) and "does not exist" not in str(error):
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def cores(spark: SparkSession) -> int:
+    """How many tasks the cluster runs at once (the shuffle partition count when it cannot tell)."""
+    try:
+        return spark.sparkContext.defaultParallelism
+    except Exception:
+        return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -60,10 +72,12 @@ def spread(df: DataFrame) -> DataFrame:
     and an input that arrives as one or two splits would parse on one or two cores. When the
     input already has enough splits, as at scale, the plan is left as it is.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
+    target = cores(df.sparkSession)
+    try:
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        return df  # sessions without RDD access plan the input as it is
+    return df if splits >= target else df.repartition(target)
 
 
 def run_concurrently(actions: list, max_workers: int = 8) -> list:

@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from caretrail.functions import times
 from caretrail.operators.reports import BLOOD_PRESSURE, nested_pressure_values
-from caretrail.session import path_exists
+from caretrail.session import read_parquet_or_empty
 from caretrail.sources import files
 
 
@@ -58,18 +58,12 @@ def maintain_upserts(aggregated: DataFrame, folder: str, checkpoint: str, keep:
 
 
 def complete_result(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    path = os.path.join(folder, "result")
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(path)
+    return read_parquet_or_empty(spark, os.path.join(folder, "result"), schema)
 
 
 def latest_upserts(spark: SparkSession, folder: str, key: str, schema: str) -> DataFrame:
     """The current result of an upsert log: the row of the latest batch for each key."""
-    path = os.path.join(folder, "updates")
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    log = spark.read.parquet(path)
+    log = read_parquet_or_empty(spark, os.path.join(folder, "updates"), schema + ", batch_id int")
     values = [c for c in log.columns if c not in (key, "batch_id")]
     latest = log.groupBy(key).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("row"))
     return latest.select(key, *[F.col("row").getField(c).alias(c) for c in values])

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from caretrail.plans.export import load_export
 from caretrail.plans.flat import load_bundles
-from caretrail.session import path_exists
+from caretrail.session import read_parquet_or_empty
 
 
 def read_stream(spark: SparkSession, folder: str, schema: StructType, file_glob: str | None = None,
@@ -57,10 +57,7 @@ def ingest_export(stream: DataFrame, folder: str, checkpoint: str, available_now
 
 def appended_table(spark: SparkSession, folder: str, name: str, schema: StructType | str) -> DataFrame:
     """All micro-batch partitions of an appended table, without the batch column."""
-    path = os.path.join(folder, name)
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(path).drop("batch_id")
+    return read_parquet_or_empty(spark, os.path.join(folder, name), schema).drop("batch_id")
 
 
 def appended_counts(spark: SparkSession, folder: str, names: dict[str, str], schemas: dict[str, StructType | str],
