@@ -19,7 +19,7 @@ def python_resources(tables: str) -> list[dict]:
     """Every line that is one JSON object, parsed by Python (the brute-force reading)."""
     out = []
     for line in pq.read_table(f"{tables}/export_lines.parquet").column("value").to_pylist():
-        text = line[1:] if line.startswith("﻿") else line
+        text = line[1:] if line.startswith("\ufeff") else line
         if not text.strip():
             continue
         try:
