@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from caretrail.functions.json import when_present
 from caretrail.operators import flatten as flat_ops
 from caretrail.operators import reports
-from caretrail.plans.flat import output_path, table_counts
+from caretrail.plans.flat import output_path, staged_once, table_counts
 from caretrail.plans import duckdb_text
 from caretrail.plans import nested as nested_sql
 from caretrail.plans.nested import REPORT_DATE, export_report_set, report_set
@@ -48,14 +48,11 @@ def load_export(lines: DataFrame, folder: str, batch_id: int | None = None) -> d
     staged = parsed.select("path", "line_number", when_present(routed).alias("s")).select(
         "s.route", "path", "line_number", "s.reason", "s.resource"
     )
-    staged_path = output_path(folder, "_staged", batch_id)
-    # One file per task, its rows clustered by route: each output's filter on the route then
-    # skips the row groups of other routes by their statistics. Partitioning the folder by route
-    # instead would write a file per task and route, millions of small files at scale.
-    files.write_table(staged.sortWithinPartitions("route"), staged_path)
-
-    spark = lines.sparkSession
-    stage = spark.read.parquet(staged_path)
+    with staged_once(staged, folder, batch_id) as stage:
+        return _write_nested_tables(stage, folder, batch_id)
+
+
+def _write_nested_tables(stage: DataFrame, folder: str, batch_id: int | None) -> dict[str, str]:
     outputs = {}
     for resource_type in KEPT_TYPES:
         resources = stage.where(F.col("route") == resource_type).select(

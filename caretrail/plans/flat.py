@@ -9,8 +9,10 @@ inside their own plan: they read one resource type and need no staging.
 from __future__ import annotations
 
 import os
+from contextlib import contextmanager
 from functools import partial
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +37,29 @@ def flat_table(bundle_files: DataFrame, resource_type: str) -> DataFrame:
     return flat_ops.flatten(resource_type, bundles.resources_of_type(bundle_files, resource_type))
 
 
+@contextmanager
+def staged_once(staged: DataFrame, folder: str, batch_id: int | None):
+    """Routed rows computed once for several outputs that each read one route.
+
+    A batch load writes them as a table under ``folder``: one file per task, rows clustered by
+    route, so each output's filter on the route skips other routes' row groups by their
+    statistics (partitioning the folder by route would write a file per task and route,
+    millions of small files at scale), and the written table cuts the lineage. A micro-batch
+    keeps them persisted for the duration of its writes instead, so a stream does not keep a
+    second copy of everything it has read; lost blocks are recomputed from the batch's files.
+    """
+    if batch_id is None:
+        path = os.path.join(folder, "_staged")
+        files.write_table(staged.sortWithinPartitions("route"), path)
+        yield staged.sparkSession.read.parquet(path)
+        return
+    kept = staged.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield kept
+    finally:
+        kept.unpersist()
+
+
 def output_path(folder: str, name: str, batch_id: int | None = None) -> str:
     """Where output ``name`` goes: ``folder/name``, or its ``batch_id=N`` partition for a micro-batch."""
     path = os.path.join(folder, name)
@@ -45,11 +70,10 @@ def load_bundles(bundle_files: DataFrame, folder: str, batch_id: int | None = No
     """Load bundle files into the six flat tables under ``folder``, replacing an earlier load.
 
     Returns the path of each flat table and of the quarantine of invalid files. Each file is
-    parsed once: entries of the six kept types and invalid files are staged together, clustered
-    by route, and every output then reads only its own route. The staged table also cuts the
-    lineage, so a lost executor never re-parses the raw files for a later table.
-    With ``batch_id`` every output is the partition of that micro-batch, so replaying a batch
-    replaces its own rows and nothing else.
+    parsed once: entries of the six kept types and invalid files are routed together and staged
+    once (``staged_once``), and every output then reads only its own route. With ``batch_id``
+    every output is the partition of that micro-batch, so replaying a batch replaces its own
+    rows and nothing else.
     """
     docs = bundles.parsed_bundles(bundle_files)
     entries = F.try_variant_get(F.col("document"), "$.entry", "array<variant>")
@@ -65,14 +89,11 @@ def load_bundles(bundle_files: DataFrame, folder: str, batch_id: int | None = No
     staged = exploded.select(
         route.alias("route"), "path", "length", F.when(~F.col("invalid"), resource).alias("resource")
     ).where(F.col("route").isNotNull())
-    staged_path = output_path(folder, "_staged", batch_id)
-    # One file per task, its rows clustered by route: each output's filter on the route then
-    # skips the row groups of other routes by their statistics. Partitioning the folder by route
-    # instead would write a file per task and route, millions of small files at scale.
-    files.write_table(staged.sortWithinPartitions("route"), staged_path)
-
-    spark = bundle_files.sparkSession
-    stage = spark.read.parquet(staged_path)
+    with staged_once(staged, folder, batch_id) as stage:
+        return _write_flat_tables(stage, folder, batch_id)
+
+
+def _write_flat_tables(stage: DataFrame, folder: str, batch_id: int | None) -> dict[str, str]:
     outputs = {}
     for resource_type in KEPT_TYPES:
         resources = stage.where(F.col("route") == resource_type).select("resource")
