@@ -43,7 +43,9 @@ def job_dir(spark: SparkSession, job: str, source: str) -> str:
     A rerun over the same input lands in the same folder and replaces what is there; another
     input gets its own folder, so streams never resume from a checkpoint of other data.
     """
-    key = hashlib.sha1(os.path.abspath(source).encode("utf-8")).hexdigest()[:12]
+    # A URI is taken as written; a local path is made absolute so the working folder does not matter.
+    name = source if "://" in source else os.path.abspath(source)
+    key = hashlib.sha1(name.rstrip("/").encode("utf-8")).hexdigest()[:12]
     return os.path.join(shared_dir(spark), "caretrail", job, key)
 
 
