@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caretrail.functions import ages
-from caretrail.session import cores
+from caretrail.session import checkpointed, cores
 
 # Pivot columns of the comorbidity matrix and the en-dash brackets they hold.
 COMORBIDITY_COLUMNS = {
@@ -72,10 +72,12 @@ def visit_histogram(spark: SparkSession, repeat_visits: DataFrame) -> DataFrame:
     """Patients per visit count, one row for every count from 2 to the largest, empty bins as 0.
 
     The bins come from ``spark.range``, so a very large maximum is spread over many tasks
-    instead of one exploded array. Only the maximum itself is brought to the driver.
+    instead of one exploded array. The counts per visit number (one row per distinct number) are
+    computed once and checkpointed; the maximum, the only value brought to the driver, is read
+    from them, so the visits are grouped a single time.
     """
-    counts = repeat_visits.groupBy("num_visits").agg(F.count(F.lit(1)).alias("patient_count"))
-    largest = repeat_visits.agg(F.max("num_visits")).first()[0]
+    counts = checkpointed(repeat_visits.groupBy("num_visits").agg(F.count(F.lit(1)).alias("patient_count")))
+    largest = counts.agg(F.max("num_visits")).first()[0]
     if largest is None or largest < 2:
         return counts.where(F.lit(False)).select(
             F.col("num_visits").cast("long").alias("num_visits"), F.col("patient_count").cast("long")

@@ -94,3 +94,15 @@ def run_concurrently(actions: list, max_workers: int = 8) -> list:
         return [action() for action in actions]
     with ThreadPoolExecutor(max_workers=min(max_workers, len(actions))) as pool:
         return list(pool.map(lambda action: action(), actions))
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and saved under the shared folder, its lineage cut.
+
+    For a small intermediate read more than once: later reads, and tasks retried after an
+    executor is lost, use the saved copy instead of recomputing the plan above it.
+    """
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(os.path.join(shared_dir(df.sparkSession), "checkpoints"))
+    return df.checkpoint(eager=True)
