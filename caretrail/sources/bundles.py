@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from caretrail.functions.json import object_fields, parse_exact, when_present
 
 RESOURCE_HEAD = "struct<resourceType: string, id: string>"
+# The columns Spark's binaryFile source gives each file.
+BINARY_FILE_DDL = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def parsed_bundles(bundle_files: DataFrame) -> DataFrame:
@@ -80,13 +82,26 @@ def read_bundles(bundle_files: DataFrame) -> DataFrame:
     )
 
 
+def _listing(files: DataFrame) -> DataFrame:
+    return files.select(
+        "path", F.col("modificationTime").alias("modification_time"), "length",
+        F.decode(F.col("content"), "UTF-8").alias("content"),
+    )
+
+
 def read_bundle_dir(spark: SparkSession, folder: str, glob: str = "*.json") -> DataFrame:
     """A file listing (path, modification_time, length, content) of the bundle files in ``folder``.
 
     Each file is one row; a file must fit in one task, so large inputs are better staged once.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", "true").load(folder)
-    return files.select(
-        "path", F.col("modificationTime").alias("modification_time"), "length",
-        F.decode(F.col("content"), "UTF-8").alias("content"),
-    )
+    reader = spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", "true")
+    return _listing(reader.load(folder))
+
+
+def read_bundle_stream(spark: SparkSession, folder: str, glob: str = "*.json",
+                       files_per_trigger: int | None = None) -> DataFrame:
+    """The same listing as a stream of bundle files arriving in ``folder``, for continuous ingestion."""
+    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_DDL).option("pathGlobFilter", glob)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return _listing(reader.load(folder))

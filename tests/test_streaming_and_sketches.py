@@ -146,3 +146,30 @@ def test_stream_final_state_equals_batch(spark, stream_job, batch_job):
         return sorted(df.select(*cols).collect(), key=str)
 
     assert rows(getattr(streams, stream_job)(spark, tables)) == rows(batch_fn(spark, tables))
+
+
+def test_raw_bundle_files_stream_in_and_resume(spark, tmp_path):
+    import json
+
+    from caretrail.sources import bundles
+
+    # Made-up bundles arriving as raw files, one per patient, in two waves.
+    arrivals = tmp_path / "incoming"
+    arrivals.mkdir()
+    work = str(tmp_path / "out")
+    checkpoint = str(tmp_path / "out" / "_checkpoint")
+
+    def bundle(n):
+        return {"resourceType": "Bundle", "entry": [
+            {"resource": {"resourceType": "Patient", "id": f"p{n}"}},
+            {"resource": {"resourceType": "Encounter", "id": f"e{n}", "subject": {"reference": f"urn:uuid:p{n}"},
+                          "period": {"start": "2021-01-0%dT10:00:00Z" % (n + 1)}}},
+        ]}
+
+    for wave in ([0, 1], [2, 3, 4]):
+        for n in wave:
+            (arrivals / f"patient-{n}.json").write_text(json.dumps(bundle(n)), encoding="utf-8")
+        stream = bundles.read_bundle_stream(spark, str(arrivals), files_per_trigger=2)
+        ingest.ingest_bundles(stream, work, checkpoint).awaitTermination()
+    encounters = ingest.appended_table(spark, work, "encounters", "id string")
+    assert sorted((r["id"], r["patient_id"]) for r in encounters.collect()) == [(f"e{n}", f"p{n}") for n in range(5)]
