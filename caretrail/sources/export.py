@@ -93,6 +93,24 @@ def read_ndjson_dir(spark: SparkSession, folder: str, line_numbers: bool = True)
     )
 
 
+def read_ndjson_stream(spark: SparkSession, folder: str, glob: str = "*.ndjson",
+                       files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of (path, line_number, value) for newline-delimited files arriving in ``folder``.
+
+    Each arriving file is read whole and split into its lines with their positions, so line
+    numbers are exact; a single file must fit in one task.
+    """
+    reader = spark.readStream.option("pathGlobFilter", glob)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    files = reader.text(folder, wholetext=True)
+    body = F.regexp_replace(F.col("value"), r"(\r?\n|\r)$", "")
+    lines = F.when(F.col("value") == "", F.array().cast("array<string>")).otherwise(F.split(body, r"\r?\n|\r"))
+    return files.select(
+        F.col("_metadata.file_path").alias("path"), F.posexplode(lines).alias("position", "value")
+    ).select("path", (F.col("position") + 1).cast("long").alias("line_number"), "value")
+
+
 def discover_schema(resources: DataFrame) -> DataFrame:
     """(resource_type, field, data_type, n): per type, each top-level member and its JSON kind.
 

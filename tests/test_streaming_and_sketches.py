@@ -173,3 +173,27 @@ def test_raw_bundle_files_stream_in_and_resume(spark, tmp_path):
         ingest.ingest_bundles(stream, work, checkpoint).awaitTermination()
     encounters = ingest.appended_table(spark, work, "encounters", "id string")
     assert sorted((r["id"], r["patient_id"]) for r in encounters.collect()) == [(f"e{n}", f"p{n}") for n in range(5)]
+
+
+def test_export_files_stream_in_with_line_numbers(spark, tmp_path):
+    import json
+
+    from caretrail.sources import export
+
+    # Made-up export files arriving in two waves; one line is blank and one is cut short.
+    arrivals = tmp_path / "export"
+    arrivals.mkdir()
+    work = str(tmp_path / "out")
+    checkpoint = str(tmp_path / "out" / "_checkpoint")
+    first = [json.dumps({"resourceType": "Patient", "id": f"p{i}"}) for i in range(3)]
+    second = [json.dumps({"resourceType": "Condition", "id": "c1"}), "", '{"resourceType": "Cond']
+    for name, lines in (("Patient-1.ndjson", first), ("Condition-1.ndjson", second)):
+        (arrivals / name).write_text("\n".join(lines) + "\n", encoding="utf-8")
+        stream = export.read_ndjson_stream(spark, str(arrivals), files_per_trigger=1)
+        ingest.ingest_export(stream, work, checkpoint).awaitTermination()
+    patients = ingest.appended_table(spark, work, "fhir_patient", "id string")
+    assert sorted(r["id"] for r in patients.collect()) == ["p0", "p1", "p2"]
+    quarantine = ingest.appended_table(spark, work, "quarantine", "path string, line_number bigint, reason string")
+    assert sorted((r["path"].rsplit("/", 1)[-1], r["line_number"], r["reason"]) for r in quarantine.collect()) == [
+        ("Condition-1.ndjson", 2, "blank"), ("Condition-1.ndjson", 3, "invalid")
+    ]
