@@ -63,7 +63,7 @@ def cores(spark: SparkSession) -> int:
     """How many tasks the cluster runs at once (the shuffle partition count when it cannot tell)."""
     try:
         return spark.sparkContext.defaultParallelism
-    except Exception:
+    except (AttributeError, NotImplementedError):
         return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
@@ -77,7 +77,7 @@ def spread(df: DataFrame) -> DataFrame:
     target = cores(df.sparkSession)
     try:
         splits = df.rdd.getNumPartitions()
-    except Exception:
+    except (AttributeError, NotImplementedError):
         return df  # sessions without RDD access plan the input as it is
     return df if splits >= target else df.repartition(target)
 
