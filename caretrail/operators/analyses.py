@@ -85,8 +85,11 @@ def visit_histogram(spark: SparkSession, repeat_visits: DataFrame) -> DataFrame:
     # About ten million bins per partition, and never fewer partitions than cores.
     partitions = max(cores(spark), -(-(int(largest) - 1) // 10_000_000))
     bins = spark.range(2, int(largest) + 1, numPartitions=partitions).select(F.col("id").alias("num_visits"))
+    # The counts have one row per distinct visit number. Distinct numbers k need at least
+    # k(k+1)/2 encounters, so there are at most sqrt(2 x encounters) of them: about 1.4 million
+    # rows for a trillion encounters. Broadcasting them leaves the bins, the large side, unshuffled.
     return (
-        bins.join(counts, "num_visits", "left")
+        bins.join(F.broadcast(counts), "num_visits", "left")
         .select("num_visits", F.coalesce("patient_count", F.lit(0)).cast("long").alias("patient_count"))
         .orderBy("num_visits")
     )
