@@ -26,7 +26,7 @@ def _stream(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
 
 # Layout version of the streams' state and outputs. A change to a stream's aggregation or
 # output takes a new version, so a checkpoint written by the old layout is never resumed.
-STATE_LAYOUT = "v2"
+STATE_LAYOUT = "v3"
 
 
 def _folders(spark: SparkSession, job: str, tables_dir: str) -> tuple[str, str]:
