@@ -18,15 +18,23 @@ from caretrail.streaming import aggregates, ingest
 
 
 def _stream(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
-    """A stream over the files of ``table`` in ``tables_dir``, with the table's own schema."""
+    """A stream over the files of ``table`` in ``tables_dir``, with the table's own schema.
+
+    A table stored as a folder of part files is streamed from that folder, where new parts
+    arrive; a table stored as one file is streamed from ``tables_dir``, filtered to its name.
+    """
     file_name = f"{table}.parquet"
-    schema = spark.read.parquet(os.path.join(tables_dir, file_name)).schema
-    return ingest.read_stream(spark, tables_dir, schema, file_glob=file_name)
+    path = os.path.join(tables_dir, file_name)
+    batch = spark.read.parquet(path)
+    inputs = batch.inputFiles()
+    if len(inputs) == 1 and inputs[0].rstrip("/").endswith("/" + file_name):
+        return ingest.read_stream(spark, tables_dir, batch.schema, file_glob=file_name)
+    return ingest.read_stream(spark, path, batch.schema)
 
 
 # Layout version of the streams' state and outputs. A change to a stream's aggregation or
 # output takes a new version, so a checkpoint written by the old layout is never resumed.
-STATE_LAYOUT = "v3"
+STATE_LAYOUT = "v4"
 
 
 def _folders(spark: SparkSession, job: str, tables_dir: str) -> tuple[str, str]:

@@ -197,3 +197,17 @@ def test_export_files_stream_in_with_line_numbers(spark, tmp_path):
     assert sorted((r["path"].rsplit("/", 1)[-1], r["line_number"], r["reason"]) for r in quarantine.collect()) == [
         ("Condition-1.ndjson", 2, "blank"), ("Condition-1.ndjson", 3, "invalid")
     ]
+
+
+def test_stream_jobs_read_tables_stored_as_folders(spark, tmp_path):
+    from caretrail.plans import nested as nested_plans
+    from caretrail.plans import streams
+
+    # The same table written the usual Spark way, as a folder of part files.
+    tables = str(tmp_path / "tables")
+    read_table(spark, data_dir("sf0.01"), "fhir_encounter").repartition(3).write.parquet(
+        os.path.join(tables, "fhir_encounter.parquet")
+    )
+    streamed = sorted(streams.stream_weekday_volume(spark, tables).collect())
+    assert streamed == sorted(nested_plans.nested_weekday_volume(spark, tables).collect())
+    assert sum(r["encounters"] for r in streamed) > 0
