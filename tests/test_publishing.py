@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 
 from pyspark.sql import functions as F
@@ -27,6 +28,9 @@ def test_every_exported_report_reads_back_to_its_rows(spark):
         back = files.load_seed_csv(spark, os.path.join(folder, name), report.schema)
         assert _rows(back) == _rows(report), name
         assert counts[name] == report.count()
+        for part in glob.glob(os.path.join(folder, name, "part-*.csv")):
+            with open(part, encoding="utf-8") as handle:
+                assert handle.readline().rstrip("\n") == ",".join(report.columns), part
 
 
 def test_registration_is_idempotent_and_keeps_the_database(spark, tmp_path):
