@@ -1,9 +1,9 @@
 """End-to-end runs over raw folders, as a data team schedules them.
 
-* ``bundle_folder_pipeline``: a folder of bundle ``.json`` files is loaded into the six flat
+* ``run_bundle_folder``: a folder of bundle ``.json`` files is loaded into the six flat
   tables, the ten flat reports are published as views and written as CSV, and the declared
   checks run over them.
-* ``export_folder_pipeline``: a folder of bulk-export ``.ndjson`` files is loaded into the six
+* ``run_export_folder``: a folder of bulk-export ``.ndjson`` files is loaded into the six
   nested tables, and the ten nested reports are written as CSV.
 
 Outputs go under ``folder`` (tables, reports) and each run replaces the previous one.
@@ -31,7 +31,7 @@ BOUNDED_MODELS = {
 }
 
 
-def bundle_pipeline(bundle_files: DataFrame, folder: str, as_of: str = REPORT_DATE) -> DataFrame:
+def run_bundles(bundle_files: DataFrame, folder: str, as_of: str = REPORT_DATE) -> DataFrame:
     """Load bundle files, publish and write the ten flat reports, and return the check outcomes."""
     spark = bundle_files.sparkSession
     paths = load_bundles(bundle_files, os.path.join(folder, "tables"))
@@ -41,12 +41,12 @@ def bundle_pipeline(bundle_files: DataFrame, folder: str, as_of: str = REPORT_DA
     return quality.run_checks(views, DECLARED_CHECKS)
 
 
-def bundle_folder_pipeline(spark: SparkSession, bundles_dir: str, folder: str, as_of: str = REPORT_DATE) -> DataFrame:
-    """``bundle_pipeline`` over the ``.json`` bundle files under ``bundles_dir``."""
-    return bundle_pipeline(spread(bundles.read_bundle_dir(spark, bundles_dir)), folder, as_of)
+def run_bundle_folder(spark: SparkSession, bundles_dir: str, folder: str, as_of: str = REPORT_DATE) -> DataFrame:
+    """``run_bundles`` over the ``.json`` bundle files under ``bundles_dir``."""
+    return run_bundles(spread(bundles.read_bundle_dir(spark, bundles_dir)), folder, as_of)
 
 
-def export_folder_pipeline(spark: SparkSession, export_dir: str, folder: str, as_of: str = REPORT_DATE) -> DataFrame:
+def run_export_folder(spark: SparkSession, export_dir: str, folder: str, as_of: str = REPORT_DATE) -> DataFrame:
     """Load the ``.ndjson`` files under ``export_dir`` and write the ten nested reports; rows per report."""
     paths = load_export(export.read_ndjson_dir(spark, export_dir), os.path.join(folder, "tables"))
     tables = {name: spark.read.parquet(paths[name]) for name in RESOURCE_TABLES.values()}

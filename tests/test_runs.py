@@ -11,7 +11,7 @@ from collections import defaultdict
 
 import pyarrow.parquet as pq
 
-from caretrail.plans import export, flat, pipeline
+from caretrail.plans import export, flat, runs
 from caretrail.sources import files
 from tests.conftest import data_dir
 
@@ -31,23 +31,23 @@ def write_export_folder(tables: str, folder) -> None:
         target.write_text("\n".join(lines[n] for n in range(1, max(lines) + 1)) + "\n", encoding="utf-8")
 
 
-def test_bundle_folder_pipeline(spark, tmp_path):
+def test_run_bundle_folder(spark, tmp_path):
     tables = data_dir("sf0.01")
     bundles_dir = tmp_path / "bundles"
     bundles_dir.mkdir()
     write_bundle_folder(tables, bundles_dir)
     out = str(tmp_path / "out")
-    outcomes = sorted(pipeline.bundle_folder_pipeline(spark, str(bundles_dir), out).collect())
+    outcomes = sorted(runs.run_bundle_folder(spark, str(bundles_dir), out).collect())
     assert outcomes == sorted(flat.flat_models_build_test(spark, tables).collect())
     diagnoses = files.load_seed_csv(spark, os.path.join(out, "reports", "top_diagnoses"),
                                     "condition string, occurrences bigint")
     assert sorted(diagnoses.collect()) == sorted(flat.flat_top_diagnoses(spark, tables).collect())
 
 
-def test_export_folder_pipeline(spark, tmp_path):
+def test_run_export_folder(spark, tmp_path):
     tables = data_dir("sf0.01")
     export_dir = tmp_path / "export"
     export_dir.mkdir()
     write_export_folder(tables, export_dir)
-    counts = sorted(pipeline.export_folder_pipeline(spark, str(export_dir), str(tmp_path / "out")).collect())
+    counts = sorted(runs.run_export_folder(spark, str(export_dir), str(tmp_path / "out")).collect())
     assert counts == sorted(export.export_to_reports_csv(spark, tables).collect())
