@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -33,6 +33,27 @@ def check_accepted_values(df: DataFrame, column: Column | str, values: list[str]
     return outside.groupBy(value.alias("value")).agg(F.count(F.lit(1)).alias("n_records"))
 
 
+def unit_profile(df: DataFrame, code: str, unit: str) -> DataFrame:
+    """Every unit seen per code with its row count, the code's total and the unit's rank.
+
+    Rank 1 is the code's most common unit (ties go to the smaller unit, NULL last); rows with a
+    higher rank hold readings whose unit disagrees with the rest of their code. NULL codes and
+    NULL units are groups of their own. Counting per (code, unit) combines partially before the
+    shuffle, so a code holding most readings costs one row per task; the per-code ranking then
+    sees one row per unit.
+    """
+    counts = df.groupBy(F.col(code).alias("code_text"), F.col(unit).alias("unit")).agg(
+        F.count(F.lit(1)).alias("readings")
+    )
+    per_code = Window.partitionBy("code_text")
+    ranked = counts.select(
+        "code_text", "unit", "readings",
+        F.sum("readings").over(per_code).alias("code_readings"),
+        F.row_number().over(per_code.orderBy(F.desc("readings"), F.asc_nulls_last("unit"))).alias("unit_rank"),
+    )
+    return ranked.orderBy(F.asc_nulls_last("code_text"), "unit_rank")
+
+
 @dataclass(frozen=True)
 class Check:
     """One declared check: ``rule`` is not_null, unique or accepted_values."""

@@ -237,6 +237,11 @@ def flat_comorbidity(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def flat_observation_units(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units seen per bundle observation code, with counts and ranks, to find readings in a stray unit."""
+    return quality.unit_profile(_flat(spark, tables_dir, "Observation"), "code_text", "unit")
+
+
 # --- models, views and declared checks ---------------------------------------------------------
 
 
@@ -414,6 +419,16 @@ FLAT_BLOOD_PRESSURE_SQL = _with_flat(_FLAT_REPORTS["average_blood_pressure"])
 FLAT_DEMOGRAPHICS_SQL = _with_flat(_FLAT_REPORTS["demographics_by_gender_age"])
 FLAT_COMORBIDITY_SQL = _with_flat(_FLAT_REPORTS["patient_comorbidity_by_age"])
 
+# Units per observation code: counts per (code, unit), the code's total, and the unit's rank.
+FLAT_OBSERVATION_UNITS_SQL = _with_flat("""
+SELECT code_text, unit, readings, code_readings, unit_rank FROM (
+  SELECT code_text, unit, CAST(COUNT(*) AS BIGINT) AS readings,
+    CAST(SUM(COUNT(*)) OVER (PARTITION BY code_text) AS BIGINT) AS code_readings,
+    CAST(ROW_NUMBER() OVER (PARTITION BY code_text ORDER BY COUNT(*) DESC, unit ASC NULLS LAST) AS INTEGER)
+      AS unit_rank
+  FROM observations GROUP BY code_text, unit)
+ORDER BY code_text ASC NULLS LAST, unit_rank""")
+
 
 def _not_null(model: str, column: str) -> str:
     return (f"SELECT '{model}' AS model, '{column}' AS column_name, 'not_null' AS rule, "

@@ -30,6 +30,7 @@ CASES = [
     (flat.flat_blood_pressure, flat.FLAT_BLOOD_PRESSURE_SQL, True),
     (flat.flat_demographics, flat.FLAT_DEMOGRAPHICS_SQL, True),
     (flat.flat_comorbidity, flat.FLAT_COMORBIDITY_SQL, True),
+    (flat.flat_observation_units, flat.FLAT_OBSERVATION_UNITS_SQL, True),
     (flat.flat_models_build_test, flat.FLAT_MODELS_BUILD_TEST_SQL, False),
     (export.read_bulk_export, export.READ_BULK_EXPORT_SQL, False),
     (export.export_quarantine, export.EXPORT_QUARANTINE_SQL, False),
