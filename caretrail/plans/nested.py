@@ -122,6 +122,11 @@ def nested_systolic_blood_pressure(spark: SparkSession, tables_dir: str) -> Data
     return reports.nested_systolic_blood_pressure(read_table(spark, tables_dir, "fhir_observation"))
 
 
+def nested_observation_units(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units seen per export observation code, with counts and ranks, to find readings in a stray unit."""
+    return quality.unit_profile(read_table(spark, tables_dir, "fhir_observation"), "code.text", "valueQuantity.unit")
+
+
 def nested_demographics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Patients per gender and completed-years age bracket."""
     return reports.nested_demographics(read_table(spark, tables_dir, "fhir_patient"), REPORT_DATE)
@@ -392,6 +397,17 @@ MEAN_REPEAT_VISITS_SQL = f"""
 WITH r AS ({REPEAT_VISITS_SQL}) SELECT CAST(AVG(num_visits) AS DOUBLE) AS mean_visits FROM r
 """
 
+# Units per observation code: counts per (code, unit), the code's total, and the unit's rank.
+OBSERVATION_UNITS_SQL = """
+SELECT code_text, unit, readings, code_readings, unit_rank FROM (
+  SELECT code.text AS code_text, "valueQuantity".unit AS unit, CAST(COUNT(*) AS BIGINT) AS readings,
+    CAST(SUM(COUNT(*)) OVER (PARTITION BY code.text) AS BIGINT) AS code_readings,
+    CAST(ROW_NUMBER() OVER (PARTITION BY code.text ORDER BY COUNT(*) DESC, "valueQuantity".unit ASC NULLS LAST)
+      AS INTEGER) AS unit_rank
+  FROM fhir_observation GROUP BY code.text, "valueQuantity".unit)
+ORDER BY code_text ASC NULLS LAST, unit_rank
+"""
+
 PEAK_BLOOD_PRESSURE_SQL = f"""
 WITH r AS ({BLOOD_PRESSURE_SQL}) SELECT month, avg_bp FROM r ORDER BY avg_bp DESC, month ASC NULLS LAST LIMIT 1
 """

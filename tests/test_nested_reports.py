@@ -32,6 +32,7 @@ CASES = [
     (nested.check_not_null, nested.CHECK_NOT_NULL_SQL, False),
     (nested.check_unique, nested.CHECK_UNIQUE_SQL, False),
     (nested.check_accepted_values, nested.CHECK_ACCEPTED_VALUES_SQL, False),
+    (nested.nested_observation_units, nested.OBSERVATION_UNITS_SQL, True),
 ]
 
 
