@@ -117,5 +117,5 @@ def train(labelled: DataFrame, max_texts: int = MAX_TRAINING_TEXTS) -> ToxicityM
         return pd.Series(rows)
 
     rows = checkpointed(sample.select(array_to_vector(features("text")).alias("features"), F.col("toxic").alias("label")))
-    fitted = LogisticRegression(regParam=0.003, standardization=False, maxIter=60).fit(rows)
+    fitted = LogisticRegression(regParam=0.0003, standardization=False, maxIter=60).fit(rows)
     return ToxicityModel(feature_of, ratios * np.array(fitted.coefficients.toArray()), float(fitted.intercept))
