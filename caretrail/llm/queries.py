@@ -22,11 +22,16 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0
 
 
+def toxicity_model(spark: SparkSession, docs: DataFrame, tables_dir: str) -> toxicity.ToxicityModel:
+    """A model trained on those of ``docs`` that are labelled and not held out."""
+    labels = read_table(spark, tables_dir, "labels").where(~held_out(F.col("doc_id")))
+    return toxicity.train(docs.withColumnRenamed("doc_id", "id"), labels.withColumnRenamed("doc_id", "id"))
+
+
 def documents_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The toxicity of every document, by a model trained on the labelled ones that aren't held out."""
     docs = read_table(spark, tables_dir, "documents")
-    labels = read_table(spark, tables_dir, "labels").where(~held_out(F.col("doc_id"))).select("doc_id", "toxic")
-    model = toxicity.train(docs.join(labels, "doc_id").select(F.col("doc_id").alias("id"), "text", "toxic"))
+    model = toxicity_model(spark, docs, tables_dir)
     scored = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), model.score(F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 

@@ -27,6 +27,8 @@ SLOTS = 1 << 21
 #: Training reads at most this many labelled texts, those of lowest hash; more labels change little.
 MAX_TRAINING_TEXTS = 20_000
 MAX_FEATURES = 1_000
+#: Tasks that the sample is spread over.
+TRAINING_TASKS = 16
 _PIECE = 1 << 18
 
 
@@ -74,13 +76,14 @@ def present(text: str | None, lookup: np.ndarray) -> np.ndarray:
     return np.unique(np.concatenate(found)) - 1 if found else np.zeros(0, np.int64)
 
 
-def train(labelled: DataFrame, max_texts: int = MAX_TRAINING_TEXTS) -> ToxicityModel:
-    """A model from ``labelled(id, text, toxic)``; rows whose label is null are left out.
+def train(docs: DataFrame, labels: DataFrame, max_texts: int = MAX_TRAINING_TEXTS) -> ToxicityModel:
+    """A model from the texts of ``docs(id, text)`` that ``labels(id, toxic)`` marks; null labels are left out.
 
-    With no toxic text, or none but toxic ones, every text scores the share of toxic labels.
+    The sample is chosen among the labels, so only its texts move between machines. With no toxic
+    text, or none but toxic ones, every text scores the share of toxic labels.
     """
-    chosen = labelled.where("toxic is not null").select("id", "toxic").orderBy(F.xxhash64("id"), "id").limit(max_texts)
-    sample = checkpointed(labelled.join(F.broadcast(chosen.select("id").distinct()), "id").select("text", F.col("toxic").cast("int").alias("toxic")).where("toxic is not null"))
+    chosen = labels.where("toxic is not null").select("id", F.col("toxic").cast("int").alias("toxic")).orderBy(F.xxhash64("id"), "id").limit(max_texts)
+    sample = checkpointed(docs.select("id", "text").join(F.broadcast(chosen), "id").select("text", "toxic").repartition(TRAINING_TASKS))
     texts = {r.toxic: r["count"] for r in sample.groupBy("toxic").count().collect()}
     toxic, other = texts.get(1, 0), texts.get(0, 0)
     if not toxic or not other:

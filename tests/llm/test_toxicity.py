@@ -20,7 +20,8 @@ def test_held_out_documents_are_told_apart(spark):
 
 def test_odd_texts_get_scores(spark):
     rows = [(i, f"you are a zzgrub {i}" if i % 4 == 0 else f"a calm day {i}", int(i % 4 == 0)) for i in range(200)] + [(300, None, 0), (None, "x", 1), (301, "y", None), (302, "", 0)]
-    model = train(spark.createDataFrame(rows, "id long, text string, toxic int"))
+    labelled = spark.createDataFrame(rows, "id long, text string, toxic int")
+    model = train(labelled.drop("toxic"), labelled.drop("text"))
     texts = spark.createDataFrame([("zzgrub",), ("such a calm day",), ("",), (None,), ("x" * 600_000,), ("\U0001f600",)], "text string")
     scores = [r.s for r in texts.coalesce(1).select(model.score(F.col("text")).alias("s")).collect()]
     assert all(0 <= s <= 1 for s in scores) and scores[0] > 0.5 > scores[1] and scores[2] == scores[3]
@@ -29,5 +30,5 @@ def test_odd_texts_get_scores(spark):
 def test_labels_of_one_kind_or_none(spark):
     rows = spark.createDataFrame([(1, "a", 0), (2, "b", 0)], "id long, text string, toxic int")
     for labelled, expected in ((rows, 0.25), (rows.where("false"), 0.5)):
-        scores = rows.select(train(labelled).score(F.col("text")).alias("s")).collect()
+        scores = rows.select(train(labelled.drop("toxic"), labelled.drop("text")).score(F.col("text")).alias("s")).collect()
         assert [round(r.s, 6) for r in scores] == [expected] * 2
