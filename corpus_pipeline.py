@@ -13,14 +13,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caretrail.llm import contamination, mixing, near_duplicates, queries, token_tables, toxicity
+from caretrail.llm import contamination, mixing, near_duplicates, queries, token_tables
 from caretrail.session import read_table, shared_dir
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents whose toxicity score reaches 0.5."""
-    labels = read_table(spark, sf_dir, "labels").where(~queries.held_out(F.col("doc_id"))).select("doc_id", "toxic")
-    model = toxicity.train(docs.join(labels, "doc_id").select(F.col("doc_id").alias("id"), "text", "toxic"))
+    model = queries.toxicity_model(spark, docs, sf_dir)
     return docs.where(model.score(F.col("text")) < 0.5)
 
 
