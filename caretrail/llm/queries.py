@@ -13,8 +13,9 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caretrail.llm import contamination, mixing, near_duplicates, token_tables, toxicity
-from caretrail.session import read_table, shared_dir
+from caretrail.llm import contamination, licenses, line_duplicates, mixing, near_duplicates
+from caretrail.llm import piece_counts, quality, secrets, token_tables, toxicity
+from caretrail.session import job_dir, read_table, shared_dir
 
 
 def held_out(doc_id: Column) -> Column:
@@ -68,3 +69,41 @@ def documents_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all documents as a token table and report, from that table, where each stands and a checksum of its ids."""
     rows = token_tables.read_tokens(spark, token_table(spark, read_table(spark, tables_dir, "documents")))
     return rows.select("doc_id", "start", "n_tokens", token_tables.ids_crc32("ids").alias("ids_crc32"))
+
+
+def documents_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets found in every document, scanned through a ledger that belongs to this folder of tables."""
+    docs = read_table(spark, tables_dir, "documents")
+    found = secrets.scan_secrets(docs, job_dir(spark, "secret_ledger", tables_dir), ["doc_id"])
+    base = F.filter("spans", lambda s: s["kind"].isin([r.kind for r in secrets.BASE_RULES]))
+    written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    counts = [F.size(F.filter("spans", lambda s, k=r.kind: s["kind"] == k)).cast("bigint").alias(f"n_{r.kind}") for r in secrets.BASE_RULES]
+    return found.select("doc_id", *counts, F.sha2(written(base), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))
+
+
+def documents_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts and a verdict for every document; documents labelled as good, unless held out, are the trusted ones."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    trusted = read_table(spark, tables_dir, "labels").where(~held_out(F.col("doc_id")) & (F.col("quality") == 1))
+    ratios = quality.log_ratios(docs.withColumnRenamed("doc_id", "id"), trusted.select(F.col("doc_id").alias("id")))
+    return quality.quality(docs, ratios)
+
+
+#: The vocabulary of the piece counts, a file in the folder that TOKENIZER_DIR names.
+PIECES_FILE = "piece_bpe_32k.model"
+
+
+def documents_piece_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words and unigram tokens of every document."""
+    scores = piece_counts.piece_scores(os.path.join(os.environ["TOKENIZER_DIR"], PIECES_FILE))
+    return piece_counts.piece_counts(read_table(spark, tables_dir, "documents"), scores)
+
+
+def documents_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The license notices that documents hold."""
+    return licenses.license_notices(read_table(spark, tables_dir, "documents"))
+
+
+def documents_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The lines of each document that repeat an earlier line of the corpus, exactly or but for one word."""
+    return line_duplicates.repeated_lines(read_table(spark, tables_dir, "documents"))

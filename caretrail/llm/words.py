@@ -25,6 +25,8 @@ _MASK = (1 << 64) - 1
 
 _is_separator = np.zeros(256, bool)
 _is_separator[list(SEPARATOR_BYTES)] = True
+#: For words of letters and digits alone: all other ASCII characters part them.
+PUNCTUATION = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
@@ -36,9 +38,8 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return v ^ (v >> np.uint64(32))
 
 
-_code = mixed(np.arange(1, 257, dtype=np.uint64))
-_lower_code = _code.copy()
-_lower_code[65:91] = _code[97:123]
+_codes = mixed(np.arange(1, 257, dtype=np.uint64))
+_codes[65:91] = _codes[97:123]
 
 
 def _powers(base: int, count: int) -> np.ndarray:
@@ -63,45 +64,44 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def _hash_run(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, codes: np.ndarray) -> np.ndarray:
+def _hash_run(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hash of each ``data[start:end]``: a polynomial in the bytes, whatever the place of the run."""
     if len(data) > CHUNK_BYTES:  # a single word longer than a chunk
         up, down = _powers(_PRIME, len(data) + 1), _powers(pow(_PRIME, -1, 1 << 64), len(data) + 1)
     else:
         up, down = _powers_up, _powers_down
     total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(codes[data] * up[: len(data)], out=total[1:])
+    np.cumsum(_codes[data] * up[: len(data)], out=total[1:])
     return mixed((total[ends] - total[starts]) * down[starts])
 
 
-def hash_words(texts: pa.Array, lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
+def hash_words(texts: pa.Array, separator: np.ndarray = _is_separator) -> tuple[np.ndarray, np.ndarray]:
     """The hash of every word in order, and the index of each text's first word (one entry more than texts).
 
-    ``lower`` takes the letters A to Z as a to z.
+    Letters A to Z count as a to z. ``separator`` says for each byte whether it parts words.
     """
     data, offsets = text_bytes(texts)
-    codes = _lower_code if lower else _code
     inner = np.zeros(len(data) + 1, bool)  # where a text starts, words end
     inner[offsets] = True
     hashes, places, at = [], [], 0
     while at < len(data):
         end = min(at + CHUNK_BYTES, len(data))
         if end < len(data):
-            cuts = np.flatnonzero(_is_separator[data[at:end]] | inner[at + 1 : end + 1])
+            cuts = np.flatnonzero(separator[data[at:end]] | inner[at + 1 : end + 1])
             if len(cuts):
                 end = at + int(cuts[-1]) + 1
             else:
-                rest = np.flatnonzero(_is_separator[data[end:]] | inner[end + 1 :])
+                rest = np.flatnonzero(separator[data[end:]] | inner[end + 1 :])
                 end = end + int(rest[0]) + 1
         piece = data[at:end]
-        word = ~_is_separator[piece]
+        word = ~separator[piece]
         before = np.empty(len(piece), bool)
         before[0], before[1:] = True, ~word[:-1]
         starts = np.flatnonzero(word & (before | inner[at:end]))
         after = np.empty(len(piece), bool)
         after[-1], after[:-1] = True, ~word[1:]
         ends = np.flatnonzero(word & (after | inner[at + 1 : end + 1])) + 1
-        hashes.append(_hash_run(piece, starts, ends, codes))
+        hashes.append(_hash_run(piece, starts, ends))
         places.append(starts + at)
         at = end
     if not hashes:
