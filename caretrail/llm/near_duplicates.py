@@ -50,6 +50,25 @@ def set_sizes(texts: DataFrame, width: int) -> DataFrame:
     return texts.mapInArrow(measured, f"id {kind}, n_shingles bigint, set_key bigint")
 
 
+def _packed(owner: np.ndarray, items: np.ndarray, name: str, place: np.ndarray) -> pa.Table:
+    """Items as one row for each place that they go to, each run of one owner's items with its length."""
+    order = np.argsort(place.astype(np.uint16) if len(place) and place.max() < 1 << 16 else place, kind="stable")
+    place, owner, items = place[order], owner[order], items[order]
+    change = np.r_[True, place[1:] != place[:-1]][: len(place)]
+    run = np.flatnonzero(change | np.r_[True, owner[1:] != owner[:-1]][: len(place)])
+    first = np.flatnonzero(change)
+    runs = np.r_[np.searchsorted(run, first), len(run)].astype(np.int32)
+    lengths = np.diff(np.r_[run, len(items)]).astype(np.int32)
+    lists = [pa.ListArray.from_arrays(runs, owner[run]), pa.ListArray.from_arrays(runs, lengths), pa.ListArray.from_arrays(np.r_[first, len(items)].astype(np.int32), items)]
+    return pa.Table.from_arrays([pa.array(place[first]), *lists], [name, "set_keys", "lengths", "items"])
+
+
+def _unpacked(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The owner of each item, and the items."""
+    owners, lengths, items = (table[c].combine_chunks().flatten().to_numpy(zero_copy_only=False) for c in ("set_keys", "lengths", "items"))
+    return np.repeat(owners, lengths), items
+
+
 def shared_shingles(texts: DataFrame, width: int, buckets: int) -> DataFrame:
     """``(set_key, shingles)``: of every set, the shingles that occur in other sets too, rarest first.
 
@@ -66,27 +85,12 @@ def shared_shingles(texts: DataFrame, width: int, buckets: int) -> DataFrame:
             keys = np.fromiter(sets, np.int64, len(sets))
             owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets.values()])
             hashes = np.concatenate(list(sets.values()))
-            bucket = ((hashes >> np.uint64(33)) % np.uint64(buckets)).astype(np.uint32)
-            order = np.argsort(bucket.astype(np.uint16) if buckets <= 1 << 16 else bucket, kind="stable")
-            bucket, owner, low = bucket[order], owner[order], hashes[order].astype(np.uint32).view(np.int32)
-            run = np.flatnonzero(np.r_[True, (bucket[1:] != bucket[:-1]) | (owner[1:] != owner[:-1])])
-            lengths = np.diff(np.r_[run, len(low)]).astype(np.int32)
-            found, first = np.unique(bucket, return_index=True)
-            runs = np.searchsorted(run, np.r_[first, len(low)])
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(found.astype(np.int32)),
-                    pa.ListArray.from_arrays(runs.astype(np.int32), keys[owner[run]]),
-                    pa.ListArray.from_arrays(runs.astype(np.int32), lengths),
-                    pa.ListArray.from_arrays(np.r_[first, len(low)].astype(np.int32), low),
-                ],
-                ["bucket", "set_keys", "lengths", "hashes"],
-            )
+            bucket = ((hashes >> np.uint64(33)) % np.uint64(buckets)).astype(np.int32)
+            yield from _packed(keys[owner], hashes.astype(np.uint32).view(np.int32), "bucket", bucket).to_batches()
 
     def met(table: pa.Table) -> pa.Table:
-        flat = {c: table[c].combine_chunks().flatten().to_numpy(zero_copy_only=False) for c in ("set_keys", "lengths", "hashes")}
-        low, runs = flat["hashes"].view(np.uint32), flat["lengths"]
-        owner = np.repeat(flat["set_keys"], runs)
+        owner, low = _unpacked(table)
+        low = low.view(np.uint32)
         order = np.argsort(low)
         start = np.flatnonzero(np.r_[True, np.diff(low[order]) != 0])
         count = np.diff(np.r_[start, len(low)])
@@ -97,14 +101,21 @@ def shared_shingles(texts: DataFrame, width: int, buckets: int) -> DataFrame:
         at = np.flatnonzero(weight)
         bucket = np.uint64(table["bucket"][0].as_py())
         token = (weight[at] << np.uint64(57) | bucket << np.uint64(32) | low[at]).view(np.int64)
-        run = np.repeat(np.arange(len(runs)), runs)[at]
-        first = np.flatnonzero(np.r_[True, run[1:] != run[:-1]]) if len(at) else np.zeros(0, np.int64)
-        lists = pa.ListArray.from_arrays(np.r_[first, len(at)].astype(np.int32), token)
-        return pa.table({"set_key": flat["set_keys"][run[first]], "shingles": lists})
-
-    packed = texts.select("text").mapInArrow(dealt, "bucket int, set_keys array<bigint>, lengths array<int>, hashes array<int>")
-    found = packed.groupBy("bucket").applyInArrow(met, "set_key bigint, shingles array<bigint>")
-    return found.groupBy("set_key").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("shingles")))).alias("shingles"))
+        return _packed(owner[at], token, "home", (owner[at] % buckets).astype(np.int32))
+
+    def gathered(table: pa.Table) -> pa.Table:
+        owner, token = _unpacked(table)
+        order = np.lexsort((token, owner))
+        owner, token = owner[order], token[order]
+        once = np.r_[True, (owner[1:] != owner[:-1]) | (token[1:] != token[:-1])]  # copies of a text send the same
+        owner, token = owner[once], token[once]
+        first = np.flatnonzero(np.r_[True, owner[1:] != owner[:-1]])
+        return pa.table({"set_key": owner[first], "shingles": pa.ListArray.from_arrays(np.r_[first, len(owner)].astype(np.int32), token)})
+
+    columns = "set_keys array<bigint>, lengths array<int>, items"
+    packed = texts.select("text").mapInArrow(dealt, f"bucket int, {columns} array<int>")
+    found = packed.groupBy("bucket").applyInArrow(met, f"home int, {columns} array<bigint>")
+    return found.groupBy("home").applyInArrow(gathered, "set_key bigint, shingles array<bigint>")
 
 
 class _Node:
