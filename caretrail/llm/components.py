@@ -15,8 +15,9 @@ def components(edges: DataFrame) -> DataFrame:
     label, so long chains shorten by half or more a pass. Labels stay distributed; a pass ends in
     a checkpoint, so a lost executor costs one pass at most.
     """
-    both = edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    links = checkpointed(both.where("a <> b").distinct())
+    # Both directions come from one reading of each edge: edges may differ when they are computed again.
+    ways = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
+    links = checkpointed(edges.where("a <> b").select(F.inline(ways)).distinct())
     labels = checkpointed(links.groupBy(F.col("a").alias("node")).agg(F.least("node", F.min("b")).alias("label")))
     while True:
         near = links.join(labels.withColumnRenamed("node", "b"), "b").groupBy("a").agg(F.min("label").alias("near"))

@@ -241,6 +241,7 @@ def near_duplicates(
     )
 
     def link(table: pa.Table) -> pa.Table:
+        table = table.sort_by("set_key")
         keys, n = table["set_key"].to_numpy(), table["n"].to_pylist()
         lists = table["shingles"].combine_chunks()
         flat, ends = lists.flatten().to_numpy(), np.cumsum(lists.value_lengths().to_numpy())
