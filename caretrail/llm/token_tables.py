@@ -1,14 +1,15 @@
 """Documents as token ids in Parquet tables made for selective reads.
 
-A table holds one row for each document, in ascending id order: ``position`` (where the row stands),
-``doc_id``, ``n_tokens`` and ``ids``. Token ids are a list column with dictionary encoding: a
-vocabulary of up to 65,536 pieces takes two bytes a token before compression. ``position`` ascends
-and uses delta encoding. Row groups and pages have set sizes, and page indexes let a reader that
+A table holds one row for each document, in ascending id order: ``position`` (its file and row),
+``before`` (the tokens of earlier rows in that file), ``doc_id``, ``n_tokens`` and ``ids``. Token ids are a list column with dictionary encoding: a
+vocabulary of up to 65,536 pieces takes two bytes a token before compression. ``position`` and
+``before`` ascend and use delta encoding. Row groups and pages have set sizes, and page indexes let a reader that
 wants some documents, or only the metadata, skip the rest.
 """
 
 from __future__ import annotations
 
+import re
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -25,16 +26,18 @@ from caretrail.llm.words import in_pieces
 ROW_GROUP_BYTES = 32 << 20
 PAGE_BYTES = 256 << 10
 #: Distinct words whose ids a task keeps in memory, about 200 bytes each; beyond it the task starts afresh.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 400_000
+#: ASCII punctuation between a letter (a to z, or one of Latin-1 in UTF-8) and white space or the end.
+CLOSING = re.compile(rb"(?:(?<=[a-z])|(?<=\xc3[\x80-\x96\x98-\xb6\xb8-\xbf]))[!-/:-@\[-`{-~]+(?=\s|\Z)")
 
 
 class WordEncoder:
     """Token ids of whole texts, encoding each distinct word once.
 
     For tokenizers that never join text across white space and ignore case, such as BPE with word
-    ends: a text's ids are then those of its words in turn. Letters A to Z are lower-cased, and a
-    comma or full stop after such a letter is taken as a word of its own, which leaves fewer distinct
-    words. Texts holding ``<|`` may name special tokens and keep their case.
+    ends: a text's ids are then those of its words in turn. Letters A to Z are lower-cased, and ASCII
+    punctuation that ends a word after such a letter is taken as a word of its own, which leaves fewer
+    distinct words. Texts holding ``<|`` may name special tokens and keep their case.
     """
 
     END = b"\n"
@@ -51,34 +54,26 @@ class WordEncoder:
         self.ids, self.ends = array("i"), array("q", [0])
         self._keep(self.END, [self.end_id])
 
-    def _keep(self, word: bytes, ids: list[int] | array) -> None:
+    def _keep(self, word: bytes, ids: list[int]) -> None:
         self.number[word] = len(self.number)
         self.ids.extend(ids)
         self.ends.append(len(self.ids))
 
-    def _ids(self, word: bytes) -> array:
-        n = self.number[word]
-        return self.ids[self.ends[n] : self.ends[n + 1]]
-
-    def _learn(self, words: set[bytes]) -> None:
-        stems = {w: w[:-1] for w in words if w[-1:] in (b",", b".") and w[-2:-1].isalpha() and b"<|" not in w}
-        plain = list(({*stems.values(), b",", b"."} | (words - stems.keys())) - self.number.keys())
-        for word, found in zip(plain, self.tokenizer.encode_batch_fast([w.decode() for w in plain], add_special_tokens=False), strict=True):
+    def _learn(self, words: list[bytes]) -> None:
+        for word, found in zip(words, self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False), strict=True):
             self._keep(word, found.ids)
-        for word, stem in stems.items():
-            self._keep(word, self._ids(stem) + self._ids(word[-1:]))
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each closed by the end id, and the number of ids of each text."""
         words: list[bytes] = []
         for text in texts:
             raw = (text or "").encode()
-            words += (raw if b"<|" in raw else raw.lower()).split()
+            words += (raw if b"<|" in raw else CLOSING.sub(rb" \g<0>", raw.lower())).split()
             words.append(self.END)
         if len(self.number) > REMEMBERED_WORDS:
             self._forget()
         if missing := {*words} - self.number.keys():
-            self._learn(missing)
+            self._learn(list(missing))
         numbers = np.fromiter(map(self.number.__getitem__, words), np.int64, len(words))
         ends, ids = np.array(self.ends), np.array(self.ids)
         starts, lengths = ends[numbers], ends[numbers + 1] - ends[numbers]
@@ -97,22 +92,25 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, i
         tokenizer_json = file.read()
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer_json, end_id)
-        for batch in in_pieces(batches, "text", 4 << 20):
+        encoder, written = WordEncoder(tokenizer_json, end_id), 0
+        for batch in in_pieces(batches, "text"):
             ids, counts = encoder.encode(batch.column("text").to_pylist())
+            before = written + np.cumsum(counts) - counts
+            written += len(ids)
             lists = pa.ListArray.from_arrays(np.r_[0, np.cumsum(counts)].astype(np.int32), ids)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(counts), lists], ["doc_id", "n_tokens", "ids"])
+            yield pa.RecordBatch.from_arrays([pa.array(before), batch.column("doc_id"), pa.array(counts), lists], ["before", "doc_id", "n_tokens", "ids"])
 
     kind = docs.schema[id_column].dataType.simpleString()
     texts = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
-    rows = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id").mapInArrow(encoded, f"doc_id {kind}, n_tokens bigint, ids array<int>")
+    rows = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id").mapInArrow(encoded, f"before bigint, doc_id {kind}, n_tokens bigint, ids array<int>")
     (
-        rows.select(F.monotonically_increasing_id().alias("position"), "doc_id", "n_tokens", "ids")
+        rows.select(F.monotonically_increasing_id().alias("position"), "before", "doc_id", "n_tokens", "ids")
         .write.mode("overwrite")
         .option("compression", "zstd")
         .option("parquet.writer.version", "v2")
         .option("parquet.enable.dictionary", "true")
         .option("parquet.enable.dictionary#position", "false")
+        .option("parquet.enable.dictionary#before", "false")
         .option("parquet.block.size", ROW_GROUP_BYTES)
         .option("parquet.page.size", PAGE_BYTES)
         .parquet(path)
@@ -126,12 +124,10 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     """
     rows = spark.read.parquet(path).withColumn("part", F.shiftright("position", 33))
     parts = rows.groupBy("part").agg(F.sum("n_tokens").alias("tokens"))
-    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # one row for each file
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = parts.select("part", F.coalesce(F.sum("tokens").over(earlier), F.lit(0)).alias("offset"))
-    within = Window.partitionBy("part").orderBy("position").rowsBetween(Window.unboundedPreceding, -1)
-    starts = rows.select("position", "part", F.coalesce(F.sum("n_tokens").over(within), F.lit(0)).alias("before"))
-    placed = starts.join(offsets, "part").select("position", (F.col("offset") + F.col("before")).alias("start"))
-    return rows.join(placed, "position").select("doc_id", "start", "n_tokens", "ids")
+    # One row for each file of the table, small enough to send to every task.
+    return rows.join(F.broadcast(offsets), "part").select("doc_id", (F.col("offset") + F.col("before")).alias("start"), "n_tokens", "ids")
 
 
 @F.pandas_udf(LongType())

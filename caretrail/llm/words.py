@@ -18,7 +18,7 @@ import pyarrow.compute
 SEPARATORS = r"[\x20\x09-\x0D]+"
 SEPARATOR_BYTES = bytes([0x20, *range(0x09, 0x0E)])
 
-CHUNK_BYTES = 1 << 21
+CHUNK_BYTES = 1 << 18
 _PRIME = 0x9E3779B97F4A7C15
 _STEP = 0xD6E8FEB86659FD93
 _MASK = (1 << 64) - 1
@@ -132,7 +132,7 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     return sets
 
 
-def in_pieces(batches: Iterator[pa.RecordBatch], column: str, most_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+def in_pieces(batches: Iterator[pa.RecordBatch], column: str, most_bytes: int = 3 << 20) -> Iterator[pa.RecordBatch]:
     """The rows of ``batches`` in smaller batches whose texts sum to about ``most_bytes``, one row at least."""
     for batch in batches:
         sizes = pa.compute.binary_length(batch.column(column).cast(pa.large_string())).fill_null(0)
