@@ -1,34 +1,52 @@
 """Strict JSON parsing into Spark ``variant`` values.
 
 ``try_parse_json`` stops after the first JSON value and ignores what follows, so ``{"a":1} x``
-would pass for valid. A text is exactly one JSON value when wrapping it as ``[text]`` gives a
-one-element array *and* wrapping it as ``[text,0]`` gives a two-element array: trailing content
-after the first value either closes the first wrapper early or breaks the second one. The
-second wrapper is only counted (``json_array_length`` streams its tokens without building a
-value), so a valid text costs one full parse plus one token scan.
+would pass for valid. A text is exactly one JSON value when ``[text]`` holds one element *and*
+``[text,0]`` holds two: trailing content after the first value either closes the first wrapper
+early or breaks the second one. Both are counted by ``json_array_length``, which streams over the
+tokens without building a value, so validity has no size limit and a text is parsed once. Objects
+that repeat a key are valid; the last value counts.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 BYTE_ORDER_MARK = "\ufeff"
 
 
-def _elements(text: Column, suffix: str) -> Column:
-    return F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit(suffix))), "$", "array<variant>")
+#: Texts above this many characters may exceed what a variant can hold.
+LARGE = 16 << 20
+
+
+def is_exact(text: Column) -> Column:
+    """Whether ``text`` is exactly one valid JSON value; white space around it is allowed."""
+    single = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    followed = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
+    return F.coalesce(single & followed, F.lit(False))
+
+
+def parse_valid(text: Column) -> Column:
+    """The variant of a text known to be valid JSON, or NULL for a NULL.
+
+    A text too large for a variant raises an error: it must not pass for missing or invalid.
+    """
+    too_large = F.raise_error(F.lit("a JSON value is too large to be parsed as one variant")).cast("variant")
+    return F.coalesce(F.try_parse_json(text), F.when(F.length(text) > LARGE, too_large))
 
 
 def parse_exact(text: Column) -> Column:
     """The JSON value of ``text`` as a variant, or NULL when it is not exactly one valid value.
 
-    White space around the value is allowed. A JSON ``null`` gives a variant null, not SQL NULL.
+    A JSON ``null`` gives a variant null, not SQL NULL.
     """
-    single = _elements(text, "]")
-    sentinel_length = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]")))
-    exact = (F.size(single) == 1) & (sentinel_length == 2)
-    return F.when(exact, F.get(single, 0))
+    return F.when(is_exact(text), parse_valid(text))
+
+
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Let the session's variant parser take objects that repeat a key, as most JSON readers do."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def object_fields(value: Column, ddl: str) -> Column:

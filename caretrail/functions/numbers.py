@@ -15,5 +15,6 @@ def rounded_mean(total: Column, count: Column, digits: int = 2) -> Column:
     scale = 10**digits
     s = total.cast("decimal(38,0)")
     n = count.cast("decimal(38,0)")
-    magnitude = F.floor((F.abs(s) * (2 * scale) + n) / (n * 2))
+    # Integral division: a decimal quotient would be rounded to a few places before the floor.
+    magnitude = F.call_function("div", F.abs(s) * (2 * scale) + n, n * 2)
     return (F.signum(s) * magnitude / F.lit(scale)).cast("double")

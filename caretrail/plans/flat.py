@@ -76,11 +76,11 @@ def load_bundles(bundle_files: DataFrame, folder: str, batch_id: int | None = No
     rows and nothing else.
     """
     docs = bundles.parsed_bundles(bundle_files)
-    entries = F.try_variant_get(F.col("document"), "$.entry", "array<variant>")
-    exploded = docs.select(
-        "path", "length", F.col("document").isNull().alias("invalid"),
-        F.explode_outer(entries).alias("entry"),
+    texts = docs.select(
+        "path", "length", (~F.col("valid")).alias("invalid"),
+        F.explode_outer(F.when(F.col("valid"), F.col("entries"))).alias("text"),
     )
+    exploded = texts.select("path", "length", "invalid", bundles.parsed_entry(F.col("text")).alias("entry"))
     resource = F.try_variant_get(F.col("entry"), "$.resource", "variant")
     head = object_fields(resource, bundles.RESOURCE_HEAD)
     route = F.when(F.col("invalid"), F.lit(QUARANTINE)).when(

@@ -1,17 +1,18 @@
 """Reading FHIR Bundle documents: one JSON document per file, one resource per entry.
 
 The input is a file listing with the text of each file (``path``, ``length``, ``content``), as
-Spark's ``binaryFile`` source or a staged table gives it. Each file is parsed once into a
-``variant``; entries are exploded with their position. Parsing and exploding are narrow, so no
+Spark's ``binaryFile`` source or a staged table gives it. Each file is cut into the texts of its
+entries, which are exploded with their position and parsed one by one into ``variant`` values, so
+a file may be larger than a variant. Parsing and exploding are narrow, so no
 shuffle happens until a report groups the resources.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caretrail.functions.json import object_fields, parse_exact, when_present
+from caretrail.functions.json import accept_repeated_keys, is_exact, object_fields, parse_valid, when_present
 
 RESOURCE_HEAD = "struct<resourceType: string, id: string>"
 # The columns Spark's binaryFile source gives each file.
@@ -19,8 +20,16 @@ BINARY_FILE_DDL = "path string, modificationTime timestamp, length bigint, conte
 
 
 def parsed_bundles(bundle_files: DataFrame) -> DataFrame:
-    """(path, length, document): the file's JSON as a variant, NULL when it is not valid JSON."""
-    return bundle_files.select("path", "length", parse_exact(F.col("content")).alias("document"))
+    """(path, length, valid, entries): whether the file is valid JSON, and the text of each entry."""
+    accept_repeated_keys(bundle_files.sparkSession)
+    content = F.col("content")
+    entries = F.from_json(content, "struct<entry: array<string>>")["entry"]
+    return bundle_files.select("path", "length", is_exact(content).alias("valid"), entries.alias("entries"))
+
+
+def parsed_entry(text: Column) -> Column:
+    """The variant of an entry's text; NULL unless it is an object, as only objects hold resources."""
+    return F.when(text.startswith("{"), parse_valid(text))
 
 
 def bundle_quarantine(bundle_files: DataFrame) -> DataFrame:
@@ -29,7 +38,7 @@ def bundle_quarantine(bundle_files: DataFrame) -> DataFrame:
     The invalid files are kept by a generator, not a filter, so the parse stays after any
     redistribution of the files instead of being pushed, as a filter would be, in front of it.
     """
-    invalid = F.when(F.col("document").isNull(), F.struct("path", "length"))
+    invalid = F.when(~F.col("valid"), F.struct("path", "length"))
     return parsed_bundles(bundle_files).select(when_present(invalid).alias("q")).select("q.path", "q.length")
 
 
@@ -42,8 +51,9 @@ def bundle_entries(bundle_files: DataFrame) -> DataFrame:
     Nothing is de-duplicated.
     """
     docs = parsed_bundles(bundle_files)
-    entries = F.try_variant_get(F.col("document"), "$.entry", "array<variant>")
-    return docs.select("path", F.posexplode(entries).alias("entry_index", "entry"))
+    entries = F.when(F.col("valid"), F.col("entries"))
+    exploded = docs.select("path", F.posexplode(entries).alias("entry_index", "text"))
+    return exploded.select("path", "entry_index", parsed_entry(F.col("text")).alias("entry"))
 
 
 def bundle_resources(bundle_files: DataFrame) -> DataFrame:

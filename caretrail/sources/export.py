@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caretrail.functions.json import (
-    is_blank, json_kind, object_fields, parse_exact, strip_byte_order_mark, when_present,
+    accept_repeated_keys, is_blank, json_kind, object_fields, parse_exact, strip_byte_order_mark, when_present,
 )
 
 RESOURCE_HEAD = "struct<resourceType: string, id: string>"
@@ -25,6 +25,7 @@ def parsed_lines(lines: DataFrame) -> DataFrame:
     leading byte-order mark is ignored. The parse is its own column, computed once per line in
     a compiled projection; everything after it only reads that column.
     """
+    accept_repeated_keys(lines.sparkSession)
     text = strip_byte_order_mark(F.col("value"))
     parsed = lines.select("path", "line_number", text.alias("text"), parse_exact(text).alias("parsed"))
     headed = parsed.select(

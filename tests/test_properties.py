@@ -24,7 +24,8 @@ UTC = dt.timezone.utc
 def test_rounded_mean_matches_decimal_half_up(spark):
     rng = random.Random(7)
     cases = [(rng.randint(-10**7, 10**7), rng.randint(1, 2000)) for _ in range(4000)]
-    cases += [(201, 200), (-201, 200), (1, 8), (-3, 8), (0, 5)]
+    cases += [(rng.randint(-10**13, 10**13), rng.randint(1, 10**12)) for _ in range(2000)]
+    cases += [(10_000, 2_000_001), (201, 200), (-201, 200), (1, 8), (-3, 8), (0, 5)]
     got = spark.createDataFrame(cases, "s long, n long").select(
         "s", "n", rounded_mean(F.col("s"), F.col("n")).alias("m")
     ).collect()
