@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os.path
 from collections.abc import Iterator
+from functools import lru_cache
 from math import log
 
 import pyarrow as pa
@@ -20,8 +21,8 @@ from pyspark.sql import functions as F
 from caretrail.llm.words import in_pieces
 
 WORD_START = "▁"
-#: Words whose counts a task remembers, about 150 bytes each; beyond it the task starts afresh.
-REMEMBERED_WORDS = 1_000_000
+#: Words whose counts a worker process remembers, about 150 bytes each; beyond it, it starts afresh.
+REMEMBERED_WORDS = 600_000
 
 
 def piece_scores(model_file: str) -> dict[str, float]:
@@ -71,11 +72,19 @@ class PieceCounter:
         return [sum(map(self.counts.__getitem__, text)) for text in words]
 
 
+@lru_cache(maxsize=1)
+def _counter(scores: tuple[tuple[str, float], ...]) -> PieceCounter:
+    """The counter of a worker process: tasks that follow each other there share the words it knows."""
+    return PieceCounter(dict(scores))
+
+
 def piece_counts(docs: DataFrame, scores: dict[str, float], id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``(id, n_words, n_tokens)`` for every row of ``docs``; a null text has none. Other columns are left out."""
 
+    pieces = tuple(scores.items())
+
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = PieceCounter(scores)
+        counter = _counter(pieces)
         for batch in in_pieces(batches, "text"):
             texts = batch.column("text").to_pylist()
             words = [len((t or "").split()) for t in texts]

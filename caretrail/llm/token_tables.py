@@ -13,6 +13,7 @@ import re
 import zlib
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -25,7 +26,7 @@ from caretrail.llm.words import in_pieces
 
 ROW_GROUP_BYTES = 32 << 20
 PAGE_BYTES = 256 << 10
-#: Distinct words whose ids a task keeps in memory, about 200 bytes each; beyond it the task starts afresh.
+#: Distinct words whose ids a worker process keeps in memory, about 200 bytes each; beyond it, it starts afresh.
 REMEMBERED_WORDS = 400_000
 #: ASCII punctuation between a letter (a to z, or one of Latin-1 in UTF-8) and white space or the end.
 CLOSING = re.compile(rb"(?:(?<=[a-z])|(?<=\xc3[\x80-\x96\x98-\xb6\xb8-\xbf]))[!-/:-@\[-`{-~]+(?=\s|\Z)")
@@ -82,6 +83,12 @@ class WordEncoder:
         return flat, np.diff(total[numbers == 0], prepend=0)
 
 
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_json: str, end_id: int) -> WordEncoder:
+    """The encoder of a worker process: tasks that follow each other there share the words it knows."""
+    return WordEncoder(tokenizer_json, end_id)
+
+
 def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, id_column: str = "doc_id", text_column: str = "text") -> None:
     """Encode every text of ``docs`` and write the token table to the folder ``path``, replacing a table there.
 
@@ -92,7 +99,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, i
         tokenizer_json = file.read()
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, written = WordEncoder(tokenizer_json, end_id), 0
+        encoder, written = _encoder(tokenizer_json, end_id), 0
         for batch in in_pieces(batches, "text"):
             ids, counts = encoder.encode(batch.column("text").to_pylist())
             before = written + np.cumsum(counts) - counts
