@@ -26,10 +26,11 @@ from caretrail.llm.words import in_pieces
 
 ROW_GROUP_BYTES = 32 << 20
 PAGE_BYTES = 256 << 10
-#: Distinct words whose ids a worker process keeps in memory, about 200 bytes each; beyond it, it starts afresh.
+#: Distinct words whose ids a worker process keeps in memory, about 200 bytes each; beyond it, new ones are forgotten after use.
 REMEMBERED_WORDS = 400_000
 #: ASCII punctuation between a letter (a to z, or one of Latin-1 in UTF-8) and white space or the end.
-CLOSING = re.compile(rb"(?:(?<=[a-z])|(?<=\xc3[\x80-\x96\x98-\xb6\xb8-\xbf]))[!-/:-@\[-`{-~]+(?=\s|\Z)")
+#: What stands before is looked at after the first mark, as a search for marks alone is fast.
+CLOSING = re.compile(rb"[!-/:-@\[-`{-~](?:(?<=[a-z].)|(?<=\xc3[\x80-\x96\x98-\xb6\xb8-\xbf].))[!-/:-@\[-`{-~]*(?=\s|\Z)")
 
 
 class WordEncoder:
@@ -47,13 +48,9 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.end_id = end_id
-        self._forget()
-
-    def _forget(self) -> None:
         self.number: dict[bytes, int] = {}
         self.ids, self.ends = array("i"), array("q", [0])
-        self._keep(self.END, [self.end_id])
+        self._keep(self.END, [end_id])
 
     def _keep(self, word: bytes, ids: list[int]) -> None:
         self.number[word] = len(self.number)
@@ -71,14 +68,18 @@ class WordEncoder:
             raw = (text or "").encode()
             words += (raw if b"<|" in raw else CLOSING.sub(rb" \g<0>", raw.lower())).split()
             words.append(self.END)
-        if len(self.number) > REMEMBERED_WORDS:
-            self._forget()
-        if missing := {*words} - self.number.keys():
-            self._learn(list(missing))
+        known = len(self.number)
+        missing = list({*words} - self.number.keys())
+        if missing:
+            self._learn(missing)
         numbers = np.fromiter(map(self.number.__getitem__, words), np.int64, len(words))
         ends, ids = np.array(self.ends), np.array(self.ids)
         starts, lengths = ends[numbers], ends[numbers + 1] - ends[numbers]
         total = np.cumsum(lengths)
+        if known > REMEMBERED_WORDS:  # the words known by now are the frequent ones; later ones go again
+            for word in missing:
+                del self.number[word]
+            del self.ids[self.ends[known] :], self.ends[known + 1 :]
         flat = ids[np.repeat(starts - total + lengths, lengths) + np.arange(total[-1] if len(total) else 0)]
         return flat, np.diff(total[numbers == 0], prepend=0)
 
