@@ -14,6 +14,7 @@ import zlib
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -33,6 +34,14 @@ REMEMBERED_WORDS = 400_000
 CLOSING = re.compile(rb"[!-/:-@\[-`{-~](?:(?<=[a-z].)|(?<=\xc3[\x80-\x96\x98-\xb6\xb8-\xbf].))[!-/:-@\[-`{-~]*(?=\s|\Z)")
 
 
+class _Numbers(dict):
+    """Words numbered in the order in which they are first asked for."""
+
+    def __missing__(self, word: bytes) -> int:
+        number = self[word] = len(self)
+        return number
+
+
 class WordEncoder:
     """Token ids of whole texts, encoding each distinct word once.
 
@@ -48,18 +57,13 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.number: dict[bytes, int] = {}
-        self.ids, self.ends = array("i"), array("q", [0])
-        self._keep(self.END, [end_id])
-
-    def _keep(self, word: bytes, ids: list[int]) -> None:
-        self.number[word] = len(self.number)
-        self.ids.extend(ids)
-        self.ends.append(len(self.ids))
+        self.number = _Numbers({self.END: 0})
+        self.ids, self.ends = array("i", [end_id]), array("q", [0, 1])
 
     def _learn(self, words: list[bytes]) -> None:
-        for word, found in zip(words, self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False), strict=True):
-            self._keep(word, found.ids)
+        for found in self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False):
+            self.ids.extend(found.ids)
+            self.ends.append(len(self.ids))
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each closed by the end id, and the number of ids of each text."""
@@ -69,10 +73,9 @@ class WordEncoder:
             words += (raw if b"<|" in raw else CLOSING.sub(rb" \g<0>", raw.lower())).split()
             words.append(self.END)
         known = len(self.number)
-        missing = list({*words} - self.number.keys())
-        if missing:
-            self._learn(missing)
         numbers = np.fromiter(map(self.number.__getitem__, words), np.int64, len(words))
+        missing = [*islice(reversed(self.number), len(self.number) - known)][::-1]
+        self._learn(missing)
         ends, ids = np.array(self.ends), np.array(self.ids)
         starts, lengths = ends[numbers], ends[numbers + 1] - ends[numbers]
         total = np.cumsum(lengths)
