@@ -1,64 +1,32 @@
 """Approximate reports with bounded memory: heavy hitters, quantiles and distinct counts.
 
-* ``approx_top_labels`` keeps a Misra-Gries summary of at most ``capacity`` counters per
-  partition (Arrow batches through ``mapInPandas``), merges the summaries with one shuffle of at
-  most ``partitions * capacity`` rows, and subtracts the (capacity+1)-th largest merged counter.
-  Every estimate then lies within ``N / (capacity + 1)`` below the true count (Agarwal et al.,
-  "Mergeable summaries", 2012), whatever the skew.
+* ``approx_top_labels`` uses Spark's ``approx_top_k``, a frequent-items sketch of at most ``capacity``
+  counters for each task, whatever the skew.
 * Quantiles use Spark's ``percentile_approx`` (Greenwald-Khanna), distinct counts its
   HyperLogLog++ ``approx_count_distinct``; both are mergeable partial aggregates.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caretrail.operators.reports import nested_stay_hours
 
-# Executors need not have this package installed: the per-partition function ships by value.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def _misra_gries(batches: Iterator[pd.DataFrame], capacity: int) -> Iterator[pd.DataFrame]:
-    """Misra-Gries summary of one partition's labels, kept to ``capacity`` counters."""
-    counters = pd.Series(dtype="int64")
-    for batch in batches:
-        counts = batch["label"].value_counts()
-        counters = counters.add(counts, fill_value=0).astype("int64")
-        if len(counters) > capacity:
-            # Subtracting the (capacity+1)-th largest counter from all keeps at most `capacity`.
-            cut = counters.nlargest(capacity + 1).iloc[-1]
-            counters = counters[counters > cut] - cut
-    yield pd.DataFrame({"label": counters.index.astype(object), "weight": counters.values.astype("int64")})
-
 
 def approx_top_labels(df: DataFrame, label: Column, label_name: str, count_name: str, k: int = 10,
-                      capacity: int = 4096) -> DataFrame:
-    """About the ``k`` most frequent non-NULL labels with counts within ``N / (capacity + 1)``.
+                      capacity: int = 10_000) -> DataFrame:
+    """About the ``k`` most frequent non-NULL labels with counts within ``4 N / capacity``.
 
     Any label more frequent than the k-th by twice that bound is returned, and none rarer by as
     much. Memory per task is bounded by ``capacity`` counters, not by the number of labels.
     """
     labels = df.select(label.alias("label")).where(F.col("label").isNotNull())
-    summaries = labels.mapInPandas(lambda it: _misra_gries(it, capacity), "label string, weight long")
-    merged = summaries.groupBy("label").agg(F.sum("weight").alias("weight"))
-    # The limit bounds what the two windows below see to capacity + 1 rows.
-    strongest = merged.orderBy(F.desc("weight"), F.asc("label")).limit(capacity + 1)
-    ranked = strongest.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("weight"), F.asc("label"))))
-    cut = F.max(F.when(F.col("rank") == capacity + 1, F.col("weight"))).over(Window.partitionBy())
-    top = ranked.withColumn("cut", F.coalesce(cut, F.lit(0))).where(F.col("rank") <= k)
-    return top.select(
-        F.col("label").alias(label_name), (F.col("weight") - F.col("cut")).cast("long").alias(count_name)
-    ).orderBy(F.desc(count_name), F.asc(label_name))
+    top = labels.agg(F.expr(f"approx_top_k(label, {k}, {capacity})").alias("top")).select(F.inline("top"))
+    return top.toDF(label_name, count_name).orderBy(F.desc(count_name), F.asc(label_name))
 
 
-def approx_top_diagnoses(condition: DataFrame, k: int = 10, capacity: int = 4096) -> DataFrame:
+def approx_top_diagnoses(condition: DataFrame, k: int = 10, capacity: int = 10_000) -> DataFrame:
     return approx_top_labels(condition, F.col("code.text"), "condition", "occurrences", k, capacity)
 
 

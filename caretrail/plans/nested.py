@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caretrail.operators import activity, analyses, quality, reports, sketches
+from caretrail.operators import activity, analyses, quality, reports, sketches, versions
 from caretrail.plans import duckdb_text
 from caretrail.schemas import RESOURCE_TABLES
 from caretrail.session import job_dir, read_table
@@ -139,6 +139,32 @@ def nested_comorbidity(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+# --- current versions -------------------------------------------------------------------------
+
+
+def nested_current_resources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest version of each resource, and how many other rows have its id.
+
+    The reduced tables are published as temporary views ``current_fhir_patient`` and so on, which
+    take the place of the full tables in any report.
+    """
+    found = None
+    for resource_type, name in RESOURCE_TABLES.items():
+        table = read_table(spark, tables_dir, name)
+        versions.current_rows(table).createOrReplaceTempView(f"current_{name}")
+        latest = versions.latest_versions(table).select(
+            F.lit(resource_type).alias("resource_type"), "id", "version", "last_updated", "superseded"
+        )
+        found = latest if found is None else found.unionByName(latest)
+    return found
+
+
+def nested_current_demographics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Patients per gender and age bracket, each patient once by its latest version."""
+    patient = read_table(spark, tables_dir, "fhir_patient").select("id", "meta", "gender", "birthDate")
+    return reports.nested_demographics(versions.current_rows(patient, ["gender", "birthDate"]), REPORT_DATE)
+
+
 # --- analyses of the reports ----------------------------------------------------------------
 
 
@@ -348,6 +374,24 @@ SELECT gender, {_D.age_bracket('age', _EN)} AS age_bracket, CAST(COUNT(*) AS BIG
 FROM p GROUP BY 1, 2 ORDER BY age_bracket, gender NULLS LAST
 """
 
+_VERSION = "CASE WHEN regexp_full_match(meta.versionId, '[0-9]{1,18}') THEN TRY_CAST(meta.versionId AS BIGINT) END"
+
+CURRENT_RESOURCES_SQL = f"""
+WITH v AS ({" UNION ALL ".join(
+    f"SELECT '{kind}' AS resource_type, id, {_VERSION} AS version, {_D.instant('meta.lastUpdated')} AS last_updated FROM {table}"
+    for kind, table in RESOURCE_TABLES.items()
+)}), r AS (
+  SELECT *, COUNT(*) OVER (PARTITION BY resource_type, id) - 1 AS superseded, ROW_NUMBER() OVER (
+    PARTITION BY resource_type, id ORDER BY version DESC NULLS LAST, last_updated DESC NULLS LAST) AS place FROM v
+)
+SELECT resource_type, id, version, last_updated, superseded FROM r WHERE place = 1
+"""
+
+CURRENT_DEMOGRAPHICS_SQL = DEMOGRAPHICS_SQL.replace("fhir_patient", f"""(
+  SELECT * FROM fhir_patient QUALIFY ROW_NUMBER() OVER (PARTITION BY id ORDER BY {_VERSION} DESC NULLS LAST,
+    {_D.instant('meta.lastUpdated')} DESC NULLS LAST, gender NULLS LAST, birthDate NULLS LAST) = 1
+)""")
+
 COMORBIDITY_SQL = f"""
 WITH c AS (
   SELECT replace(subject.reference, 'Patient/', '') AS patient_id, COUNT(DISTINCT code.text) AS n

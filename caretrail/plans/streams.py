@@ -1,7 +1,8 @@
 """Streaming jobs: each streams a table through to the end and returns the final state.
 
 The jobs use an available-now trigger, so they process what has arrived and stop; started
-again over the same input they resume from their checkpoint and change nothing. The same
+again over the same input they resume from their checkpoint and change nothing. Files added since
+are read then; when a file read before has been replaced or removed, the job starts afresh. The same
 building blocks run continuously with ``available_now=False``.
 """
 
@@ -25,26 +26,29 @@ def _stream(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
     """
     file_name = f"{table}.parquet"
     path = os.path.join(tables_dir, file_name)
-    batch = spark.read.parquet(path)
-    inputs = batch.inputFiles()
-    if len(inputs) == 1 and inputs[0].rstrip("/").endswith("/" + file_name):
-        return ingest.read_stream(spark, tables_dir, batch.schema, file_glob=file_name)
-    return ingest.read_stream(spark, path, batch.schema)
+    schema = spark.read.parquet(path).schema
+    first = ingest.listed_files(spark, path).select("path").first()
+    if first and first["path"].endswith("/" + file_name):
+        return ingest.read_stream(spark, tables_dir, schema, file_glob=file_name)
+    return ingest.read_stream(spark, path, schema)
 
 
 # Layout version of the streams' state and outputs. A change to a stream's aggregation or
 # output takes a new version, so a checkpoint written by the old layout is never resumed.
-STATE_LAYOUT = "v4"
+STATE_LAYOUT = "v5"
 
 
-def _folders(spark: SparkSession, job: str, tables_dir: str) -> tuple[str, str]:
+def _folders(spark: SparkSession, job: str, tables_dir: str, table: str) -> tuple[str, str]:
+    """Output and checkpoint folders of a job; new ones when files of ``table`` were replaced or removed."""
     folder = os.path.join(job_dir(spark, job, tables_dir), STATE_LAYOUT)
+    run = ingest.stream_generation(spark, os.path.join(folder, "files"), os.path.join(tables_dir, f"{table}.parquet"))
+    folder = os.path.join(folder, f"run_{run}")
     return folder, os.path.join(folder, "_checkpoint")
 
 
 def stream_bundle_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream bundle files into the six flat tables; (table_name, row_count) once caught up."""
-    folder, checkpoint = _folders(spark, "stream_bundle_ingest", tables_dir)
+    folder, checkpoint = _folders(spark, "stream_bundle_ingest", tables_dir, "bundle_files")
     stream = _stream(spark, tables_dir, "bundle_files")
     ingest.ingest_bundles(stream, folder, checkpoint).awaitTermination()
     names = {table: table for table in FLAT_TABLES.values()}
@@ -53,7 +57,7 @@ def stream_bundle_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_export_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream export lines into the six nested tables; (resource_type, row_count) once caught up."""
-    folder, checkpoint = _folders(spark, "stream_export_ingest", tables_dir)
+    folder, checkpoint = _folders(spark, "stream_export_ingest", tables_dir, "export_lines")
     stream = _stream(spark, tables_dir, "export_lines")
     ingest.ingest_export(stream, folder, checkpoint).awaitTermination()
     names = {t: RESOURCE_TABLES[t] for t in KEPT_TYPES}
@@ -63,7 +67,7 @@ def stream_export_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_weekday_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encounters per weekday, maintained as encounters stream in."""
-    folder, checkpoint = _folders(spark, "stream_weekday_volume", tables_dir)
+    folder, checkpoint = _folders(spark, "stream_weekday_volume", tables_dir, "fhir_encounter")
     stream = _stream(spark, tables_dir, "fhir_encounter")
     counts = aggregates.weekday_counts(stream)
     aggregates.maintain_complete(counts, folder, checkpoint).awaitTermination()
@@ -72,7 +76,7 @@ def stream_weekday_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_high_utilizers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """References with more than 50 observations, maintained as observations stream in."""
-    folder, checkpoint = _folders(spark, "stream_high_utilizers", tables_dir)
+    folder, checkpoint = _folders(spark, "stream_high_utilizers", tables_dir, "fhir_observation")
     stream = _stream(spark, tables_dir, "fhir_observation")
     counts = aggregates.observation_counts(stream)
     aggregates.maintain_upserts(counts, folder, checkpoint, keep=F.col("obs_count") > 50).awaitTermination()
@@ -82,7 +86,7 @@ def stream_high_utilizers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_monthly_blood_pressure(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly blood-pressure mean, maintained as observations stream in, late ones included."""
-    folder, checkpoint = _folders(spark, "stream_monthly_blood_pressure", tables_dir)
+    folder, checkpoint = _folders(spark, "stream_monthly_blood_pressure", tables_dir, "fhir_observation")
     stream = _stream(spark, tables_dir, "fhir_observation")
     means = aggregates.monthly_pressure_means(stream)
     aggregates.maintain_complete(means, folder, checkpoint).awaitTermination()
@@ -92,7 +96,7 @@ def stream_monthly_blood_pressure(spark: SparkSession, tables_dir: str) -> DataF
 
 def stream_repeat_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Repeat visitors with first and last start, maintained as encounters stream in."""
-    folder, checkpoint = _folders(spark, "stream_repeat_visits", tables_dir)
+    folder, checkpoint = _folders(spark, "stream_repeat_visits", tables_dir, "fhir_encounter")
     stream = _stream(spark, tables_dir, "fhir_encounter")
     spans = aggregates.visit_spans(stream)
     aggregates.maintain_upserts(spans, folder, checkpoint, keep=F.col("num_visits") > 1).awaitTermination()

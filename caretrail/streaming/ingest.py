@@ -31,6 +31,31 @@ def read_stream(spark: SparkSession, folder: str, schema: StructType, file_glob:
     return reader.parquet(folder)
 
 
+def listed_files(spark: SparkSession, path: str) -> DataFrame:
+    """``(path, modified, length)`` of the files of a table; their content is not read."""
+    listing = spark.read.format("binaryFile").load(path)
+    return listing.select("path", F.col("modificationTime").alias("modified"), "length")
+
+
+def stream_generation(spark: SparkSession, log: str, path: str) -> int:
+    """The number of the stream run that the files of the table at ``path`` belong to.
+
+    ``log`` keeps the files that each run was given. While these are all there unchanged, their run goes
+    on, and files added are logged with it; otherwise its results no longer hold and a new run begins.
+    """
+    files = listed_files(spark, path)
+    logged = read_parquet_or_empty(spark, log, "path string, modified timestamp, length bigint, generation int")
+    generation = logged.agg(F.max("generation")).first()[0] or 0
+    known = logged.where(F.col("generation") == generation).drop("generation")
+    if not known.join(files, files.columns, "left_anti").isEmpty():
+        generation, added = generation + 1, files
+    else:
+        added = files.join(known, files.columns, "left_anti")
+    if not added.isEmpty():
+        added.withColumn("generation", F.lit(generation)).write.mode("append").parquet(log)
+    return generation
+
+
 def _run_batches(stream: DataFrame, handle, checkpoint: str, available_now: bool) -> StreamingQuery:
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")

@@ -32,6 +32,8 @@ CASES = [
     (nested.check_not_null, nested.CHECK_NOT_NULL_SQL, False),
     (nested.check_unique, nested.CHECK_UNIQUE_SQL, False),
     (nested.check_accepted_values, nested.CHECK_ACCEPTED_VALUES_SQL, False),
+    (nested.nested_current_resources, nested.CURRENT_RESOURCES_SQL, False),
+    (nested.nested_current_demographics, nested.CURRENT_DEMOGRAPHICS_SQL, True),
     (nested.nested_observation_units, nested.OBSERVATION_UNITS_SQL, True),
 ]
 

@@ -211,3 +211,35 @@ def test_stream_jobs_read_tables_stored_as_folders(spark, tmp_path):
     streamed = sorted(streams.stream_weekday_volume(spark, tables).collect())
     assert streamed == sorted(nested_plans.nested_weekday_volume(spark, tables).collect())
     assert sum(r["encounters"] for r in streamed) > 0
+
+
+@pytest.mark.parametrize("stream_job, table", [
+    ("stream_weekday_volume", "fhir_encounter"),
+    ("stream_high_utilizers", "fhir_observation"),
+    ("stream_monthly_blood_pressure", "fhir_observation"),
+    ("stream_repeat_visits", "fhir_encounter"),
+    ("stream_bundle_ingest", "bundle_files"),
+    ("stream_export_ingest", "export_lines"),
+])
+def test_streams_follow_tables_that_grow_or_are_replaced(spark, tmp_path, stream_job, table):
+    from caretrail.plans import export as export_plans
+    from caretrail.plans import nested as nested_plans
+    from caretrail.plans import streams
+
+    batch_job = dict(STREAM_PAIRS)[stream_job]
+    batch_fn = next(getattr(m, batch_job) for m in (nested_plans, flat_plans, export_plans) if hasattr(m, batch_job))
+    tables = str(tmp_path / "tables")
+    rows = read_table(spark, data_dir("odd"), table)
+    steps = [("overwrite", 1), ("append", 1), ("overwrite", 2)]  # first load, more rows, another load in their place
+    runs = set()
+    for mode, parts in steps:
+        rows.repartition(parts).write.mode(mode).parquet(os.path.join(tables, f"{table}.parquet"))
+        streamed = sorted(getattr(streams, stream_job)(spark, tables).collect(), key=str)
+        expected = sorted(batch_fn(spark, tables).collect(), key=str)
+        if stream_job == "stream_monthly_blood_pressure":  # a mean may differ in its last digit by the order of rows
+            assert [r[0] for r in streamed] == [r[0] for r in expected]
+            assert [r[1] for r in streamed] == pytest.approx([r[1] for r in expected])
+        else:
+            assert streamed == expected
+        runs.add(streams._folders(spark, stream_job, tables, table)[0])
+    assert len(runs) == 2  # rows added went to the run that was there
