@@ -84,22 +84,24 @@ def balanced_rates(sizes: DataFrame, targets: DataFrame) -> DataFrame:
     return sizes.alias("s").join(state.alias("t"), same).select("s.source", "size", "n", rate.alias("rate"))
 
 
-def mixed_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", source_column: str = "source", salts: int = 256) -> DataFrame:
+def mixed_copies(
+    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", source_column: str = "source", salts: int = 256, order_column: str | None = None
+) -> DataFrame:
     """``(id, source, size, source_size, target, copies)`` for every row of ``docs``; the mix takes ``copies`` of it.
 
     A source's documents line up by size, and rates add up along the line; a document gets as many
     copies as whole numbers the sum passes at its place. Any stretch of the line thus has its due
     number of copies, which keeps the words of a source within about one long document of its
-    target. Equal sizes line up by a hash of the id, in ``salts`` groups, so that no task holds all
-    documents of one size. The result depends on the rows alone, not on their order.
+    target. Equal sizes line up by a hash of ``order_column`` (the id unless given), in ``salts`` groups,
+    so that no task holds all documents of one size. The result depends on the rows alone, not on their order.
 
     A null text has size 0; a null source is a source of its own. Texts without words keep one copy
     or so and take nothing. Repeated rows are documents of their own.
     """
-    order = F.xxhash64(F.col("id").cast("string"))
+    order = F.xxhash64(F.col(order_column or id_column).cast("string")).alias("order")
     rows = checkpointed(
-        docs.select(F.col(id_column).alias("id"), F.col(source_column).alias("source"), word_count(F.col(text_column)).alias("size"))
-        .withColumn("salt", F.pmod(order, F.lit(salts)).cast("int"))
+        docs.select(F.col(id_column).alias("id"), F.col(source_column).alias("source"), word_count(F.col(text_column)).alias("size"), order)
+        .withColumn("salt", F.pmod("order", F.lit(salts)).cast("int"))
     )
     groups = checkpointed(rows.groupBy("source", "size", "salt").agg(F.count("*").alias("members")))
     sizes = checkpointed(groups.groupBy("source", "size").agg(F.sum("members").alias("n")))
@@ -119,7 +121,7 @@ def mixed_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str =
         .join(targets.alias("t"), match("g", "t", "source"))
         .select("g.source", "g.size", "salt", "earlier", "rate", "start", "source_size", "target")
     )
-    number = F.row_number().over(Window.partitionBy("source", "size", "salt").orderBy(order, "id"))
+    number = F.row_number().over(Window.partitionBy("source", "size", "salt").orderBy("order", "id"))
     place = F.col("start") + (F.col("earlier") + F.col("number") - 1) * F.col("rate")
     # Half a copy ahead, so that the first document of a line isn't always the one left out.
     copies = F.floor(place + F.col("rate") + 0.5) - F.floor(place + 0.5)
