@@ -1,16 +1,19 @@
-"""License notices in documents: MinHash retrieves templates for windows of text, containment verifies.
-
-Texts and templates are compared as word shingles, case and punctuation aside. For a template of ``n``
-shingles, windows of ``2 n`` that overlap by half cover a text, so that every occurrence lies within
-one window and makes up about half of it. A window that shares one of ``BANDS`` minima with a template
-becomes a candidate. An occurrence that keeps ``LEAST_CONTAINMENT`` of the template has a similarity of
-at least 0.36 with its window, and is missed with a chance below ``(1 - 0.36) ** BANDS``, one in
-40,000. Each candidate is then checked by counting the template's shingles that it really holds.
+"""License notices in documents: an index of known notices, looked up with every run of words.
+
+Texts and notices are compared as sets of word shingles, case, punctuation and the spelling "licence"
+aside. All shingles of all notices stand in one sorted index. Few words of ordinary texts are part of
+one, so a small table turns most away first. A text holds a notice of ``n`` shingles if at least
+``LEAST_CONTAINMENT`` of them stand in one of its windows of ``2 n``, which overlap by half.
+
+Notices are of three kinds: opening sentences and standard headers, the usual short forms that name a
+license, and whole license texts, kept in the folder ``license_texts`` as ``<license>.txt`` or
+``<license>_<version>.txt``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -19,88 +22,188 @@ from pyspark.sql import functions as F
 
 from caretrail.llm.words import PUNCTUATION, hash_words, in_pieces, mixed
 
+#: Words of a shingle. A shorter notice is one shingle of all its words.
 WIDTH = 5
-BANDS = 24
 LEAST_CONTAINMENT = 0.8
 
-#: Opening sentences and short forms of common public licenses.
+_LEADS = ("licensed under", "released under", "distributed under", "available under", "published under", "provided under", "covered by", "governed by", "subject to", "terms of")
+#: Names that only say something about a license after words such as "licensed under".
+_NAMES = {
+    "MIT": ("the MIT License", "an MIT license", "a MIT license", "MIT license", "the MIT/X11 license", "an MIT-style license", "the Expat license"),
+    "Apache-2.0": ("the Apache License", "an Apache license", "the Apache 2.0 license", "the Apache 2 license", "the Apache-2.0 license", "Apache License", "Apache 2.0", "the Apache Software License"),
+    "BSD": ("the BSD license", "a BSD license", "BSD license", "a BSD-style license", "the 2-clause BSD", "the 3-clause BSD", "a 2-clause BSD", "a 3-clause BSD", "the BSD 2-clause", "the BSD 3-clause", "the new BSD license", "the modified BSD license", "the revised BSD license", "the simplified BSD license"),
+    "GPL": ("the GNU General Public License", "version 2 of the GNU General Public License", "version 3 of the GNU General Public License", "the GNU GPL", "GNU GPL", "the GPL", "the GPLv2", "the GPLv3", "GPLv2", "GPLv3"),
+    "LGPL": ("the GNU Lesser General Public License", "the GNU Library General Public License", "version 2.1 of the GNU Lesser General Public License", "version 3 of the GNU Lesser General Public License", "the GNU LGPL", "GNU LGPL", "the LGPL", "the LGPLv2", "the LGPLv3", "LGPLv2", "LGPLv3"),
+    "AGPL": ("the GNU Affero General Public License", "version 3 of the GNU Affero General Public License", "the GNU AGPL", "GNU AGPL", "the AGPL", "the AGPLv3", "AGPLv3"),
+    "MPL-2.0": ("the Mozilla Public License 2.0", "the Mozilla Public License version 2.0", "the Mozilla Public License v. 2.0", "the MPL 2.0", "MPL 2.0"),
+    "EPL-2.0": ("the Eclipse Public License 2.0", "the Eclipse Public License version 2.0", "the Eclipse Public License v. 2.0", "the EPL 2.0"),
+    "EPL-1.0": ("the Eclipse Public License 1.0", "the Eclipse Public License version 1.0", "the Eclipse Public License v1.0", "the EPL 1.0"),
+    "ISC": ("the ISC license", "an ISC license", "ISC license"),
+    "Unlicense": ("the Unlicense",),
+    "BSL-1.0": ("the Boost Software License",),
+    "Zlib": ("the zlib license", "a zlib license", "the zlib/libpng license"),
+    "OFL-1.1": ("the SIL Open Font License", "the Open Font License"),
+    "GFDL": ("the GNU Free Documentation License", "the GFDL"),
+    "CC0-1.0": ("CC0", "the CC0", "a CC0", "Creative Commons Zero"),
+    "WTFPL": ("the WTFPL",),
+}
+_IDENTIFIERS = {
+    "BSD": ("BSD-2-Clause", "BSD-3-Clause"), "GPL": ("GPL-2.0", "GPL-3.0"), "LGPL": ("LGPL-2.0", "LGPL-2.1", "LGPL-3.0"), "AGPL": ("AGPL-3.0",), "GFDL": ("GFDL-1.2", "GFDL-1.3"),
+} | {name: (name,) for name in ("MIT", "Apache-2.0", "MPL-1.1", "MPL-2.0", "EPL-1.0", "EPL-2.0", "ISC", "Unlicense", "BSL-1.0", "Zlib", "OFL-1.1", "CC0-1.0", "WTFPL", "PSF-2.0", "Artistic-1.0")}
+_CREATIVE_COMMONS = {
+    "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives", "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+
+
+def _short_forms() -> Iterator[tuple[str, str]]:
+    for name, written in _NAMES.items():
+        yield from ((name, f"{lead} {w}") for w in written for lead in _LEADS)
+    for name, written in _IDENTIFIERS.items():
+        yield from ((name, f"SPDX-License-Identifier: {w}") for w in written)
+    for short, long in _CREATIVE_COMMONS.items():
+        for version in ("1.0", "2.0", "2.5", "3.0", "4.0"):
+            for form in (f"CC {short} {version}", f"Creative Commons {long} {version}", f"Creative Commons {long} License {version}", f"creativecommons.org/licenses/{short}/{version}"):
+                yield f"CC-{short}-{version}", form
+
+
+_SHORT_FORMS = tuple(_short_forms())
+
+#: Opening sentences, standard headers and short forms of at least ``WIDTH`` words.
 NOTICES = (
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
-    ("MIT", "Released under the MIT License."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
-    ("GPL", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License"),
+    ("GPL", "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by"),
     ("GPL", "This work is licensed under the GNU General Public License, version 3."),
+    ("LGPL", "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by"),
+    ("LGPL", "you can redistribute it and/or modify it under the terms of the GNU Library General Public License as published by"),
+    ("AGPL", "you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by"),
+    ("AGPL", "GNU Affero General Public License Version 3, 19 November 2007"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+    ("EPL-2.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0"),
+    ("EPL-1.0", "All rights reserved. This program and the accompanying materials are made available under the terms of the Eclipse Public License v1.0"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain"),
+    ("GFDL", "Permission is granted to copy, distribute and/or modify this document under the terms of the GNU Free Documentation License"),
 )
 
-_seeds = mixed(np.arange(1001, 1001 + BANDS, dtype=np.uint64))
-_steps = mixed(np.arange(2001, 2001 + BANDS, dtype=np.uint64)) | np.uint64(1)
-_NOTHING = np.uint64((1 << 64) - 1)
+#: Words that a whole text must have besides, where another license repeats most of it.
+_MARKS = {
+    "GPL_3": "Version 3, 29 June 2007",
+    "CC-BY-4.0": "Creative Commons Attribution 4.0 International",
+    "ISC": "provided that the above copyright notice and this permission notice appear in all copies",
+}
+
+_LICENCE, _LICENSE = hash_words(pa.array(["licence license"]))[0]
+_WEIGHTS = mixed(np.arange(501, 501 + WIDTH, dtype=np.uint64)) | np.uint64(1)
+_TABLE_BITS = 22
 
 
-def _shingles(words: np.ndarray) -> np.ndarray:
-    weights = mixed(np.arange(501, 501 + WIDTH, dtype=np.uint64)) | np.uint64(1)
-    full = np.zeros(max(0, len(words) - WIDTH + 1), np.uint64)
-    for i in range(WIDTH):
-        full += words[i : i + len(full)] * weights[i]
+def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    words, first = hash_words(texts, PUNCTUATION)
+    words[words == _LICENCE] = _LICENSE
+    return words, first
+
+
+def _shingles(words: np.ndarray, width: int) -> np.ndarray:
+    full = np.full(max(0, len(words) - width + 1), width, np.uint64)
+    for i in range(width):
+        full += words[i : i + len(full)] * _WEIGHTS[i]
     return mixed(full)
 
 
 class NoticeFinder:
-    def __init__(self, notices: list[tuple[str, str]]):
-        self.templates: list[tuple[str, np.ndarray]] = []
-        for name, text in notices:
-            found = np.unique(_shingles(hash_words(pa.array([text]), PUNCTUATION)[0]))
-            if not len(found):
-                raise ValueError(f"a license notice needs {WIDTH} words: {text!r}")
-            self.templates.append((name, found))
+    """Finds ``notices`` of (license, text) or (license, text, mark): a mark is a text that must be held as a whole."""
+
+    def __init__(self, notices: list[tuple[str, ...]]):
+        self.names: list[str | None] = []
+        self.marks: list[int] = []
+        sets, widths = [], set()
+        for name, *texts in notices:
+            for i, text in enumerate(texts):
+                words = _words(pa.array([text]))[0]
+                if not len(words):
+                    raise ValueError(f"a license notice needs words: {text!r}")
+                widths.add(min(WIDTH, len(words)))
+                sets.append(np.unique(_shingles(words, min(WIDTH, len(words)))))
+                self.names.append(None if i else name)
+                self.marks.append(len(sets) if len(texts) > i + 1 else -1)
+        self.widths = sorted(widths)
+        self.sizes = np.array([len(s) for s in sets])
+        owner, every = np.repeat(np.arange(len(sets)), self.sizes), np.concatenate(sets)
+        order = np.argsort(every, kind="stable")
+        self.owner = owner[order]
+        self.known, start = np.unique(every[order], return_index=True)
+        self.start = np.r_[start, len(every)]
+        self.places = [np.searchsorted(self.known, s) for s in sets]
 
     def find(self, texts: pa.Array) -> dict[tuple[int, str], float]:
         """The greatest containment for each text (by index) and license found in it."""
-        words, first = hash_words(texts, PUNCTUATION)
-        shingles = _shingles(words)
-        # Shingles that would run into the next text are none.
-        valid = np.ones(len(words) + 1, bool)
-        for i in range(1, WIDTH):
-            valid[np.maximum(first[1:] - i, 0)] = False
-        valid = valid[: len(shingles)]
+        words, first = _words(texts)
+        table = np.zeros(1 << _TABLE_BITS, bool)
+        table[self.known >> np.uint64(64 - _TABLE_BITS)] = True
+        met = []
+        for width in self.widths:
+            shingles = _shingles(words, width)
+            at = np.flatnonzero(table[shingles >> np.uint64(64 - _TABLE_BITS)])
+            place = np.minimum(np.searchsorted(self.known, shingles[at]), len(self.known) - 1)
+            text = np.searchsorted(first, at, "right") - 1
+            # Shingles that would run into the next text are none.
+            held = (self.known[place] == shingles[at]) & (at + width <= first[np.minimum(text + 1, len(texts))])
+            met.append(np.stack([text[held], place[held], at[held]]))
+        text, place, at = np.concatenate(met, axis=1)
+        order = np.argsort(text, kind="stable")
+        text, place, at = text[order], place[order], at[order]
+        ends = np.searchsorted(text, np.arange(len(texts) + 1))
+        once_text, once_place = np.divmod(np.unique(text * len(self.known) + place), len(self.known))
+        uses = self.start[once_place + 1] - self.start[once_place]
+        owner = self.owner[np.repeat(self.start[once_place] - np.cumsum(uses) + uses, uses) + np.arange(uses.sum())]
+        pairs, counts = np.unique(np.repeat(once_text, uses) * len(self.sizes) + owner, return_counts=True)
+        enough = pairs[counts >= LEAST_CONTAINMENT * self.sizes[pairs % len(self.sizes)]]
+        held: dict[tuple[int, int], float] = {}
+        for i, number in zip(*(x.tolist() for x in np.divmod(enough, len(self.sizes))), strict=True):
+            part = slice(ends[i], ends[i + 1])
+            own = np.isin(place[part], self.places[number])
+            share = self._closest(place[part][own], at[part][own] - first[i], int(self.sizes[number]))
+            if share >= LEAST_CONTAINMENT:
+                held[i, number] = share
         found: dict[tuple[int, str], float] = {}
-        for size in sorted({len(t) for _, t in self.templates}):
-            chosen = [(name, t) for name, t in self.templates if len(t) == size]
-            starts = np.arange(0, len(shingles), size)
-            if not len(starts):
-                continue
-            hits: list[set[int]] = [set() for _ in chosen]
-            for seed, step in zip(_seeds, _steps, strict=True):
-                values = (shingles ^ seed) * step
-                values[~valid] = _NOTHING
-                least = np.minimum.reduceat(values, starts)
-                least[:-1] = np.minimum(least[:-1], least[1:])
-                for hit, (_, template) in zip(hits, chosen, strict=True):
-                    hit.update(np.flatnonzero(least == ((template ^ seed) * step).min()).tolist())
-            for hit, (name, template) in zip(hits, chosen, strict=True):
-                for window in hit:
-                    start, end = window * size, min((window + 2) * size, len(shingles))
-                    # A window may touch several texts; each is looked at by itself.
-                    text = int(np.searchsorted(first, start, "right")) - 1
-                    while text < len(texts) and first[text] < end:
-                        part = slice(max(start, first[text]), min(end, first[text + 1]))
-                        share = len(np.intersect1d(shingles[part][valid[part]], template)) / size
-                        if share >= LEAST_CONTAINMENT:
-                            found[text, name] = max(share, found.get((text, name), 0.0))
-                        text += 1
+        for (i, number), share in held.items():
+            name, mark = self.names[number], self.marks[number]
+            if name is not None and (mark < 0 or held.get((i, mark)) == 1):
+                found[i, name] = max(share, found.get((i, name), 0.0))
         return found
 
+    def _closest(self, place: np.ndarray, at: np.ndarray, size: int) -> float:
+        """The largest share of a notice of ``size`` shingles in one window, from those found and where they stand."""
+        window = at // size
+        inside = np.unique(np.r_[window, window + 1] * len(self.known) + np.r_[place, place])
+        return float(np.unique(inside // len(self.known), return_counts=True)[1].max()) / size
+
+
+def _sized(notices: tuple, least: int, most: int) -> tuple:
+    return tuple(n for n in notices if least <= len(_words(pa.array([n[1]]))[0]) <= most)
+
+
+NOTICES += _sized(_SHORT_FORMS, WIDTH, 1 << 30)
+#: Short forms of fewer words, which must occur as they are.
+SHORT_NOTICES = _sized(_SHORT_FORMS, 1, WIDTH - 1)
+
+
+def license_texts() -> tuple[tuple[str, ...], ...]:
+    """The whole texts of licenses, with the marks that some need."""
+    files = sorted((Path(__file__).parent / "license_texts").glob("*.txt"))
+    return tuple((f.stem.split("_")[0], f.read_text("utf-8"), *([_MARKS[f.stem]] if f.stem in _MARKS else [])) for f in files)
+
 
-def license_notices(docs: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICES, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def license_notices(docs: DataFrame, notices: tuple[tuple[str, ...], ...] | None = None, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``(id, license, containment)`` for every license whose notice a document holds.
 
+    ``notices`` are all known ones unless given.
     Null and empty texts hold none; rows that repeat a document are reported each. Whole texts pass
     through tasks as they are stored, without a shuffle. Other columns are left out.
     """
-    finder = NoticeFinder(list(notices))
+    finder = NoticeFinder(list(notices or NOTICES + SHORT_NOTICES + license_texts()))
 
     def scanned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_pieces(batches, "text"):

@@ -3,7 +3,10 @@ from __future__ import annotations
 import random
 import re
 
-from caretrail.llm.licenses import NOTICES, license_notices
+import pyarrow as pa
+import pytest
+
+from caretrail.llm.licenses import NOTICES, SHORT_NOTICES, NoticeFinder, license_notices, license_texts
 
 
 def words(text: str) -> list[str]:
@@ -36,3 +39,46 @@ def test_finds_notices_wherever_they_stand(spark):
         result.setdefault(r.doc_id, {})[r.license] = r.containment
     assert result == {d: found for d, t in rows if (found := held(t.replace("É", "é") if t else ""))}
     assert len(result) > 100 and license_notices(docs.where("false")).collect() == []
+
+
+@pytest.fixture(scope="module")
+def finder():
+    return NoticeFinder(list(NOTICES + SHORT_NOTICES + license_texts()))
+
+
+# Made-up notices around the names of real licenses.
+@pytest.mark.parametrize(
+    ("text", "licenses"),
+    [
+        ("This tool is licensed under the MIT License, see LICENSE.", {"MIT"}),
+        ("Licensed under the Apache License 2.0", {"Apache-2.0"}),
+        ("The code is released under the terms of the MIT licence", {"MIT"}),
+        ("// SPDX-License-Identifier: ISC", {"ISC"}),
+        ("it under the terms of the GNU Affero General Public License as published by the Free Software Foundation", {"AGPL"}),
+        ("Frob is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by us", {"AGPL"}),
+        ("Frob is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by us", {"LGPL"}),
+        ("Frob is distributed under the GPLv3.", {"GPL"}),
+        ("Photo: A. Nyone, CC BY-SA 3.0", {"CC-BY-SA-3.0"}),
+        ("under a Creative Commons Attribution 4.0 International License", {"CC-BY-4.0"}),
+        ("made available under the Eclipse Public License 2.0", {"EPL-2.0"}),
+        ("This is free and unencumbered software released into the public domain.", {"Unlicense"}),
+        ("You need a driving license under the terms of the contract.", set()),
+    ],
+)
+def test_usual_wordings(finder, text, licenses):
+    assert {name for _, name in finder.find(pa.array([None, "", text, "the end"]))} == licenses
+
+
+def test_whole_texts_are_found_by_most_of_their_words(finder):
+    for name, text, *_ in license_texts():
+        lines = text.splitlines()
+        part = "\n".join(lines[: len(lines) * 9 // 10]) if len(lines) > 30 else text
+        assert name in {found for _, found in finder.find(pa.array([part]))}
+
+
+def test_a_text_close_to_another_license_is_not_taken_for_it(finder):
+    texts = {name: text for name, text, *_ in license_texts() if "GNU GENERAL PUBLIC LICENSE\n                       Version 3" in text or name == "CC-BY-4.0"}
+    affero = texts["GPL"].replace("29 June", "19 November").replace("GNU General", "GNU Affero General").replace("GNU GENERAL", "GNU AFFERO GENERAL")
+    alike = texts["CC-BY-4.0"].replace("Attribution 4.0", "Attribution-ShareAlike 4.0").replace("Attribution\n4.0", "Attribution-ShareAlike 4.0")
+    found = finder.find(pa.array([affero, alike]))
+    assert {name for at, name in found if at == 0} == {"AGPL"} and {name for at, name in found if at == 1} == {"CC-BY-SA-4.0"}
