@@ -105,5 +105,5 @@ def documents_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def documents_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The lines of each document that repeat an earlier line of the corpus, exactly or but for one word."""
+    """The lines of each document that repeat an earlier line of the corpus, exactly or but for one word, in short lines one character."""
     return line_duplicates.repeated_lines(read_table(spark, tables_dir, "documents"))

@@ -5,7 +5,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from caretrail.llm.line_duplicates import LEAST_WORDS, repeated_lines, without_lines
+from caretrail.llm.line_duplicates import LEAST_UNITS, repeated_lines, without_lines
 
 
 def one_edit_apart(a: tuple, b: tuple) -> bool:
@@ -16,6 +16,16 @@ def one_edit_apart(a: tuple, b: tuple) -> bool:
     return len(b) == len(a) + 1 and any(b[:i] + b[i + 1 :] == a for i in range(len(b)))
 
 
+def units(words: tuple) -> tuple:
+    return words if len(words) >= LEAST_UNITS else tuple(" ".join(words))
+
+
+def near(a: tuple, b: tuple) -> bool:
+    """Whether lines are one word apart, or one character if both have few words."""
+    same_kind = (len(a) >= LEAST_UNITS) == (len(b) >= LEAST_UNITS)
+    return same_kind and min(len(units(a)), len(units(b))) >= LEAST_UNITS and one_edit_apart(units(a), units(b))
+
+
 def brute_force(rows: list[tuple]) -> dict:
     lines = []
     for doc, text in sorted(rows):
@@ -28,10 +38,8 @@ def brute_force(rows: list[tuple]) -> dict:
     result: dict = {}
     for i, (doc, number, words) in enumerate(lines):
         count, repeated = result.setdefault(doc, (0, []))
-        near = len(words) >= LEAST_WORDS - 1 and any(
-            j < firsts[words] and min(len(words), len(other)) >= LEAST_WORDS and one_edit_apart(words, other) for other, j in firsts.items()
-        )
-        result[doc] = (count + 1, repeated + [number] * (near or firsts[words] < i))
+        close = any(j < firsts[words] and near(words, other) for other, j in firsts.items())
+        result[doc] = (count + 1, repeated + [number] * (close or firsts[words] < i))
     return result
 
 
@@ -60,3 +68,9 @@ def test_repeated_rows_and_null_ids(spark):
     assert {r.doc_id: (r.n_lines, r.repeated) for r in repeated_lines(docs).collect()} == {None: (1, []), 1: (1, []), 2: (3, [1, 2])}
     texts = spark.createDataFrame([("a\nb\n\nc", [1, 3]), ("a", None), (None, [0])], "text string, lines array<int>")
     assert [r.t for r in texts.select(without_lines(F.col("text"), F.col("lines")).alias("t")).collect()] == ["a\n", "a", None]
+
+
+def test_short_lines_one_character_apart(spark):
+    rows = [(1, "the thertion."), (2, "The,  thertion."), (3, "caf\u00e9 au lait"), (4, "cafe au lait\nshort"), (5, "shirt\nthe thirtian.")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id: r.repeated for r in repeated_lines(docs).collect()} == {1: [], 2: [0], 3: [], 4: [0], 5: []}
