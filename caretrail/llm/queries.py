@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caretrail.llm import contamination, licenses, line_duplicates, mixing, near_duplicates
+from caretrail.llm import contamination, lexical_search, licenses, line_duplicates, mixing, near_duplicates
 from caretrail.llm import piece_counts, quality, secrets, token_tables, toxicity
 from caretrail.session import job_dir, read_table, shared_dir
 
@@ -107,3 +107,8 @@ def documents_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
 def documents_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The lines of each document that repeat an earlier line of the corpus, exactly or but for one word, in short lines one character."""
     return line_duplicates.repeated_lines(read_table(spark, tables_dir, "documents"))
+
+
+def documents_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents most like each item of the benchmark."""
+    return lexical_search.search(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
