@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caretrail.llm import contamination, lexical_search, licenses, line_duplicates, mixing, near_duplicates
+from caretrail.llm import contamination, lexical_search, licenses, line_duplicates, minhash_copies, mixing, near_duplicates
 from caretrail.llm import piece_counts, quality, secrets, token_tables, toxicity
 from caretrail.session import job_dir, read_table, shared_dir
 
@@ -112,3 +112,8 @@ def documents_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def documents_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten documents most like each item of the benchmark."""
     return lexical_search.search(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def documents_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The component of near copies that each document belongs to, and whether it is the one to keep."""
+    return minhash_copies.near_copies(read_table(spark, tables_dir, "documents"))
