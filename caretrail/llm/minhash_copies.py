@@ -83,10 +83,12 @@ def _groups(sets: DataFrame) -> DataFrame:
     side = [F.collect_list(F.when((F.col("place") < HALF_KEYS) == first, F.col("half"))) for first in (True, False)]
     held = halves.join(repeated, "half").groupBy("set_key").agg(side[0].alias("left"), side[1].alias("right"), F.sum("holders").alias("holders"))
     held = checkpointed(held.where((F.size("left") > 0) & (F.size("right") > 0)))
-    tables = held.select("set_key", F.explode("left").alias("left"), "right").select("set_key", "left", F.explode("right").alias("right"))
-    tables = tables.select("set_key", F.xxhash64("left", "right").alias("table_key"))
-    met = tables.groupBy("table_key").agg(F.min("set_key").alias("b"), F.max("set_key").alias("top")).where("b <> top")
-    edges = tables.join(met, "table_key").where("set_key <> b").select(F.col("set_key").alias("a"), "b").distinct()
+    # The most central set of a table stands for it: that is the same one in most tables of a family, which keeps edges few.
+    member = F.struct((-F.col("holders")).alias("rank"), "set_key").alias("member")
+    tables = held.select(member, F.explode("left").alias("left"), "right").select("member", "left", F.explode("right").alias("right"))
+    tables = tables.select("member", F.xxhash64("left", "right").alias("table_key"))
+    met = tables.groupBy("table_key").agg(F.min("member").alias("hub"), F.max("member").alias("last")).where("hub <> last")
+    edges = tables.join(met, "table_key").where("member <> hub").select(F.col("member.set_key").alias("a"), F.col("hub.set_key").alias("b")).distinct()
     return components(edges).withColumnRenamed("node", "set_key").join(held.select("set_key", "holders"), "set_key")
 
 
