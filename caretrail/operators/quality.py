@@ -111,3 +111,16 @@ def run_checks(models: dict[str, DataFrame], checks: list[Check]) -> DataFrame:
     for more in outcomes[1:]:
         result = result.unionByName(more)
     return result.withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail"))
+
+
+def check_references(rows: DataFrame, reference: str, targets: DataFrame, prefix: str = "Patient/") -> DataFrame:
+    """``(id, reference, reason)`` of the rows whose reference leads to none of ``targets``, repeated rows included.
+
+    A reference resolves if it equals ``prefix`` followed by an ``id`` of ``targets``. ``reason`` is 'missing'
+    for a NULL and 'unknown' for all else. Rows without a reference take no part in the join, where
+    they would all meet in one task.
+    """
+    found = rows.select("id", F.col(reference).alias("reference"))
+    known = targets.select(F.concat(F.lit(prefix), "id").alias("reference")).distinct()
+    missing = found.where("reference is null").withColumn("reason", F.lit("missing"))
+    return found.where("reference is not null").join(known, "reference", "left_anti").select("id", "reference", F.lit("unknown").alias("reason")).unionByName(missing)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caretrail.functions import times
@@ -37,3 +37,23 @@ def latest_versions(resources: DataFrame, tie_breaks: Sequence[str] = ()) -> Dat
 def current_rows(resources: DataFrame, tie_breaks: Sequence[str] = ()) -> DataFrame:
     """``resources`` without superseded versions and copies, all columns unchanged."""
     return latest_versions(resources, tie_breaks).select("current.*")
+
+
+def recency(meta: str = "meta") -> Column:
+    """What orders the versions of a resource: the version number, then the time; unreadable ones rank lowest."""
+    number = F.col(f"{meta}.versionId")
+    version = F.when(number.rlike(r"^[0-9]{1,18}\z"), number.try_cast("bigint"))
+    updated = F.unix_micros(times.instant(F.col(f"{meta}.lastUpdated")))
+    return F.struct(F.coalesce(version, F.lit(-1)).alias("version"), F.coalesce(updated, F.lit(-(1 << 63))).alias("updated"))
+
+
+def latest_rows(resources: DataFrame) -> DataFrame:
+    """``resources`` without superseded versions; all rows tied for latest stay, copies included.
+
+    An id with very many rows is no burden on one task: its latest version is found from partial results,
+    and the join that keeps its rows can be split.
+    """
+    rows = resources.withColumn("recency", recency())
+    newest = rows.groupBy(F.col("id").alias("newest_id")).agg(F.max("recency").alias("newest"))
+    tied = F.col("id").eqNullSafe(F.col("newest_id")) & (F.col("recency") == F.col("newest"))
+    return rows.join(newest, tied).select(*resources.columns)
