@@ -1,10 +1,9 @@
 """Strict JSON parsing into Spark ``variant`` values.
 
-``try_parse_json`` stops after the first JSON value and ignores what follows, so ``{"a":1} x``
-would pass for valid. A text is exactly one JSON value when ``[text]`` holds one element *and*
-``[text,0]`` holds two: trailing content after the first value either closes the first wrapper
-early or breaks the second one. Both are counted by ``json_array_length``, which streams over the
-tokens without building a value, so validity has no size limit and a text is parsed once. Objects
+Spark's readers stop after the first JSON value and ignore what follows, and some take single quotes or
+raw control characters for valid. A text is exactly one JSON value when a strict reader takes ``{"v":text}``
+*and* ``[text,0]`` holds two elements: what follows a first value would have to begin with a comma to continue
+both, and no text continues both after it. Neither check builds a value, so validity has no size limit. Objects
 that repeat a key are valid; the last value counts.
 """
 
@@ -20,11 +19,14 @@ BYTE_ORDER_MARK = "\ufeff"
 LARGE = 16 << 20
 
 
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "invalid"}
+
+
 def is_exact(text: Column) -> Column:
-    """Whether ``text`` is exactly one valid JSON value; white space around it is allowed."""
-    single = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-    followed = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
-    return F.coalesce(single & followed, F.lit(False))
+    """Whether ``text`` is valid UTF-8 and exactly one valid JSON value; white space around it is allowed."""
+    strict = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "struct<none: int, invalid: string>", STRICT)["invalid"].isNull()
+    single = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
+    return F.coalesce(F.is_valid_utf8(text) & single & strict, F.lit(False))
 
 
 def parse_valid(text: Column) -> Column:

@@ -55,70 +55,62 @@ def patient_id(reference: Column, prefix: str = BUNDLE_PREFIX) -> Column:
     return F.replace(F.coalesce(reference, F.lit("")), F.lit(prefix), F.lit(""))
 
 
-def flatten_patients(patient: DataFrame, fields: Fields = STRUCT) -> DataFrame:
+#: The columns of each flat table, and the field of the resource that each is read from.
+FLAT_FIELDS = {
+    "Patient": {"id": "id", "gender": "gender", "birthDate": "birthDate", "city": "address[0].city", "state": "address[0].state"},
+    "Condition": {"id": "id", "patient_id": "subject.reference", "code_text": "code.text", "onset_date": "onsetDateTime"},
+    "Encounter": {"id": "id", "patient_id": "subject.reference", "type": "type[0].text", "start": "period.start", "end": "period.end"},
+    "MedicationRequest": {
+        "id": "id", "patient_id": "subject.reference", "medication": "medicationCodeableConcept.text", "authored_on": "authoredOn",
+    },
+    "Immunization": {"id": "id", "patient_id": "patient.reference", "vaccine_text": "vaccineCode.text", "date": "occurrenceDateTime"},
+    "Observation": {
+        "id": "id", "patient_id": "subject.reference", "code_text": "code.text", "value": "valueQuantity.value",
+        "unit": "valueQuantity.unit", "effective_date": "effectiveDateTime",
+    },
+}
+
+
+def flat_columns(resource_type: str, prefix: str = BUNDLE_PREFIX, fields: Fields = JSON_RESOURCE) -> list[Column]:
+    """The columns of the flat table of one resource type."""
+    columns = []
+    for name, path in FLAT_FIELDS[resource_type].items():
+        column = fields(path, "double" if name == "value" else "string")
+        columns.append((patient_id(column, prefix) if name == "patient_id" else column).alias(name))
+    return columns
+
+
+def flatten(resource_type: str, resources: DataFrame, prefix: str = BUNDLE_PREFIX,
+            fields: Fields = JSON_RESOURCE) -> DataFrame:
+    """Flatten resources of one type."""
+    return resources.select(*flat_columns(resource_type, prefix, fields))
+
+
+def flatten_patients(patient: DataFrame) -> DataFrame:
     """id, gender, birthDate and the city and state of the first address."""
-    return patient.select(
-        fields("id").alias("id"), fields("gender").alias("gender"), fields("birthDate").alias("birthDate"),
-        fields("address[0].city").alias("city"), fields("address[0].state").alias("state"),
-    )
+    return flatten("Patient", patient, fields=STRUCT)
 
 
-def flatten_conditions(condition: DataFrame, prefix: str = BUNDLE_PREFIX, fields: Fields = STRUCT) -> DataFrame:
+def flatten_conditions(condition: DataFrame, prefix: str = BUNDLE_PREFIX) -> DataFrame:
     """id, patient_id, the diagnosis text and the onset text."""
-    return condition.select(
-        fields("id").alias("id"), patient_id(fields("subject.reference"), prefix).alias("patient_id"),
-        fields("code.text").alias("code_text"), fields("onsetDateTime").alias("onset_date"),
-    )
+    return flatten("Condition", condition, prefix, STRUCT)
 
 
-def flatten_encounters(encounter: DataFrame, prefix: str = BUNDLE_PREFIX, fields: Fields = STRUCT) -> DataFrame:
+def flatten_encounters(encounter: DataFrame, prefix: str = BUNDLE_PREFIX) -> DataFrame:
     """id, patient_id, the first type's text and the period's start and end text; class is dropped."""
-    return encounter.select(
-        fields("id").alias("id"), patient_id(fields("subject.reference"), prefix).alias("patient_id"),
-        fields("type[0].text").alias("type"),
-        fields("period.start").alias("start"), fields("period.end").alias("end"),
-    )
+    return flatten("Encounter", encounter, prefix, STRUCT)
 
 
-def flatten_medications(medication_request: DataFrame, prefix: str = BUNDLE_PREFIX,
-                        fields: Fields = STRUCT) -> DataFrame:
+def flatten_medications(medication_request: DataFrame, prefix: str = BUNDLE_PREFIX) -> DataFrame:
     """id, patient_id, the inline drug text (NULL for a drug given by reference) and the order time."""
-    return medication_request.select(
-        fields("id").alias("id"), patient_id(fields("subject.reference"), prefix).alias("patient_id"),
-        fields("medicationCodeableConcept.text").alias("medication"), fields("authoredOn").alias("authored_on"),
-    )
+    return flatten("MedicationRequest", medication_request, prefix, STRUCT)
 
 
-def flatten_immunizations(immunization: DataFrame, prefix: str = BUNDLE_PREFIX, fields: Fields = STRUCT) -> DataFrame:
+def flatten_immunizations(immunization: DataFrame, prefix: str = BUNDLE_PREFIX) -> DataFrame:
     """id, patient_id from the ``patient`` link (not ``subject``), vaccine text and time."""
-    return immunization.select(
-        fields("id").alias("id"), patient_id(fields("patient.reference"), prefix).alias("patient_id"),
-        fields("vaccineCode.text").alias("vaccine_text"), fields("occurrenceDateTime").alias("date"),
-    )
+    return flatten("Immunization", immunization, prefix, STRUCT)
 
 
-def flatten_observations(observation: DataFrame, prefix: str = BUNDLE_PREFIX, fields: Fields = STRUCT) -> DataFrame:
+def flatten_observations(observation: DataFrame, prefix: str = BUNDLE_PREFIX) -> DataFrame:
     """id, patient_id, code text, the top-level quantity and unit, and the time; components are dropped."""
-    return observation.select(
-        fields("id").alias("id"), patient_id(fields("subject.reference"), prefix).alias("patient_id"),
-        fields("code.text").alias("code_text"), fields("valueQuantity.value", "double").alias("value"),
-        fields("valueQuantity.unit").alias("unit"), fields("effectiveDateTime").alias("effective_date"),
-    )
-
-
-FLATTENERS = {
-    "Patient": flatten_patients,
-    "Condition": flatten_conditions,
-    "Encounter": flatten_encounters,
-    "MedicationRequest": flatten_medications,
-    "Immunization": flatten_immunizations,
-    "Observation": flatten_observations,
-}
-
-
-def flatten(resource_type: str, resources: DataFrame, prefix: str = BUNDLE_PREFIX,
-            fields: Fields = JSON_RESOURCE) -> DataFrame:
-    """Flatten resources of one type; patients carry no reference, so take no prefix."""
-    if resource_type == "Patient":
-        return flatten_patients(resources, fields)
-    return FLATTENERS[resource_type](resources, prefix, fields)
+    return flatten("Observation", observation, prefix, STRUCT)

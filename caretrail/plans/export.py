@@ -17,15 +17,14 @@ from pyspark.sql import functions as F
 from caretrail.functions.json import when_present
 from caretrail.operators import flatten as flat_ops
 from caretrail.operators import reports
-from caretrail.plans.flat import output_path, staged_once, table_counts
+from caretrail.plans.flat import output_path, table_counts
 from caretrail.plans import duckdb_text
 from caretrail.plans import nested as nested_sql
 from caretrail.plans.nested import REPORT_DATE, export_report_set, report_set
 from caretrail.schemas import KEPT_TYPES, RESOURCE_TABLES, nested_struct_ddl
-from caretrail.session import job_dir, read_table, run_concurrently, spread
+from caretrail.session import job_dir, read_table, run_concurrently, spread, staged
 from caretrail.sources import export, files, routing
-
-QUARANTINE = "quarantine"
+from caretrail.sources.files import QUARANTINE
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -45,10 +44,10 @@ def load_export(lines: DataFrame, folder: str, batch_id: int | None = None) -> d
     # Lines of other types are dropped by a generator rather than a filter, so the optimizer
     # does not copy the parse into a filter below it: each line is parsed once.
     routed = F.when(route.isNotNull(), F.struct(route.alias("route"), "reason", "resource"))
-    staged = parsed.select("path", "line_number", when_present(routed).alias("s")).select(
+    rows = parsed.select("path", "line_number", when_present(routed).alias("s")).select(
         "s.route", "path", "line_number", "s.reason", "s.resource"
     )
-    with staged_once(staged, folder, batch_id) as stage:
+    with staged(rows.sortWithinPartitions("route"), folder) as stage:
         return _write_nested_tables(stage, folder, batch_id)
 
 
@@ -68,8 +67,8 @@ def _write_nested_tables(stage: DataFrame, folder: str, batch_id: int | None) ->
 
 
 def read_bulk_export(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every readable export line with its resource type and id."""
-    return export.read_bulk_export(_lines(spark, tables_dir))
+    """Every readable export line with its resource type and id; the others are listed beside them."""
+    return export.read_bulk_export(_lines(spark, tables_dir), job_dir(spark, "read_bulk_export", tables_dir))[0]
 
 
 def export_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:

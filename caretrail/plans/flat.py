@@ -1,31 +1,27 @@
 """Jobs over raw bundle files: reading, routing, flattening, the flat reports and their checks.
 
 The input is the ``bundle_files`` table (one row per file with its text). A full load parses
-every file once, stages the kept resources clustered by type, then flattens each type from
-its own row groups, so six outputs never mean six parses. Single reports instead flatten lazily
-inside their own plan: they read one resource type and need no staging.
+every file once and stages the flat rows of all types, so six outputs never mean six parses.
+Single reports instead flatten lazily inside their own plan: they read one resource type and need no staging.
 """
 
 from __future__ import annotations
 
 import os
-from contextlib import contextmanager
 from functools import partial
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caretrail.functions.json import object_fields
+from caretrail.functions.json import when_present
 from caretrail.operators import flatten as flat_ops
 from caretrail.operators import quality, reports
 from caretrail.plans import duckdb_text
 from caretrail.plans.nested import REPORT_DATE
 from caretrail.schemas import FLAT_TABLES, KEPT_TYPES
-from caretrail.session import job_dir, read_table, run_concurrently, spread
-from caretrail.sources import bundles, files, routing
-
-QUARANTINE = "quarantine"
+from caretrail.session import checkpointed, job_dir, read_table, run_concurrently, spread, staged
+from caretrail.sources import bundles, catalog, files, routing
+from caretrail.sources.files import QUARANTINE
 
 
 def _bundle_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -37,70 +33,48 @@ def flat_table(bundle_files: DataFrame, resource_type: str) -> DataFrame:
     return flat_ops.flatten(resource_type, bundles.resources_of_type(bundle_files, resource_type))
 
 
-@contextmanager
-def staged_once(staged: DataFrame, folder: str, batch_id: int | None):
-    """Routed rows computed once for several outputs that each read one route.
-
-    A batch load writes them as a table under ``folder``: one file per task, rows clustered by
-    route, so each output's filter on the route skips other routes' row groups by their
-    statistics (partitioning the folder by route would write a file per task and route,
-    millions of small files at scale), and the written table cuts the lineage. A micro-batch
-    keeps them persisted for the duration of its writes instead, so a stream does not keep a
-    second copy of everything it has read; lost blocks are recomputed from the batch's files.
-    """
-    if batch_id is None:
-        path = os.path.join(folder, "_staged")
-        files.write_table(staged.sortWithinPartitions("route"), path)
-        yield staged.sparkSession.read.parquet(path)
-        return
-    kept = staged.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        yield kept
-    finally:
-        kept.unpersist()
-
-
 def output_path(folder: str, name: str, batch_id: int | None = None) -> str:
     """Where output ``name`` goes: ``folder/name``, or its ``batch_id=N`` partition for a micro-batch."""
     path = os.path.join(folder, name)
     return path if batch_id is None else os.path.join(path, f"batch_id={batch_id}")
 
 
-def load_bundles(bundle_files: DataFrame, folder: str, batch_id: int | None = None) -> dict[str, str]:
-    """Load bundle files into the six flat tables under ``folder``, replacing an earlier load.
+def flat_rows(bundle_files: DataFrame, resource_types: list[str]) -> DataFrame:
+    """Flat rows of several types from one reading of the files.
 
-    Returns the path of each flat table and of the quarantine of invalid files. Each file is
-    parsed once: entries of the six kept types and invalid files are routed together and staged
-    once (``staged_once``), and every output then reads only its own route. With ``batch_id``
-    every output is the partition of that micro-batch, so replaying a batch replaces its own
-    rows and nothing else.
+    ``route`` names the resource type, or the quarantine for an invalid file, which also has ``path`` and
+    ``length``. The flat columns of a row stand in a struct named for its table; the other structs are NULL.
     """
     docs = bundles.parsed_bundles(bundle_files)
     texts = docs.select(
         "path", "length", (~F.col("valid")).alias("invalid"),
         F.explode_outer(F.when(F.col("valid"), F.col("entries"))).alias("text"),
     )
-    exploded = texts.select("path", "length", "invalid", bundles.parsed_entry(F.col("text")).alias("entry"))
-    resource = F.try_variant_get(F.col("entry"), "$.resource", "variant")
-    head = object_fields(resource, bundles.RESOURCE_HEAD)
-    route = F.when(F.col("invalid"), F.lit(QUARANTINE)).when(
-        head.getField("resourceType").isin(KEPT_TYPES), head.getField("resourceType")
-    )
-    staged = exploded.select(
-        route.alias("route"), "path", "length", F.when(~F.col("invalid"), resource).alias("resource")
-    ).where(F.col("route").isNotNull())
-    with staged_once(staged, folder, batch_id) as stage:
-        return _write_flat_tables(stage, folder, batch_id)
-
-
-def _write_flat_tables(stage: DataFrame, folder: str, batch_id: int | None) -> dict[str, str]:
-    outputs = {}
-    for resource_type in KEPT_TYPES:
-        resources = stage.where(F.col("route") == resource_type).select("resource")
-        outputs[FLAT_TABLES[resource_type]] = flat_ops.flatten(resource_type, resources)
-    outputs[QUARANTINE] = stage.where(F.col("route") == QUARANTINE).select("path", "length")
-    paths = {name: output_path(folder, name, batch_id) for name in outputs}
-    run_concurrently([partial(files.write_table, df, paths[name]) for name, df in outputs.items()])
+    entries = texts.select("path", "length", "invalid", bundles.parsed_entry(F.col("text")).alias("entry"))
+    resources = entries.select("path", "length", "invalid", F.try_variant_get(F.col("entry"), "$.resource", "variant").alias("resource"))
+    kind = F.try_variant_get(F.col("resource"), "$.resourceType", "string")
+    route = F.when(F.col("invalid"), F.lit(QUARANTINE)).when(kind.isin(resource_types), kind)
+    routed = resources.select("path", "length", "resource", route.alias("route"))
+    # Other types are dropped by a generator: the optimizer would copy a filter, with the parse, below the projection.
+    wanted = F.when(F.col("route").isNotNull(), F.struct("route", "resource"))
+    routed = routed.select("path", "length", when_present(wanted).alias("r")).select("path", "length", "r.*")
+    flat = [F.when(F.col("route") == t, F.struct(*flat_ops.flat_columns(t))).alias(FLAT_TABLES[t]) for t in resource_types]
+    return routed.select("route", "path", "length", *flat)
+
+
+def load_bundles(bundle_files: DataFrame, folder: str, batch_id: int | None = None) -> dict[str, str]:
+    """Load bundle files into the six flat tables under ``folder``, replacing an earlier load.
+
+    Returns the path of each flat table and of the quarantine of invalid files. Each file is
+    parsed once: the flat rows of all types are staged together, clustered by type, so that every output reads
+    only its own row groups; what was staged is removed in the end. With ``batch_id`` every output is the
+    partition of that micro-batch, so replaying a batch replaces its own rows and nothing else.
+    """
+    with staged(flat_rows(bundle_files, KEPT_TYPES).sortWithinPartitions("route"), folder) as stage:
+        outputs = {FLAT_TABLES[t]: stage.where(F.col("route") == t).select(f"{FLAT_TABLES[t]}.*") for t in KEPT_TYPES}
+        outputs[QUARANTINE] = stage.where(F.col("route") == QUARANTINE).select("path", "length")
+        paths = {name: output_path(folder, name, batch_id) for name in outputs}
+        run_concurrently([partial(files.write_table, df, paths[name]) for name, df in outputs.items()])
     return paths
 
 
@@ -118,8 +92,8 @@ def table_counts(spark: SparkSession, paths: dict[str, str], names: list[str], n
 
 
 def read_bundles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per entry of every valid bundle file, with its resource type and id."""
-    return bundles.read_bundles(_bundle_files(spark, tables_dir))
+    """One row per entry of every valid bundle file, with its resource type and id; invalid files are listed beside them."""
+    return bundles.read_bundles(_bundle_files(spark, tables_dir), job_dir(spark, "read_bundles", tables_dir))[0]
 
 
 def bundle_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -231,10 +205,8 @@ def flat_demographics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def flat_comorbidity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bundle patients and mean distinct diagnoses per calendar-year age group and bracket."""
-    bundle_files = _bundle_files(spark, tables_dir)
-    return reports.flat_comorbidity(
-        flat_table(bundle_files, "Condition"), flat_table(bundle_files, "Patient"), REPORT_DATE
-    )
+    rows = checkpointed(flat_rows(_bundle_files(spark, tables_dir), ["Condition", "Patient"]).select("conditions.patient_id", "conditions.code_text", "patients.id", "patients.birthDate", "route"))
+    return reports.flat_comorbidity(rows.where("route = 'Condition'"), rows.where("route = 'Patient'"), REPORT_DATE)
 
 
 def flat_observation_units(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -292,6 +264,32 @@ def flat_models_build_test(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.run_checks(views, DECLARED_CHECKS)
 
 
+WAREHOUSE = "clinical_warehouse"
+
+
+def publish_flat_warehouse(spark: SparkSession, tables_dir: str, database: str = WAREHOUSE) -> DataFrame:
+    """Load bundle files into six named tables of ``database`` and publish the ten reports there.
+
+    Returns (name, kind, row_count) of all sixteen, read by name. Everything is written before the first name
+    changes, so a load that fails leaves earlier tables and reports as they were. Other tables of the database
+    stay untouched. Invalid files are listed in the folder ``quarantine`` beside the tables' files.
+    """
+    home = os.path.join(job_dir(spark, "publish_flat_warehouse", tables_dir), f"{database}.db")
+    folder = catalog.new_folder(spark, database, home)
+    paths = load_bundles(_bundle_files(spark, tables_dir), folder)
+    paths = {name: paths[name] for name in FLAT_TABLES.values()}
+    models = flat_models({name: spark.read.parquet(path) for name, path in paths.items()})
+    reports_at = {name: os.path.join(folder, name) for name in models}
+    run_concurrently([partial(files.write_table, df, reports_at[name]) for name, df in models.items()])
+    catalog.point_names(spark, database, paths | reports_at)
+    counts = None
+    for name in paths | reports_at:
+        count = spark.table(f"{database}.{name}").agg(F.count("*").alias("row_count"))
+        count = count.select(F.lit(name).alias("name"), F.lit("table" if name in paths else "report").alias("kind"), "row_count")
+        counts = count if counts is None else counts.unionByName(count)
+    return counts
+
+
 # --- reference SQL (DuckDB, over the tables registered as views) ------------------------------
 # DuckDB's JSON functions parse the bundle text independently of Spark's variant reader.
 
@@ -455,3 +453,8 @@ FLAT_MODELS_BUILD_TEST_SQL = (
     + ")\nSELECT model, column_name, rule, CAST(failures AS BIGINT) AS failures, "
     "CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status FROM outcomes"
 )
+
+PUBLISH_FLAT_WAREHOUSE_SQL = _with_flat(" UNION ALL ".join(
+    [f"SELECT '{name}' AS name, 'table' AS kind, COUNT(*) AS row_count FROM {name}" for name in _FLAT]
+    + [f"SELECT '{name}', 'report', COUNT(*) FROM ({sql})" for name, sql in {**_FLAT_REPORTS, "high_utilizers": _FLAT_REPORTS["repeat_visits"]}.items()]
+))

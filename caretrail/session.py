@@ -5,6 +5,9 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -59,6 +62,22 @@ def read_parquet_or_empty(spark: SparkSession, path: str, schema: StructType | s
         return spark.createDataFrame([], schema)
 
 
+@contextmanager
+def staged(df: DataFrame, folder: str) -> Iterator[DataFrame]:
+    """``df`` written to a new folder under ``folder``, which is removed when the block ends.
+
+    For rows that several outputs read: they are computed once, and a lost executor costs no recomputation.
+    """
+    spark = df.sparkSession
+    path = os.path.join(folder, f"_staged-{uuid.uuid4().hex}")
+    try:
+        df.write.parquet(path)
+        yield spark.read.schema(df.schema).parquet(path)
+    finally:
+        made = spark._jvm.org.apache.hadoop.fs.Path(path)
+        made.getFileSystem(spark._jsc.hadoopConfiguration()).delete(made, True)
+
+
 def cores(spark: SparkSession) -> int:
     """How many tasks the cluster runs at once (the shuffle partition count when it cannot tell)."""
     try:

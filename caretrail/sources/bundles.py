@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caretrail.functions.json import accept_repeated_keys, is_exact, object_fields, parse_valid, when_present
+from caretrail.sources.files import KEPT, QUARANTINE, write_outcomes
 
 RESOURCE_HEAD = "struct<resourceType: string, id: string>"
 # The columns Spark's binaryFile source gives each file.
@@ -79,23 +80,30 @@ def resources_of_type(bundle_files: DataFrame, resource_type: str) -> DataFrame:
     return entries.where(kind == resource_type).select("path", "entry_index", resource.alias("resource"))
 
 
-def read_bundles(bundle_files: DataFrame) -> DataFrame:
-    """One row per entry of every valid file: path, entry_index, resource_type and resource_id.
+def read_bundles(bundle_files: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """``(entries, quarantine)``, both written under ``folder`` in one reading of the files.
 
-    The type and id are NULL when the entry holds no resource object or the resource lacks them.
+    Entries are (path, entry_index, resource_type, resource_id), one per element of ``entry`` of every valid
+    file; type and id are NULL when the entry holds no resource object or the resource lacks them.
+    The quarantine lists (path, length) of the invalid files.
     """
-    entries = bundle_entries(bundle_files)
+    docs = parsed_bundles(bundle_files)
+    texts = docs.select("path", "length", "valid", F.posexplode_outer(F.when(F.col("valid"), F.col("entries"))).alias("entry_index", "text"))
+    entries = texts.select("path", "length", "valid", "entry_index", parsed_entry(F.col("text")).alias("entry"))
     head = object_fields(F.try_variant_get(F.col("entry"), "$.resource", "variant"), RESOURCE_HEAD)
-    return entries.select(
-        "path", F.col("entry_index").cast("int").alias("entry_index"),
+    outcome = F.when(~F.col("valid"), F.lit(QUARANTINE)).when(F.col("entry_index").isNotNull(), F.lit(KEPT))
+    rows = entries.select(
+        outcome.alias("outcome"), "path", "length", "entry_index",
         head.getField("resourceType").alias("resource_type"), head.getField("id").alias("resource_id"),
-    )
+    ).where("outcome is not null")
+    kept, set_aside = write_outcomes(rows, folder)
+    return kept.select("path", "entry_index", "resource_type", "resource_id"), set_aside.select("path", "length")
 
 
 def _listing(files: DataFrame) -> DataFrame:
     return files.select(
         "path", F.col("modificationTime").alias("modification_time"), "length",
-        F.decode(F.col("content"), "UTF-8").alias("content"),
+        F.col("content").cast("string").alias("content"),  # bytes that aren't UTF-8 stay, and make the file invalid
     )
 
 

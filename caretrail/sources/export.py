@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from caretrail.functions.json import (
     accept_repeated_keys, is_blank, json_kind, object_fields, parse_exact, strip_byte_order_mark, when_present,
 )
+from caretrail.sources.files import KEPT, QUARANTINE, write_outcomes
 
 RESOURCE_HEAD = "struct<resourceType: string, id: string>"
 
@@ -58,9 +59,16 @@ def export_resources(lines: DataFrame) -> DataFrame:
     return _rows_where_present(parsed_lines(lines), readable).select("path", "line_number", "o.*")
 
 
-def read_bulk_export(lines: DataFrame) -> DataFrame:
-    """(path, line_number, resource_type, resource_id) of every readable line."""
-    return export_resources(lines).select("path", "line_number", "resource_type", "resource_id")
+def read_bulk_export(lines: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """``(resources, quarantine)``, both written under ``folder`` in one reading of the lines.
+
+    Resources are (path, line_number, resource_type, resource_id) of every readable line; the quarantine
+    lists (path, line_number, reason) of the others.
+    """
+    outcome = F.when(F.col("reason").isNull(), F.lit(KEPT)).otherwise(F.lit(QUARANTINE))
+    rows = parsed_lines(lines).select(outcome.alias("outcome"), "path", "line_number", "reason", "resource_type", "resource_id")
+    kept, set_aside = write_outcomes(rows, folder)
+    return kept.select("path", "line_number", "resource_type", "resource_id"), set_aside.select("path", "line_number", "reason")
 
 
 def read_ndjson_dir(spark: SparkSession, folder: str, line_numbers: bool = True) -> DataFrame:

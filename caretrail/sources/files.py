@@ -15,7 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from caretrail.session import run_concurrently
+from caretrail.session import read_parquet_or_empty, run_concurrently
+
+#: Outcomes of reading raw input.
+KEPT, QUARANTINE = "kept", "quarantine"
 
 CSV_OPTIONS = {
     "header": "true",
@@ -37,6 +40,14 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     writer.parquet(path)
 
 
+def write_outcomes(rows: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Write ``rows`` once, parted by their ``outcome``; returns those kept and those set aside, read back."""
+    write_table(rows, folder, ["outcome"])
+    schema = StructType([f for f in rows.schema.fields if f.name != "outcome"])
+    kept, set_aside = (read_parquet_or_empty(rows.sparkSession, os.path.join(folder, f"outcome={name}"), schema) for name in (KEPT, QUARANTINE))
+    return kept, set_aside
+
+
 def write_report_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Write a report as a CSV folder, replacing an earlier one.
 
