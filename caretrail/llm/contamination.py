@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
+from caretrail.session import checkpointed
+
 #: Characters of test items that one pass over the documents looks for; more items take more passes.
 PASS_CHARACTERS = 2_000_000
 EDITS_PER_HUNDRED = 6
@@ -82,7 +84,7 @@ class ItemFinder:
             item_id, item, places, edits = self.items[number]
             matches = [(d, start + end) for start, stop in ranges for d, end in [best_match(item, places, text[start:stop])] if d <= edits]
             if matches:
-                found[item_id] = min(matches)
+                found[item_id] = min([*matches, found.get(item_id, matches[0])])
         return found
 
 
@@ -92,17 +94,11 @@ def normalised(text: str | None) -> str:
 
 
 def _passes(items: DataFrame) -> Iterator[list[tuple[object, str]]]:
-    """The items in lists of at most ``PASS_CHARACTERS`` characters, one item at least; empty items are left out."""
-    batch, size = [], 0
-    for row in items.toLocalIterator():
-        text = normalised(row.text)
-        if text and batch and size + len(text) > PASS_CHARACTERS:
-            yield batch
-            batch, size = [], 0
-        if text:
-            batch.append((row.item_id, text))
-            size += len(text)
-    yield batch
+    """The items in lists of about ``PASS_CHARACTERS`` characters, those of one id together; empty items are left out."""
+    passes = (items.agg(F.sum(F.length("text"))).first()[0] or 0) // PASS_CHARACTERS + 1
+    for i in range(passes):
+        rows = items.where(F.pmod(F.xxhash64("item_id"), F.lit(passes)) == i).collect()
+        yield [(r.item_id, text) for r in rows if (text := normalised(r.text))]
 
 
 def contaminated(
@@ -113,7 +109,7 @@ def contaminated(
     ``items(item_id, text)`` are compared in lower case with white space as single spaces, allowing
     ``edits_per_hundred`` edits for every hundred characters of the item; ``edits`` is the least
     number found. Null and empty texts on either side match nothing. Items with the same id count
-    as one; rows that repeat a document are reported each. Documents pass through tasks as they are
+    as one, with the fewest edits of any; rows that repeat a document are reported each. Documents pass through tasks as they are
     stored, without a shuffle.
     """
     kind, item_kind = docs.schema[id_column].dataType.simpleString(), items.schema["item_id"].dataType.simpleString()
@@ -133,6 +129,7 @@ def contaminated(
                 yield pa.RecordBatch.from_arrays([ids, pa.array(rows[1], item_type), pa.array(rows[2], pa.int32())], ["id", "item_id", "edits"])
 
         item_type = to_arrow_type(items.schema["item_id"].dataType)
-        part = texts.mapInArrow(found, f"id {kind}, item_id {item_kind}, edits int")
+        # Each pass is stored before the next items are read, so that the driver holds one list at a time.
+        part = checkpointed(texts.mapInArrow(found, f"id {kind}, item_id {item_kind}, edits int"))
         result = part if result is None else result.union(part)
     return result.withColumnRenamed("id", id_column)

@@ -54,14 +54,15 @@ def balanced_rates(sizes: DataFrame, targets: DataFrame) -> DataFrame:
     """``(source, size, n, rate)`` from the counts ``(source, size, n)`` of documents by size.
 
     Newton steps run on all sources at once, each step one aggregation. A step that would leave the
-    range known to hold the multiplier halves that range instead.
+    range known to hold the multiplier halves that range instead. Rates that don't settle are an error.
     """
     same = F.col("t.source").eqNullSafe(F.col("s.source"))
     # A size relative to the mean keeps multipliers near 1 whatever the length of texts.
-    relative = F.col("size") * F.col("documents") / F.col("source_size")
+    relative = F.try_divide(F.col("size") * F.col("documents"), F.col("source_size"))
     full = F.col("target") >= MOST_COPIES * F.col("source_size")
     capped = full | (F.col("m") * relative >= F.log(F.lit(float(MOST_COPIES))))
-    rate = F.when(capped, F.lit(float(MOST_COPIES))).otherwise(F.exp(F.col("m") * relative))
+    # A source without words has nothing to balance: its documents stay as they are.
+    rate = F.when(F.col("source_size") == 0, 1.0).when(capped, F.lit(float(MOST_COPIES))).otherwise(F.exp(F.col("m") * relative))
     words = F.col("n") * F.col("size") * rate
     documents = sizes.groupBy("source").agg(F.sum("n").alias("documents"))
     state = checkpointed(
@@ -81,6 +82,8 @@ def balanced_rates(sizes: DataFrame, targets: DataFrame) -> DataFrame:
         state = checkpointed(sums.select("source", "source_size", "target", "documents", step.alias("m"), low.alias("low"), high.alias("high"), done.alias("done")))
         if state.where("not done").isEmpty():
             break
+    else:
+        raise RuntimeError(f"the rates of some sources did not settle in {MAX_STEPS} steps")
     return sizes.alias("s").join(state.alias("t"), same).select("s.source", "size", "n", rate.alias("rate"))
 
 

@@ -26,7 +26,7 @@ def held_out(doc_id: Column) -> Column:
 def toxicity_model(spark: SparkSession, docs: DataFrame, tables_dir: str) -> toxicity.ToxicityModel:
     """A model trained on those of ``docs`` that are labelled and not held out."""
     labels = read_table(spark, tables_dir, "labels").where(~held_out(F.col("doc_id")))
-    return toxicity.train(docs.withColumnRenamed("doc_id", "id"), labels.withColumnRenamed("doc_id", "id"))
+    return toxicity.train(docs.select(F.col("doc_id").alias("id"), "text"), labels.select(F.col("doc_id").alias("id"), "toxic"))
 
 
 def documents_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -74,7 +74,7 @@ def documents_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 def documents_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Secrets found in every document, scanned through a ledger that belongs to this folder of tables."""
     docs = read_table(spark, tables_dir, "documents")
-    found = secrets.scan_secrets(docs, job_dir(spark, "secret_ledger", tables_dir), ["doc_id"])
+    found = secrets.scan_secrets(docs, job_dir(spark, "secret_findings", tables_dir), ["doc_id"])
     base = F.filter("spans", lambda s: s["kind"].isin([r.kind for r in secrets.BASE_RULES]))
     written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     counts = [F.expr(f"cast(size(filter(spans, s -> s.kind = '{r.kind}')) as bigint)").alias(f"n_{r.kind}") for r in secrets.BASE_RULES]

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caretrail.session import read_parquet_or_empty
+from caretrail.session import checkpointed, read_parquet_or_empty
 
 
 @dataclass(frozen=True)
@@ -42,7 +42,9 @@ MORE_RULES = (
     Rule("pem", "-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----"),
     Rule("host", "gh[opsur]_[A-Za-z0-9]{36,}"),
 )
-SPANS = "array<struct<start: bigint, rule: int, end: bigint, kind: string>>"
+SPANS = "array<struct<start: bigint, rule: int, end: bigint, kind: string, version: string>>"
+#: Matches whose places are added up in one go; a text with more takes several.
+MATCHES = 256
 LEDGER = f"blob string, rules array<string>, spans {SPANS}"
 
 
@@ -59,12 +61,20 @@ def spans(text: Column, rule: Rule, number: int) -> Column:
     def walk(state: Column, part: Column) -> Column:
         start = state["at"] + part["gap"]
         end = start + part["match"]
-        found = F.struct(start.alias("start"), F.lit(number).alias("rule"), end.alias("end"), F.lit(rule.kind).alias("kind"))
+        found = F.struct(start.alias("start"), F.lit(number).alias("rule"), end.alias("end"), F.lit(rule.kind).alias("kind"), F.lit(rule.version).alias("version"))
         return F.struct(end.alias("at"), F.when(part["value"] >= rule.least, F.concat(state["spans"], F.array(found))).otherwise(state["spans"]).alias("spans"))
 
-    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast(SPANS).alias("spans"))
+    def walk_some(state: Column, first: Column) -> Column:
+        # Adding to a long list copies it, so a text's findings are joined some hundred at a time.
+        start = F.struct(state["at"].alias("at"), F.array().cast(SPANS).alias("spans"))
+        some = F.aggregate(F.slice(state["parts"], first, F.lit(MATCHES)), start, walk)
+        return F.struct(some["at"].alias("at"), F.concat(state["spans"], some["spans"]).alias("spans"), state["parts"].alias("parts"))
+
+    none = F.array().cast(SPANS)
+    start = F.struct(F.lit(0).cast("bigint").alias("at"), none.alias("spans"), parts.alias("parts"))
+    firsts = F.sequence(F.lit(1), F.size(parts), F.lit(MATCHES))
     # Most texts hold nothing; they cost one search.
-    return F.when(text.rlike(rule.pattern), F.aggregate(parts, start, walk, lambda s: s["spans"])).otherwise(start["spans"])
+    return F.when(text.rlike(rule.pattern), F.aggregate(firsts, start, walk_some, lambda s: s["spans"])).otherwise(none)
 
 
 def scan_secrets(
@@ -79,12 +89,15 @@ def scan_secrets(
     text = F.coalesce(F.col(text_column), F.lit(""))
     known = read_parquet_or_empty(spark, ledger, LEDGER)
     scanned = known.groupBy("blob").agg(F.array_distinct(F.flatten(F.collect_list("rules"))).alias("scanned"))
-    blobs = versions.select(F.sha2(text, 256).alias("blob"), text.alias("content")).groupBy("blob").agg(F.first("content").alias("content"))
     due = F.array_except(F.array(*[F.lit(r.version) for r in rules]), F.coalesce("scanned", F.array().cast("array<string>")))
-    unseen = blobs.join(scanned, "blob", "left").withColumn("due", due).where(F.size("due") > 0)
-    found = [F.when(F.array_contains("due", r.version), spans(F.col("content"), r, i)).otherwise(F.array().cast(SPANS)) for i, r in enumerate(rules)]
-    unseen.select("blob", F.col("due").alias("rules"), F.concat(*found).alias("spans")).write.mode("append").parquet(ledger)
-
-    kept = F.filter(F.flatten(F.collect_list("spans")), lambda s: s["kind"].isin([r.kind for r in rules]))
-    findings = spark.read.schema(LEDGER).parquet(ledger).groupBy("blob").agg(F.array_sort(F.array_distinct(kept)).alias("spans"))
+    seen = versions.select(F.sha2(text, 256).alias("blob")).distinct()
+    unseen = checkpointed(seen.join(scanned, "blob", "left").select("blob", due.alias("due")).where(F.size("due") > 0))
+    if not unseen.isEmpty():
+        contents = versions.select(F.sha2(text, 256).alias("blob"), text.alias("content")).groupBy("blob").agg(F.first("content").alias("content"))
+        found = [F.when(F.array_contains("due", r.version), spans(F.col("content"), r, i)).otherwise(F.array().cast(SPANS)) for i, r in enumerate(rules)]
+        contents.join(unseen, "blob").select("blob", F.col("due").alias("rules"), F.concat(*found).alias("spans")).write.mode("append").parquet(ledger)
+
+    current = F.filter(F.flatten(F.collect_list("spans")), lambda s: s["version"].isin([r.version for r in rules]))
+    kept = F.transform(current, lambda s: F.struct(*[s[c].alias(c) for c in ("start", "rule", "end", "kind")]))
+    findings = read_parquet_or_empty(spark, ledger, LEDGER).groupBy("blob").agg(F.array_sort(F.array_distinct(kept)).alias("spans"))
     return versions.select(*key_columns, F.sha2(text, 256).alias("blob")).join(findings, "blob").select(*key_columns, "blob", "spans")

@@ -17,7 +17,6 @@ from functools import lru_cache
 from itertools import islice
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,7 +27,11 @@ from caretrail.llm.words import in_pieces
 ROW_GROUP_BYTES = 32 << 20
 PAGE_BYTES = 256 << 10
 #: Distinct words whose ids a worker process keeps in memory, about 200 bytes each; beyond it, new ones are forgotten after use.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 200_000
+#: Words given to the tokenizer in one call; it takes about 1 KB for each until the call ends.
+LEARNED_AT_ONCE = 2_000
+#: Bytes of text whose words are held at a time.
+PIECE_BYTES = 1 << 20
 #: ASCII punctuation between a letter (a to z, or one of Latin-1 in UTF-8) and white space or the end.
 #: What stands before is looked at after the first mark, as a search for marks alone is fast.
 CLOSING = re.compile(rb"[!-/:-@\[-`{-~](?:(?<=[a-z].)|(?<=\xc3[\x80-\x96\x98-\xb6\xb8-\xbf].))[!-/:-@\[-`{-~]*(?=\s|\Z)")
@@ -61,9 +64,11 @@ class WordEncoder:
         self.ids, self.ends = array("i", [end_id]), array("q", [0, 1])
 
     def _learn(self, words: list[bytes]) -> None:
-        for found in self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False):
-            self.ids.extend(found.ids)
-            self.ends.append(len(self.ids))
+        for start in range(0, len(words), LEARNED_AT_ONCE):
+            texts = [w.decode() for w in words[start : start + LEARNED_AT_ONCE]]
+            for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False):
+                self.ids.extend(found.ids)
+                self.ends.append(len(self.ids))
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each closed by the end id, and the number of ids of each text."""
@@ -104,7 +109,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, i
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, written = _encoder(tokenizer_json, end_id), 0
-        for batch in in_pieces(batches, "text"):
+        for batch in in_pieces(batches, "text", PIECE_BYTES):
             ids, counts = encoder.encode(batch.column("text").to_pylist())
             before = written + np.cumsum(counts) - counts
             written += len(ids)
@@ -141,7 +146,10 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     return rows.join(F.broadcast(offsets), "part").select("doc_id", (F.col("offset") + F.col("before")).alias("start"), "n_tokens", "ids")
 
 
-@F.pandas_udf(LongType())
-def ids_crc32(ids: pd.Series) -> pd.Series:
-    """Unsigned CRC-32 of ids written as little-endian unsigned 32-bit integers."""
-    return ids.map(lambda x: zlib.crc32(np.asarray(x, "<u4").tobytes()))
+@F.arrow_udf(LongType())
+def ids_crc32(ids: pa.Array) -> pa.Array:
+    """Unsigned CRC-32 of ids written as little-endian unsigned 32-bit integers; 0 for a null."""
+    _encoder.cache_clear()  # this worker process may have encoded texts before
+    data = memoryview(ids.values.to_numpy(zero_copy_only=False).astype("<u4")).cast("B")
+    ends = (4 * ids.offsets.to_numpy()).tolist()
+    return pa.array([zlib.crc32(data[a:b]) for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.int64())

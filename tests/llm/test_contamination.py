@@ -54,3 +54,12 @@ def test_no_documents_and_no_items(spark):
     docs, items = spark.createDataFrame([(1, "a b")], "doc_id long, text string"), spark.createDataFrame([(1, "a b")], "item_id long, text string")
     assert contaminated(docs.where("false"), items).collect() == []
     assert contaminated(docs, items.where("false")).collect() == []
+
+
+def test_items_that_share_an_id_count_with_the_fewest_edits(spark, monkeypatch):
+    exact = "a sentence of some length, found as it is"
+    items = spark.createDataFrame([(1, exact), (1, exact.replace("some", "sone")), (1, exact), (1, "never found anywhere")], "item_id long, text string")
+    docs = spark.createDataFrame([(7, f"before {exact} after")], "doc_id long, text string")
+    for characters in (2_000_000, 10):
+        monkeypatch.setattr(contamination, "PASS_CHARACTERS", characters)
+        assert [tuple(r) for r in contaminated(docs, items).collect()] == [(7, 1, 0)]

@@ -1,10 +1,11 @@
 from __future__ import annotations
 
+import math
 import random
 
 import pytest
 
-from caretrail.llm.mixing import mixed_copies, source_targets
+from caretrail.llm.mixing import balanced_rates, mixed_copies, source_targets
 
 
 def water_filled(sizes: dict, share: float = 1.5) -> dict:
@@ -58,3 +59,32 @@ def spark_lit():
 
 def test_no_rows(spark):
     assert mixed_copies(spark.createDataFrame([], "doc_id long, text string, source string")).collect() == []
+
+
+def test_sources_without_words(spark):
+    rows = [(1, "a b c", "a"), (2, "", "b"), (3, None, "b"), (4, " \n", "c"), (5, "d e", "d")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    result = {r.doc_id: r for r in mixed_copies(docs).collect()}
+    assert {i: (r.source_size, r.target) for i, r in result.items() if r.source in "bc"} == {i: (0, 0.0) for i in (2, 3, 4)}
+    assert [result[i].copies for i in (2, 3, 4)] == [1, 1, 1]
+    assert [r.copies for r in mixed_copies(docs.where("size(split(text, '[a-z]')) = 1 or text is null")).collect()] == [1, 1, 1]
+
+
+def test_rates_equal_those_found_by_halving(spark):
+    """One multiplier for each source, found on its own by halving, gives the same exponential tilt."""
+    rng = random.Random(8)
+    counts = [(s, size, rng.randint(1, 40)) for s in ("a", "b", "c") for size in sorted(rng.sample(range(1, 900), 25))]
+    totals = {s: sum(size * n for x, size, n in counts if x == s) for s in "abc"}
+    targets = [("a", totals["a"], 0.3 * totals["a"]), ("b", totals["b"], 1.7 * totals["b"]), ("c", totals["c"], 2.0 * totals["c"])]
+    found = balanced_rates(spark.createDataFrame(counts, "source string, size long, n long"), spark.createDataFrame(targets, "source string, source_size long, target double"))
+    rates = {(r.source, r["size"]): r.rate for r in found.collect()}
+    for source, _, target in targets:
+        low, high = -1.0, 1.0
+        rate = lambda size, m: min(2.0, math.exp(m * size))
+        for _ in range(100):
+            middle = (low + high) / 2
+            enough = sum(n * size * rate(size, middle) for s, size, n in counts if s == source) > target * (1 - 1e-12)
+            low, high = (low, middle) if enough else (middle, high)
+        for s, size, _ in counts:
+            if s == source:
+                assert rates[s, size] == pytest.approx(rate(size, high), rel=1e-3)

@@ -45,3 +45,28 @@ def test_only_unseen_texts_and_rules_are_scanned(spark, tmp_path):
     assert sorted(r for _, r in scanned()) == [["hex"]] * 2 + [["hex", "word"]] + [["word"]] * 2
     assert {r.path: len(r.spans) for r in result} == {"a": 1, "d": 0, "e": 0}
     assert scan_secrets(table([]), str(tmp_path / "new"), ["path"]).collect() == []
+
+
+def test_a_changed_rule_leaves_no_old_findings(spark, tmp_path):
+    table = spark.createDataFrame([("a", "made-up-one made-up-22")], "path string, text string")
+    spans = lambda pattern: [(s.start, s.end) for s in scan_secrets(table, str(tmp_path / "ledger"), ["path"], rules=(Rule("word", pattern),)).first().spans]
+    assert spans("made-up-[a-z]+") == [(0, 11)]
+    assert spans("made-up-[0-9]+") == [(12, 22)]
+    assert spans("made-up-[a-z]+") == [(0, 11)]
+
+
+def test_many_findings_in_one_text(spark, tmp_path):
+    """A made-up text of 60,000 keys; time that grew with the square of their number would take many minutes."""
+    text = "".join(f"token={i:06} é " for i in range(60_000))
+    found = scan_secrets(spark.createDataFrame([(1, text)], "path int, text string"), str(tmp_path / "ledger"), ["path"]).first().spans
+    assert [(s.start, s.end) for s in found] == [(15 * i, 15 * i + 12) for i in range(60_000)]
+
+
+def test_keys_and_tokens_of_the_other_rules(spark, tmp_path):
+    """Headers and tokens made up for this test."""
+    token = "ghp_" + "a1B2" * 9
+    text = f"-----BEGIN RSA PRIVATE KEY-----\n{token}\n{token[:-1]} -----BEGIN PRIVATE KEY----- -----BEGIN PUBLIC KEY-----"
+    found = scan_secrets(spark.createDataFrame([(1, text)], "path int, text string"), str(tmp_path / "ledger"), ["path"]).first().spans
+    assert [(s.kind, text[s.start : s.end]) for s in found] == [
+        ("pem", "-----BEGIN RSA PRIVATE KEY-----"), ("host", token), ("pem", "-----BEGIN PRIVATE KEY-----"),
+    ]
