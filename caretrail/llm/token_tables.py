@@ -28,8 +28,8 @@ ROW_GROUP_BYTES = 32 << 20
 PAGE_BYTES = 256 << 10
 #: Distinct words whose ids a worker process keeps in memory, about 200 bytes each; beyond it, new ones are forgotten after use.
 REMEMBERED_WORDS = 200_000
-#: Words given to the tokenizer in one call; it takes about 1 KB for each until the call ends.
-LEARNED_AT_ONCE = 2_000
+#: Words given to the tokenizer in one call.
+LEARNED_AT_ONCE = 100
 #: Bytes of text whose words are held at a time.
 PIECE_BYTES = 1 << 20
 #: ASCII punctuation between a letter (a to z, or one of Latin-1 in UTF-8) and white space or the end.
@@ -66,9 +66,12 @@ class WordEncoder:
     def _learn(self, words: list[bytes]) -> None:
         for start in range(0, len(words), LEARNED_AT_ONCE):
             texts = [w.decode() for w in words[start : start + LEARNED_AT_ONCE]]
-            for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False):
-                self.ids.extend(found.ids)
-                self.ends.append(len(self.ids))
+            # One text of many words takes less time than many texts; tokens tell where in it they start.
+            found = self.tokenizer.encode(" ".join(texts), add_special_tokens=False)
+            starts = np.cumsum([len(t) + 1 for t in texts])
+            ends = np.searchsorted([start for start, _ in found.offsets], starts)
+            self.ends.extend((len(self.ids) + ends).tolist())
+            self.ids.extend(found.ids)
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each closed by the end id, and the number of ids of each text."""
