@@ -31,7 +31,7 @@ def _stored_rows(spark: SparkSession, docs: DataFrame) -> DataFrame:
     same in every run, so choices that follow it are too.
     """
     path = os.path.join(shared_dir(spark), "caretrail", "pipeline_rows", uuid.uuid4().hex)
-    docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")).write.parquet(path)
+    docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")).write.option("compression", "zstd").parquet(path)
     content = F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), F.col("doc.doc_id").alias("doc_id"), F.xxhash64("doc.text").alias("text_hash"))
     return spark.read.parquet(path).withColumn("content", content)
 
