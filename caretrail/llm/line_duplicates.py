@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caretrail.llm.words import SEPARATORS, hash_words, in_pieces, mixed
-from caretrail.session import checkpointed
+from caretrail.session import stored
 
 #: Lines of fewer words are compared by characters, and those of fewer characters exactly: there one edit is too much of a line.
 LEAST_UNITS = 8
@@ -139,15 +139,15 @@ def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str
     same place there doesn't repeat itself. Other columns are left out.
     """
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    lines = checkpointed(_lines(texts))
-    distinct = checkpointed(lines.groupBy("line_key").agg(F.min(F.struct("id", "line")).alias("first"), F.first("halves").alias("halves")))
+    lines = stored(_lines(texts))
+    distinct = stored(lines.groupBy("line_key").agg(F.min(F.struct("id", "line")).alias("first"), F.first("halves").alias("halves")))
 
     halves = distinct.select("line_key", F.explode(F.array_distinct("halves")).alias("half"))
     met = halves.groupBy("half").agg(F.min("line_key").alias("low"), F.max("line_key").alias("high")).where("low <> high")
     partnered = halves.join(met.select("half"), "half").select("line_key").distinct()
     wanted = distinct.join(partnered, "line_key").groupBy("first.id").agg(F.collect_list("line_key").alias("wanted"))
     sources = texts.alias("t").join(wanted.alias("w"), F.expr("t.id <=> w.id")).select("text", "wanted")
-    variants = checkpointed(_variants(sources).join(distinct.select("line_key", "first"), "line_key"))
+    variants = stored(_variants(sources).join(distinct.select("line_key", "first"), "line_key"))
 
     # A unit replaced: the same variant with the unit at the same place left out.
     replaced = variants.where("left_out >= 0").groupBy("variant", "left_out").agg(F.min("first").alias("earliest"), F.max("first").alias("latest")).where("earliest < latest")
