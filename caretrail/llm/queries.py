@@ -86,7 +86,8 @@ def documents_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     trusted = read_table(spark, tables_dir, "labels").where(~held_out(F.col("doc_id")) & (F.col("quality") == 1))
     ratios = quality.log_ratios(docs.withColumnRenamed("doc_id", "id"), trusted.select(F.col("doc_id").alias("id")))
-    return quality.quality(docs, ratios)
+    columns = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "log_ratio"]
+    return quality.quality(docs, ratios).select(*columns)
 
 
 #: The vocabulary of the piece counts, a file in the folder that TOKENIZER_DIR names.
