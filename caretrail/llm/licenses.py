@@ -1,9 +1,12 @@
-"""License notices in documents: an index of known notices, looked up with every run of words.
+"""License notices in documents: MinHash bands over windows of words retrieve known notices.
 
 Texts and notices are compared as sets of word shingles, case, punctuation and the spelling "licence"
-aside. All shingles of all notices stand in one sorted index. Few words of ordinary texts are part of
-one, so a small table turns most away first. A text holds a notice of ``n`` shingles if at least
-``LEAST_CONTAINMENT`` of them stand in one of its windows of ``2 n``, which overlap by half.
+aside. Overlapping windows about as long as a notice slide over each text. A notice is looked at where
+the least hash of a window equals its own under one of several hash functions. Each function is a band of
+one row, as a window may hold twice as many shingles as the notice; there are as many bands as it takes
+to miss a notice that is held at most once in a thousand times. Of the notices retrieved, a text holds
+one of ``n`` shingles if at least ``LEAST_CONTAINMENT`` of them stand in one of its windows of ``2 n``,
+which overlap by half.
 
 Notices are of three kinds: opening sentences and standard headers, the usual short forms that name a
 license, and whole license texts, kept in the folder ``license_texts`` as ``<license>.txt`` or
@@ -25,6 +28,8 @@ from caretrail.llm.words import PUNCTUATION, hash_words, in_pieces, mixed
 #: Words of a shingle. A shorter notice is one shingle of all its words.
 WIDTH = 5
 LEAST_CONTAINMENT = 0.8
+#: The chance that no band retrieves a notice of which just ``LEAST_CONTAINMENT`` is held.
+MOST_MISSED = 0.001
 
 _LEADS = ("licensed under", "released under", "distributed under", "available under", "published under", "provided under", "covered by", "governed by", "subject to", "terms of")
 #: Names that only say something about a license after words such as "licensed under".
@@ -96,7 +101,11 @@ _MARKS = {
 
 _LICENCE, _LICENSE = hash_words(pa.array(["licence license"]))[0]
 _WEIGHTS = mixed(np.arange(501, 501 + WIDTH, dtype=np.uint64)) | np.uint64(1)
-_TABLE_BITS = 22
+_BAND_FACTORS = mixed(np.arange(601, 665, dtype=np.uint64)) | np.uint64(1)
+_NONE = np.uint64(2**64 - 1)
+_TABLE = 1 << 16
+#: Notices of up to this many shingles have windows of just their length.
+_SHORT = 8
 
 
 def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -112,59 +121,137 @@ def _shingles(words: np.ndarray, width: int) -> np.ndarray:
     return mixed(full)
 
 
+def _least_of_runs(values: np.ndarray, count: int) -> np.ndarray:
+    """The least of every ``count`` neighbours."""
+    size = 1
+    while size < count:
+        step = min(size, count - size)
+        values = np.minimum(values[:-step], values[step:])
+        size += step
+    return values
+
+
+def _blocks(length: int) -> tuple[int, int]:
+    """``(block, blocks)``: windows of so many blocks, one from each block on, of which one covers any run of ``length``.
+
+    Blocks grow by a half or a third, so that notices of similar length share windows.
+    """
+    if length <= _SHORT:
+        return 1, length
+    block = 2
+    while 4 * block + 1 < length:
+        block = block * 3 // 2 if block & (block - 1) == 0 else block * 4 // 3
+    return block, 5
+
+
+class _Windows:
+    """The bands of all notices that are looked for in windows of one length."""
+
+    def __init__(self, block: int, blocks: int):
+        self.block, self.blocks = block, blocks
+        self.notices: list[tuple[int, np.ndarray]] = []
+        self.bands = 1
+
+    def add(self, number: int, shingles: np.ndarray) -> None:
+        self.notices.append((number, shingles))
+        held = int(np.ceil(LEAST_CONTAINMENT * len(shingles)))
+        alike = held / (len(shingles) + self.block * self.blocks - held)
+        if alike < 1:
+            self.bands = max(self.bands, int(np.ceil(np.log(MOST_MISSED) / np.log(1 - alike))))
+
+    def prepare(self) -> None:
+        """Sort the least hashes of the notices, for each band, with a small table that turns most windows away."""
+        self.numbers = np.array([number for number, _ in self.notices])
+        self.known = []
+        for factor in _BAND_FACTORS[: self.bands]:
+            least = np.array([(s * factor).min() for _, s in self.notices])
+            order, table = np.argsort(least, kind="stable"), np.zeros(_TABLE, bool)
+            table[least % np.uint64(_TABLE)] = True
+            self.known.append((least[order], self.numbers[order], table))
+
+    def met(self, band: int, least: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """``(window, notice)`` wherever the least hash of a window is that of a notice."""
+        known, numbers, table = self.known[band]
+        at = np.flatnonzero(table[least % np.uint64(_TABLE)])
+        start, end = np.searchsorted(known, least[at], "left"), np.searchsorted(known, least[at], "right")
+        which, inside = _ranges(start, end)
+        return at[which], numbers[inside]
+
+
+def _ranges(start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``(i, value)`` for each value from ``start[i]`` up to ``end[i]``, the end left out."""
+    sizes = end - start
+    which = np.repeat(np.arange(len(sizes)), sizes)
+    return which, np.arange(len(which)) - np.repeat(np.cumsum(sizes) - sizes - start, sizes)
+
+
 class NoticeFinder:
     """Finds ``notices`` of (license, text) or (license, text, mark): a mark is a text that must be held as a whole."""
 
     def __init__(self, notices: list[tuple[str, ...]]):
         self.names: list[str | None] = []
         self.marks: list[int] = []
-        sets, widths = [], set()
+        self.sets: list[np.ndarray] = []
+        self.widths: list[int] = []
+        windows: dict[int, dict[tuple[int, int], _Windows]] = {}
         for name, *texts in notices:
             for i, text in enumerate(texts):
                 words = _words(pa.array([text]))[0]
                 if not len(words):
                     raise ValueError(f"a license notice needs words: {text!r}")
-                widths.add(min(WIDTH, len(words)))
-                sets.append(np.unique(_shingles(words, min(WIDTH, len(words)))))
+                width = min(WIDTH, len(words))
+                shingles = _shingles(words, width)
+                shape = _blocks(len(shingles))
+                windows.setdefault(width, {}).setdefault(shape, _Windows(*shape)).add(len(self.sets), np.unique(shingles))
+                self.sets.append(np.unique(shingles))
+                self.widths.append(width)
                 self.names.append(None if i else name)
-                self.marks.append(len(sets) if len(texts) > i + 1 else -1)
-        self.widths = sorted(widths)
-        self.sizes = np.array([len(s) for s in sets])
-        owner, every = np.repeat(np.arange(len(sets)), self.sizes), np.concatenate(sets)
-        order = np.argsort(every, kind="stable")
-        self.owner = owner[order]
-        self.known, start = np.unique(every[order], return_index=True)
-        self.start = np.r_[start, len(every)]
-        self.places = [np.searchsorted(self.known, s) for s in sets]
+                self.marks.append(len(self.sets) if len(texts) > i + 1 else -1)
+        self.windows = {width: sorted(shapes.values(), key=lambda w: w.block) for width, shapes in windows.items()}
+        for shapes in self.windows.values():
+            for shape in shapes:
+                shape.prepare()
+
+    def retrieve(self, words: np.ndarray, first: np.ndarray) -> list[tuple[int, int]]:
+        """``(text, notice)`` wherever a window that reaches into a text shares a band with a notice."""
+        pairs = [np.zeros(0, np.int64)]
+        for width, shapes in self.windows.items():
+            shingles = _shingles(words, width)
+            for band in range(max(s.bands for s in shapes) if len(shingles) else 0):
+                least = {1: shingles * _BAND_FACTORS[band]}
+                for shape in shapes:
+                    if band < shape.bands:
+                        blocks = np.append(self._least_of_blocks(least, shape.block), np.full(shape.blocks - 1, _NONE))
+                        at, notice = shape.met(band, _least_of_runs(blocks, shape.blocks))
+                        start = at * shape.block
+                        end = np.minimum(start + shape.block * shape.blocks, len(shingles)) - 1
+                        which, text = _ranges(np.searchsorted(first, start, "right") - 1, np.searchsorted(first, end, "right"))
+                        pairs.append(np.unique(text * len(self.sets) + notice[which]))
+        return [divmod(pair, len(self.sets)) for pair in np.unique(np.concatenate(pairs)).tolist()]
+
+    def _least_of_blocks(self, least: dict[int, np.ndarray], block: int) -> np.ndarray:
+        """The least hash of each block, from those of its halves or thirds; ``least`` keeps all that are known."""
+        if block not in least:
+            parts = 3 if block == 3 else 2
+            smaller = self._least_of_blocks(least, block // parts)
+            smaller = np.append(smaller, np.full(-len(smaller) % parts, _NONE))
+            least[block] = np.minimum.reduce([smaller[i::parts] for i in range(parts)])
+        return least[block]
 
     def find(self, texts: pa.Array) -> dict[tuple[int, str], float]:
         """The greatest containment for each text (by index) and license found in it."""
         words, first = _words(texts)
-        table = np.zeros(1 << _TABLE_BITS, bool)
-        table[self.known >> np.uint64(64 - _TABLE_BITS)] = True
-        met = []
-        for width in self.widths:
-            shingles = _shingles(words, width)
-            at = np.flatnonzero(table[shingles >> np.uint64(64 - _TABLE_BITS)])
-            place = np.minimum(np.searchsorted(self.known, shingles[at]), len(self.known) - 1)
-            text = np.searchsorted(first, at, "right") - 1
-            # Shingles that would run into the next text are none.
-            held = (self.known[place] == shingles[at]) & (at + width <= first[np.minimum(text + 1, len(texts))])
-            met.append(np.stack([text[held], place[held], at[held]]))
-        text, place, at = np.concatenate(met, axis=1)
-        order = np.argsort(text, kind="stable")
-        text, place, at = text[order], place[order], at[order]
-        ends = np.searchsorted(text, np.arange(len(texts) + 1))
-        once_text, once_place = np.divmod(np.unique(text * len(self.known) + place), len(self.known))
-        uses = self.start[once_place + 1] - self.start[once_place]
-        owner = self.owner[np.repeat(self.start[once_place] - np.cumsum(uses) + uses, uses) + np.arange(uses.sum())]
-        pairs, counts = np.unique(np.repeat(once_text, uses) * len(self.sizes) + owner, return_counts=True)
-        enough = pairs[counts >= LEAST_CONTAINMENT * self.sizes[pairs % len(self.sizes)]]
         held: dict[tuple[int, int], float] = {}
-        for i, number in zip(*(x.tolist() for x in np.divmod(enough, len(self.sizes))), strict=True):
-            part = slice(ends[i], ends[i + 1])
-            own = np.isin(place[part], self.places[number])
-            share = self._closest(place[part][own], at[part][own] - first[i], int(self.sizes[number]))
+        last, shingles = -1, {}
+        for i, number in self.retrieve(words, first):
+            if i != last:
+                last, shingles = i, {}
+            width, notice = self.widths[number], self.sets[number]
+            if width not in shingles:
+                shingles[width] = _shingles(words[first[i] : first[i + 1]], width)
+            place = np.minimum(np.searchsorted(notice, shingles[width]), len(notice) - 1)
+            at = np.flatnonzero(notice[place] == shingles[width])
+            share = self._closest(place[at], at, len(notice)) if len(at) else 0.0
             if share >= LEAST_CONTAINMENT:
                 held[i, number] = share
         found: dict[tuple[int, str], float] = {}
@@ -177,8 +264,8 @@ class NoticeFinder:
     def _closest(self, place: np.ndarray, at: np.ndarray, size: int) -> float:
         """The largest share of a notice of ``size`` shingles in one window, from those found and where they stand."""
         window = at // size
-        inside = np.unique(np.r_[window, window + 1] * len(self.known) + np.r_[place, place])
-        return float(np.unique(inside // len(self.known), return_counts=True)[1].max()) / size
+        inside = np.unique(np.r_[window, window + 1] * size + np.r_[place, place])
+        return float(np.unique(inside // size, return_counts=True)[1].max()) / size
 
 
 def _sized(notices: tuple, least: int, most: int) -> tuple:

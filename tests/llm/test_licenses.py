@@ -82,3 +82,36 @@ def test_a_text_close_to_another_license_is_not_taken_for_it(finder):
     alike = texts["CC-BY-4.0"].replace("Attribution 4.0", "Attribution-ShareAlike 4.0").replace("Attribution\n4.0", "Attribution-ShareAlike 4.0")
     found = finder.find(pa.array([affero, alike]))
     assert {name for at, name in found if at == 0} == {"AGPL"} and {name for at, name in found if at == 1} == {"CC-BY-SA-4.0"}
+
+
+def share_in_windows(text: str, notice: str) -> float:
+    """The largest share of the notice's shingles in a window of twice as many, windows overlapping by half."""
+    own, known = [x for x in words(text.replace("licence", "license")) if x], [x for x in words(notice.replace("licence", "license")) if x]
+    width = min(5, len(known))
+    wanted = {tuple(known[i : i + width]) for i in range(len(known) - width + 1)}
+    found: dict = {}
+    for i in range(len(own) - width + 1):
+        if tuple(own[i : i + width]) in wanted:
+            for window in (i // len(wanted), i // len(wanted) + 1):
+                found.setdefault(window, set()).add(tuple(own[i : i + width]))
+    return max(map(len, found.values()), default=0) / len(wanted)
+
+
+def test_bands_retrieve_altered_whole_texts():
+    """Whole licenses with words changed at random, between other words, against every notice compared in full."""
+    rng = random.Random(4)
+    notices = [(name, text) for name, text, *_ in license_texts()] + list(NOTICES[:14])
+    finder = NoticeFinder(notices)
+    texts = []
+    for _, text in notices * 2:
+        changed = [w if rng.random() > 0.03 else "changed" for w in text.split()]
+        texts.append(" ".join(rng.choices("the a license software of".split(), k=rng.randint(0, 400)) + changed + ["end"] * rng.randint(0, 50)))
+    expected: dict = {}
+    for i, text in enumerate(texts):
+        for name, notice in notices:
+            share = share_in_windows(text, notice)
+            if share >= 0.8:
+                expected[i, name] = max(share, expected.get((i, name), 0))
+    found = finder.find(pa.array(texts))
+    assert len(expected) > 50 and found.items() <= expected.items()
+    assert len(found) >= 0.99 * len(expected)
