@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caretrail.operators import cooccurrence, quality, readings, stays
+from caretrail.operators import cooccurrence, prevalence, quality, readings, stays
 from caretrail.plans import duckdb_text
 from caretrail.schemas import RESOURCE_TABLES
 from caretrail.session import read_table
@@ -29,6 +29,11 @@ def diagnosis_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cooccurrence.diagnosis_pairs(read_table(spark, tables_dir, "fhir_condition"))
 
 
+def diagnosis_prevalence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Patients newly diagnosed and patients living with each diagnosis, month by month."""
+    return prevalence.diagnosis_prevalence(prevalence.dated_conditions(read_table(spark, tables_dir, "fhir_condition")))
+
+
 def latest_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The most recent value of every kind of measurement for each patient."""
     return readings.latest_readings(read_table(spark, tables_dir, "fhir_observation"))
@@ -100,6 +105,24 @@ SELECT condition_a, condition_b, patients, x.n AS patients_a, y.n AS patients_b
 FROM pairs JOIN totals x ON x.text = condition_a JOIN totals y ON y.text = condition_b
 """
 
+_DATED_CONDITIONS = f"""
+dated AS (
+  SELECT subject.reference AS patient, code.text AS condition, {_D.instant('"onsetDateTime"')} AS s, {_D.instant('"abatementDateTime"')} AS e
+  FROM {_latest('fhir_condition')} WHERE subject.reference IS NOT NULL AND code.text IS NOT NULL AND {_D.instant('"onsetDateTime"')} IS NOT NULL
+)"""
+
+DIAGNOSIS_PREVALENCE_SQL = f"""
+WITH {_DATED_CONDITIONS}, spans AS (
+  SELECT patient, condition, date_trunc('month', s) AS s, CASE WHEN e >= s THEN date_trunc('month', e) END AS e FROM dated
+), firsts AS (SELECT patient, condition, MIN(s) AS s FROM spans GROUP BY 1, 2), months AS (
+  SELECT condition, unnest(range(CAST(MIN(s) AS TIMESTAMP), CAST((SELECT MAX(s) FROM spans) AS TIMESTAMP) + INTERVAL 1 DAY, INTERVAL 1 MONTH)) AS month FROM spans GROUP BY 1
+), active AS (
+  SELECT m.condition, m.month, COUNT(DISTINCT patient) AS n FROM months m JOIN spans x ON x.condition = m.condition AND m.month >= x.s AND (x.e IS NULL OR m.month <= x.e) GROUP BY 1, 2
+), started AS (SELECT condition, s AS month, COUNT(*) AS n FROM firsts GROUP BY 1, 2)
+SELECT m.condition, CAST(m.month AS DATE) AS month, COALESCE(b.n, 0) AS new_patients, COALESCE(a.n, 0) AS active_patients
+FROM months m LEFT JOIN active a ON a.condition = m.condition AND a.month = m.month LEFT JOIN started b ON b.condition = m.condition AND b.month = m.month
+"""
+
 LATEST_READINGS_SQL = f"""
 WITH o AS (SELECT subject.reference AS patient_id, {_D.instant('effectiveDateTime')} AS measured_at, * FROM {_latest('fhir_observation')}), r AS (
   SELECT patient_id, measured_at, code.text AS measurement, valueQuantity.value AS value, valueQuantity.unit AS unit FROM o

@@ -23,7 +23,7 @@ from caretrail.plans import nested as nested_sql
 from caretrail.plans.nested import REPORT_DATE, export_report_set, report_set
 from caretrail.schemas import KEPT_TYPES, RESOURCE_TABLES, nested_struct_ddl
 from caretrail.session import job_dir, read_table, run_concurrently, spread, staged
-from caretrail.sources import export, files, routing
+from caretrail.sources import catalog, export, files, inferred, routing
 from caretrail.sources.files import QUARANTINE
 
 
@@ -83,6 +83,44 @@ def export_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table_counts(spark, by_type, KEPT_TYPES, "resource_type")
 
 
+#: Name of the table of unreadable lines; resource types have no underscore, so it is never one of theirs.
+UNREADABLE_LINES = "unreadable_lines"
+
+
+def catalog_export(lines: DataFrame, database: str, home: str) -> DataFrame:
+    """Turn export lines into typed tables of ``database``, one for each resource type found, columns inferred.
+
+    Returns (table_name, column_name, kind, filled, row_count) for every column that holds a value. A type is a
+    string of the letters A to Z, and types that differ only in case share a table; other resources get none. Lines
+    that hold no JSON object go to the table ``unreadable_lines``. All tables are written before the first name changes;
+    a rerun replaces them. ``home`` is where the database is made if it is absent.
+    """
+    spark = lines.sparkSession
+    folder = catalog.new_folder(spark, database, home)
+    rows = export.parsed_lines(lines).select("path", "line_number", "reason", inferred.table_name(F.col("resource_type")).alias("table"), "resource")
+    with staged(rows.sortWithinPartitions("table"), folder) as stage:
+        columns: dict[str, list[inferred.InferredColumn]] = {}
+        for column in inferred.infer_columns(stage.where("table is not null")):
+            columns.setdefault(column.table, []).append(column)
+        tables = {name: inferred.inferred_table(stage.where(F.col("table") == name), held) for name, held in columns.items()}
+        tables[UNREADABLE_LINES] = stage.where("reason is not null").select("path", "line_number", "reason")
+        paths = {name: os.path.join(folder, name) for name in tables}
+        run_concurrently([partial(files.write_table, df, paths[name]) for name, df in tables.items()])
+    catalog.point_names(spark, database, paths)
+    profile = [(c.table, c.key, c.kind, c.filled) for held in columns.values() for c in held]
+    found = spark.createDataFrame(profile, "table_name string, column_name string, kind string, filled bigint")
+    counts = spark.createDataFrame([], "table_name string, row_count bigint")
+    for name in columns:
+        counts = counts.unionByName(spark.table(f"{database}.{name}").agg(F.count("*").alias("row_count")).withColumn("table_name", F.lit(name)))
+    return found.join(counts, "table_name").select("table_name", "column_name", "kind", "filled", "row_count")
+
+
+def catalog_export_tables(spark: SparkSession, tables_dir: str, database: str = "clinical_export") -> DataFrame:
+    """Typed tables of all exported resource types in ``database``, with the columns found in them."""
+    home = os.path.join(job_dir(spark, "catalog_export_tables", tables_dir), f"{database}.db")
+    return catalog_export(_lines(spark, tables_dir), database, home)
+
+
 def discover_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top-level fields of exported resources per type, with their JSON kinds and frequency."""
     return export.discover_schema(export.export_resources(_lines(spark, tables_dir)))
@@ -191,6 +229,21 @@ SELECT rt AS resource_type, k AS field,
 FROM fields GROUP BY 1, 2, 3
 """
 
+CATALOG_EXPORT_TABLES_SQL = f"""
+WITH {_LINES}, named AS (
+  SELECT lower(rt) AS t, v, row_number() OVER () AS n FROM resources WHERE json_type(v, '$.resourceType') = 'VARCHAR' AND regexp_full_match(rt, '[A-Za-z]+')
+), fields AS (SELECT t, n, v, unnest(json_keys(v)) AS k FROM named), kinds AS (
+  SELECT t, n, translate(k, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS c,
+    CASE json_type(v, '$."' || replace(k, '"', '\\"') || '"')
+      WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' WHEN 'VARCHAR' THEN 'string'
+      WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null' ELSE 'number' END AS kind
+  FROM fields
+)
+SELECT t AS table_name, c AS column_name, CASE WHEN MIN(kind) = MAX(kind) THEN MIN(kind) ELSE 'mixed' END AS kind,
+  COUNT(DISTINCT n) AS filled, (SELECT COUNT(*) FROM named WHERE named.t = kinds.t) AS row_count
+FROM kinds WHERE kind <> 'null' GROUP BY t, c
+"""
+
 EXPORT_FLAT_COMORBIDITY_SQL = f"""
 WITH c AS (
   SELECT replace(coalesce(subject.reference, ''), 'Patient/', '') AS patient_id, COUNT(DISTINCT code.text) AS n

@@ -7,12 +7,12 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from caretrail.operators import cooccurrence, quality, readings, stays
+from caretrail.operators import cooccurrence, prevalence, quality, readings, stays
 from caretrail.plans import cohorts
 from caretrail.schemas import nested_schema
 from tests.compare import assert_same
 
-JOBS = ["readmission_rate", "inpatient_census", "diagnosis_pairs", "latest_readings", "check_patient_references"]
+JOBS = ["readmission_rate", "inpatient_census", "diagnosis_pairs", "diagnosis_prevalence", "latest_readings", "check_patient_references"]
 
 
 @pytest.mark.parametrize("name", JOBS)
@@ -93,3 +93,22 @@ def test_references_that_lead_nowhere(spark):
     rows = spark.createDataFrame([("1", "Patient/a"), ("2", "Patient/A"), ("2", "Patient/A"), ("3", ""), ("4", None), ("5", "a")], "id string, ref string")
     found = sorted(map(tuple, quality.check_references(rows, "ref", patients).collect()), key=str)
     assert found == [("2", "Patient/A", "unknown"), ("2", "Patient/A", "unknown"), ("3", "", "unknown"), ("4", None, "missing"), ("5", "a", "unknown")]
+
+
+def test_prevalence_merges_spans_and_fills_gaps(spark):
+    rows = [
+        ("a", "1", "p", "x", "2024-01-15", "2024-02-01T00:30:00+01:00"),  # ends in January by UTC
+        ("b", "1", "p", "x", "2024-01-20", "2024-01-21"), ("b", "1", "p", "x", "2024-01-20", "2024-01-21"),
+        ("c", "1", "p", "x", "2024-04-02", "2024-05-01"), ("d", "1", "p", "x", "2024-04-03", "2024-04-09"),
+        ("e", "1", "q", "x", "2024-04-01", "2024-03-01"),  # ends before it starts, so never
+        ("f", "1", "q", "y", "2024-06-30", "later"), ("g", "1", "q", None, "2020-01-01", None), ("h", "1", "q", "x", "soon", None),
+        ("i", "1", "r", "x", "2024-02-01", None), ("i", "2", None, "x", "2024-02-01", None),  # taken back by a later version
+    ]
+    made = [{"id": i, "meta": {"versionId": v}, "subject": {"reference": p}, "code": {"text": c}, "onsetDateTime": s, "abatementDateTime": e} for i, v, p, c, s, e in rows]
+    conditions = spark.createDataFrame(made, nested_schema("Condition"))
+    found = prevalence.diagnosis_prevalence(prevalence.dated_conditions(conditions)).orderBy("condition", "month").collect()
+    month = lambda n: dt.date(2024, n, 1)
+    assert [tuple(r) for r in found] == [
+        ("x", month(1), 1, 1), ("x", month(2), 0, 0), ("x", month(3), 0, 0), ("x", month(4), 1, 2), ("x", month(5), 0, 2), ("x", month(6), 0, 1), ("y", month(6), 1, 1),
+    ]
+    assert prevalence.diagnosis_prevalence(prevalence.dated_conditions(conditions.where("false"))).collect() == []
