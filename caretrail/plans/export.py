@@ -149,12 +149,14 @@ def export_to_reports_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dump_resources(tables: dict[str, DataFrame], folder: str) -> None:
     """Write every row of the nested tables as one JSON object per line, a folder per type.
 
-    NULL fields are left out; values survive, while key order and number formatting may change.
+    NULL fields are left out; values survive, while key order and number formatting may change. Tables that keep
+    whole resources in a variant column ``resource`` are dumped from it, so their lines are those that were loaded.
     """
     dumped = None
     for resource_type, table in RESOURCE_TABLES.items():
         df = tables[table]
-        row = F.to_json(F.struct(*[F.col(c) for c in df.columns]))
+        whole = dict(df.dtypes).get("resource") == "variant"
+        row = F.to_json("resource" if whole else F.struct(*[F.col(c) for c in df.columns]))
         part = df.select(F.lit(resource_type).alias("resource_type"), row.alias("value"))
         dumped = part if dumped is None else dumped.unionByName(part)
     dumped.write.mode("overwrite").partitionBy("resource_type").text(folder)

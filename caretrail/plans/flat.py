@@ -20,7 +20,7 @@ from caretrail.plans import duckdb_text
 from caretrail.plans.nested import REPORT_DATE
 from caretrail.schemas import FLAT_TABLES, KEPT_TYPES
 from caretrail.session import checkpointed, job_dir, read_table, run_concurrently, spread, staged
-from caretrail.sources import bundles, catalog, files, routing
+from caretrail.sources import bundle_export, bundles, catalog, files, routing
 from caretrail.sources.files import QUARANTINE
 
 
@@ -96,6 +96,11 @@ def read_bundles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bundles.read_bundles(_bundle_files(spark, tables_dir), job_dir(spark, "read_bundles", tables_dir))[0]
 
 
+def bundles_to_bulk_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write bundle files as a bulk export with references by type and id; one row for each line written."""
+    return bundle_export.export_bundles(_bundle_files(spark, tables_dir), job_dir(spark, "bundles_to_bulk_export", tables_dir))[0]
+
+
 def bundle_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bundle files that are not valid JSON."""
     return bundles.bundle_quarantine(_bundle_files(spark, tables_dir))
@@ -458,3 +463,22 @@ PUBLISH_FLAT_WAREHOUSE_SQL = _with_flat(" UNION ALL ".join(
     [f"SELECT '{name}' AS name, 'table' AS kind, COUNT(*) AS row_count FROM {name}" for name in _FLAT]
     + [f"SELECT '{name}', 'report', COUNT(*) FROM ({sql})" for name, sql in {**_FLAT_REPORTS, "high_utilizers": _FLAT_REPORTS["repeat_visits"]}.items()]
 ))
+
+BUNDLES_TO_BULK_EXPORT_SQL = f"""
+WITH {_RESOURCES}, targets AS (
+  SELECT path, json_extract_string(e, '$.fullUrl') AS ref,
+    arg_min(json_extract_string(e, '$.resource.resourceType') || '/' || json_extract_string(e, '$.resource.id'), entry_index) AS target
+  FROM entries WHERE json_type(e, '$.fullUrl') = 'VARCHAR' AND json_type(e, '$.resource.resourceType') = 'VARCHAR' AND json_type(e, '$.resource.id') = 'VARCHAR'
+  GROUP BY 1, 2
+), lines AS (
+  SELECT path, entry_index, rt, json_extract_string(r, '$.id') AS id,
+    coalesce(json_extract_string(r, '$.subject.reference'), json_extract_string(r, '$.patient.reference')) AS patient,
+    regexp_extract_all(CAST(json(r) AS VARCHAR), '"reference":"([^"]*)"', 1) AS refs
+  FROM resources WHERE json_type(r, '$.resourceType') = 'VARCHAR'
+), changed AS (
+  SELECT path, entry_index, COUNT(*) AS n FROM (SELECT path, entry_index, unnest(refs) AS ref FROM lines) JOIN targets USING (path, ref) WHERE ref <> target GROUP BY 1, 2
+)
+SELECT l.path, l.entry_index, rt AS resource_type, id AS resource_id, coalesce(t.target, patient) AS patient_reference,
+  coalesce(c.n, 0) AS rewritten, len(refs) - coalesce(c.n, 0) AS unresolved
+FROM lines l LEFT JOIN targets t ON t.path = l.path AND t.ref = l.patient LEFT JOIN changed c ON c.path = l.path AND c.entry_index = l.entry_index
+"""
