@@ -30,6 +30,9 @@ from caretrail.llm.components import components
 from caretrail.llm.words import in_pieces, mixed, shingle_sets
 from caretrail.session import checkpointed
 
+#: Shingles that meet in one group, about, whatever the size of the corpus; one takes some 30 bytes of a task's memory.
+GROUP_SHINGLES = 4_000_000
+
 
 def _fingerprint(shingles: np.ndarray) -> int:
     """A signed 64-bit key of a set, the same for equal sets."""
@@ -222,7 +225,8 @@ def near_duplicates(
     sizes = checkpointed(set_sizes(texts, width))
     sets = sizes.where("set_key is not null").groupBy("set_key").agg(F.first("n_shingles").alias("n"), F.min("id").alias("first_id"))
 
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    total = sizes.agg(F.sum("n_shingles")).first()[0] or 0
+    buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-total // GROUP_SHINGLES))
     needed = F.ceil(F.col("n") * percent / 100).cast("int")
     shared = checkpointed(
         shared_shingles(texts, width, buckets).join(sets.select("set_key", "n"), "set_key").where(F.size("shingles") >= needed)
