@@ -82,12 +82,16 @@ def documents_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def documents_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Counts and a verdict for every document; documents labelled as good, unless held out, are the trusted ones."""
+    """Counts and a verdict for every document; documents labelled as good, unless held out, are the trusted ones.
+
+    Labels of documents that are not held out also set the threshold.
+    """
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    trusted = read_table(spark, tables_dir, "labels").where(~held_out(F.col("doc_id")) & (F.col("quality") == 1))
-    ratios = quality.log_ratios(docs.withColumnRenamed("doc_id", "id"), trusted.select(F.col("doc_id").alias("id")))
+    texts = docs.withColumnRenamed("doc_id", "id")
+    labels = read_table(spark, tables_dir, "labels").where(~held_out(F.col("doc_id"))).select(F.col("doc_id").alias("id"), (F.col("quality") == 1).alias("good"))
+    ratios = quality.log_ratios(texts, labels.where("good").select("id"))
     columns = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "log_ratio"]
-    return quality.quality(docs, ratios).select(*columns)
+    return quality.quality(docs, ratios, quality.least_ratio(texts, labels, ratios)).select(*columns)
 
 
 #: The vocabulary of the piece counts, a file in the folder that TOKENIZER_DIR names.

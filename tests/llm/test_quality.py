@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import math
 import os
 import random
 import re
@@ -7,7 +8,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from caretrail.llm.quality import BUCKETS, log_ratios, quality
+from caretrail.llm.quality import BUCKETS, least_ratio, log_ratios, mean_log_ratio, quality
 from caretrail.llm.queries import documents_quality
 from tests.conftest import data_dir
 
@@ -43,6 +44,27 @@ def test_ratio_tells_good_texts_from_others(spark):
     scores = {r.id: r.log_ratio for r in quality(docs, ratios).collect()}
     assert min(scores[i] for i in range(1, 40, 2)) > 0 > max(scores[i] for i in range(0, 40, 2))
     assert set(log_ratios(docs, docs.where("false").select("id"))) == {0.0}
+    labels = docs.selectExpr("id", "id % 2 = 1 as good").union(docs.selectExpr("null", "true"))
+    least = least_ratio(docs, labels, ratios)
+    assert max(scores[i] for i in range(0, 40, 2)) < least < min(scores[i] for i in range(1, 40, 2))
+    assert least_ratio(docs, labels.where("good"), ratios) == least_ratio(docs, labels.where("false"), ratios) == 0
+
+
+def test_log_ratios_equal_those_of_plain_counts(spark):
+    """Without hashing, each word and pair of few has a bucket of its own, so plain counters give the same means."""
+    rows = [(0, "a b a"), (1, "a c"), (2, None), (3, "b b b c"), (4, ""), (4, "a b a")]
+    docs = spark.createDataFrame(rows, "id long, text string")
+    items = lambda text: [*(w := (text or "").split()), *zip(w, w[1:], strict=False)]
+    raw, target = Counter(x for _, t in rows for x in items(t)), Counter(x for i, t in rows if i in (0, 3) for x in items(t))
+
+    def ratio(item) -> float:
+        share = (raw[item] + 1) / (sum(raw.values()) + BUCKETS)
+        return math.log((target[item] + 1000 * share) / (sum(target.values()) + 1000) / share)
+
+    ratios = log_ratios(docs, docs.where("id in (0, 3)").select("id"))
+    for r in docs.select("text", mean_log_ratio(F.col("text"), ratios).alias("ratio")).collect():
+        found = [ratio(x) for x in items(r.text)]
+        assert abs(r.ratio - sum(found) / max(1, len(found))) < 1e-12
 
 
 def test_good_documents_are_kept(spark):
