@@ -19,3 +19,13 @@ def test_edges_that_change_when_computed_again(spark):
     edges = groups.select(F.explode(F.sequence(F.lit(0), F.lit(9))).alias("i"), "id", "pick").selectExpr("id * 10 + i as a", "id * 10 + pick as b")
     rows = components(edges).collect()
     assert len(rows) == 2000 and all(r.component == r.node // 10 * 10 for r in rows)
+
+
+def test_a_long_chain_in_scrambled_order(spark, capsys):
+    """Every pass must shorten the chain, and size estimates must not multiply from one pass to the next."""
+    found = components(spark.range(60).selectExpr("xxhash64(id) as a", "xxhash64(id + 1) as b"))
+    rows = found.collect()
+    assert len(rows) == 61 and {r.component for r in rows} == {min(r.node for r in rows)}
+    found.explain(mode="cost")
+    plan = capsys.readouterr().out
+    assert "sizeInBytes=" in plan and "E+" not in plan
