@@ -3,7 +3,7 @@
 Words and word pairs are hashed to buckets. How often each bucket occurs in texts known to be good,
 and how often in all texts, gives two multinomial models. The mean logarithm of their ratio over the
 words and pairs of a text says which model it resembles, whatever its length. Every text is then kept
-or not by the same threshold, which labelled texts set; nothing is drawn at random.
+or not by the same threshold. All texts marked as good make the trusted model, and all labelled ones set the threshold.
 """
 
 from __future__ import annotations
@@ -16,10 +16,6 @@ from pyspark.sql import functions as F
 from caretrail.llm.words import SEPARATORS
 
 BUCKETS = 10_000
-#: The trusted model reads at most this many texts marked as good, those of lowest hash.
-MAX_TRUSTED_TEXTS = 20_000
-#: The threshold is set by at most this many labelled texts, those of lowest hash.
-MAX_LABELLED_TEXTS = 20_000
 #: Words of the raw corpus that the trusted model starts from, so that rare buckets say little.
 PRIOR = 1_000
 LEAST_WORDS = 50
@@ -78,18 +74,14 @@ def ngram_buckets(words: Column) -> Column:
     return F.concat(F.transform(words, lambda w: F.pmod(F.xxhash64(w), F.lit(BUCKETS)).cast("int")), pairs)
 
 
-def _bucket_counts(docs: DataFrame, name: str) -> DataFrame:
-    return docs.select(F.explode(bound(words_of(F.col("text")), ngram_buckets)).alias("bucket")).groupBy("bucket").agg(F.count("*").alias(name))
-
-
-def log_ratios(docs: DataFrame, trusted_ids: DataFrame, max_texts: int = MAX_TRUSTED_TEXTS) -> list[float]:
+def log_ratios(docs: DataFrame, trusted_ids: DataFrame) -> list[float]:
     """For each bucket the log ratio of its share in trusted texts to its share in all of ``docs(id, text)``.
 
     ``trusted_ids(id)`` says which texts are good. Without any, all ratios are 0 and so are all scores.
     """
-    chosen = trusted_ids.where("id is not null").distinct().orderBy(F.xxhash64("id"), "id").limit(max_texts)
-    target = _bucket_counts(docs.join(F.broadcast(chosen), "id"), "target")
-    counts = {r.bucket: (r.raw, r.target or 0) for r in _bucket_counts(docs, "raw").join(target, "bucket", "left").collect()}
+    marked = docs.join(trusted_ids.select("id").distinct().withColumn("trusted", F.lit(True)), "id", "left")
+    buckets = marked.select("trusted", F.explode(bound(words_of(F.col("text")), ngram_buckets)).alias("bucket"))
+    counts = {r.bucket: (r.raw, r.target) for r in buckets.groupBy("bucket").agg(F.count("*").alias("raw"), F.count("trusted").alias("target")).collect()}
     raw_total, target_total = (sum(c[i] for c in counts.values()) for i in (0, 1))
     if not target_total:
         return [0.0] * BUCKETS
@@ -107,15 +99,20 @@ def mean_log_ratio(text: Column, ratios: list[float]) -> Column:
     return bound(bound(words_of(text), ngram_buckets), total)
 
 
-def least_ratio(docs: DataFrame, labels: DataFrame, ratios: list[float], max_texts: int = MAX_LABELLED_TEXTS) -> float:
-    """The mean log ratio that parts good texts from others, from ``docs(id, text)`` and ``labels(id, good)``.
+def least_ratio(docs: DataFrame, labels: DataFrame, ratios: list[float]) -> float:
+    """The mean log ratio that parts good texts from others, from ``docs(id, text)`` and ``labels(id, good)``."""
+    return parting_ratio(quality(docs.select("id", "text"), ratios), labels)
+
+
+def parting_ratio(scored: DataFrame, labels: DataFrame) -> float:
+    """The mean log ratio that parts good texts from others, from rows of ``quality`` with an ``id`` and ``labels(id, good)``.
 
     Of all steps of a thousandth it is the one where the shares of good texts below and of others above sum to least,
     the middle one if several do. Texts that fail by their counts alone say nothing. Without texts of both kinds it
     is 0, where a text is as likely under either model.
     """
-    chosen = labels.where("id is not null and good is not null").distinct().orderBy(F.xxhash64("id"), "id", "good").limit(max_texts)
-    scored = quality(docs.select("id", "text").join(F.broadcast(chosen), "id"), ratios).where("not base_failed").select("good", F.floor(1000 * F.col("log_ratio")).alias("step"))
+    steps = scored.where("not base_failed").select("id", F.floor(1000 * F.col("log_ratio")).alias("step"))
+    scored = steps.join(labels.where("id is not null and good is not null").select("id", "good").distinct(), "id")
     counts = {r.step: (r.good, r.other) for r in scored.groupBy("step").agg(F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("other")).collect()}
     good, other = (sum(c[i] for c in counts.values()) for i in (0, 1))
     if not good or not other:
@@ -128,6 +125,11 @@ def least_ratio(docs: DataFrame, labels: DataFrame, ratios: list[float], max_tex
     return best[len(best) // 2] / 1000
 
 
+def passes(least: float) -> Column:
+    """Whether a text is kept: it doesn't fail by its counts, and its log ratio is ``least`` or more."""
+    return ~F.col("base_failed") & (F.col("log_ratio") >= least)
+
+
 def quality(docs: DataFrame, ratios: list[float], least: float = 0.0, text_column: str = "text") -> DataFrame:
     """``docs`` with the counts, ``base_failed``, ``log_ratio`` and ``kept`` in place of the text.
 
@@ -140,5 +142,5 @@ def quality(docs: DataFrame, ratios: list[float], least: float = 0.0, text_colum
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
     return (
         counted.select(*rest, "counts.*", "log_ratio").withColumn("base_failed", failed)
-        .withColumn("kept", ~F.col("base_failed") & (F.col("log_ratio") >= least))
+        .withColumn("kept", passes(least))
     )

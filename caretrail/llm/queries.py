@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from caretrail.llm import contamination, lexical_search, licenses, line_duplicates, minhash_copies, mixing, near_duplicates
 from caretrail.llm import piece_counts, quality, secrets, token_tables, toxicity
-from caretrail.session import job_dir, read_table, shared_dir
+from caretrail.session import job_dir, read_table, shared_dir, stored
 
 
 def held_out(doc_id: Column) -> Column:
@@ -86,12 +86,13 @@ def documents_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Labels of documents that are not held out also set the threshold.
     """
-    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    texts = docs.withColumnRenamed("doc_id", "id")
+    texts = read_table(spark, tables_dir, "documents").select(F.col("doc_id").alias("id"), "text")
     labels = read_table(spark, tables_dir, "labels").where(~held_out(F.col("doc_id"))).select(F.col("doc_id").alias("id"), (F.col("quality") == 1).alias("good"))
     ratios = quality.log_ratios(texts, labels.where("good").select("id"))
+    # Every text is scored once: the threshold and the verdicts both read the stored scores.
+    scored = stored(quality.quality(texts, ratios))
     columns = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "log_ratio"]
-    return quality.quality(docs, ratios, quality.least_ratio(texts, labels, ratios)).select(*columns)
+    return scored.withColumn("kept", quality.passes(quality.parting_ratio(scored, labels))).withColumnRenamed("id", "doc_id").select(*columns)
 
 
 #: The vocabulary of the piece counts, a file in the folder that TOKENIZER_DIR names.

@@ -8,7 +8,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from caretrail.llm.quality import BUCKETS, least_ratio, log_ratios, mean_log_ratio, quality
+from caretrail.llm.quality import BUCKETS, least_ratio, log_ratios, mean_log_ratio, parting_ratio, quality
 from caretrail.llm.queries import documents_quality
 from tests.conftest import data_dir
 
@@ -67,6 +67,21 @@ def test_log_ratios_equal_those_of_plain_counts(spark):
         assert abs(r.ratio - sum(found) / max(1, len(found))) < 1e-12
 
 
+def test_all_labelled_texts_count(spark):
+    """However many texts are labelled, each one adds to the model and to the threshold."""
+    docs = spark.range(30_000).selectExpr("id", "concat('w', id % 7, ' x') as text")
+    ratios = log_ratios(docs, docs.select("id"))
+    target, raw = 90_000, 90_000 + BUCKETS
+    share = (30_000 + 1) / raw  # of the word that all texts hold
+    assert any(abs(x - math.log((30_000 + 1000 * share) / (target + 1000) / share)) < 1e-12 for x in ratios)
+    scored = spark.range(30_000).selectExpr("id", "false as base_failed", "if(id = 0, -1.0d, id / 30000) as log_ratio")
+    # Only one text is bad, and only one good text stands below the others.
+    for bad in range(0, 30_000, 7_500):
+        labels = scored.selectExpr("id", f"id <> {bad} as good")
+        least = parting_ratio(scored, labels)
+        assert (least < 0.001) if bad == 0 else least != 0
+
+
 def test_good_documents_are_kept(spark):
     labels = spark.read.parquet(os.path.join(data_dir("sf0.1"), "labels.parquet"))
     rows = documents_quality(spark, data_dir("sf0.1")).join(labels, "doc_id").where("not base_failed")
