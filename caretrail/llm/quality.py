@@ -18,6 +18,8 @@ from caretrail.llm.words import SEPARATORS
 BUCKETS = 10_000
 #: Words of the raw corpus that the trusted model starts from, so that rare buckets say little.
 PRIOR = 1_000
+#: Bits that ids are hashed to, to tell most texts that aren't trusted without sending them anywhere; 8 MB.
+ID_BITS = 1 << 26
 LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
 
@@ -74,13 +76,29 @@ def ngram_buckets(words: Column) -> Column:
     return F.concat(F.transform(words, lambda w: F.pmod(F.xxhash64(w), F.lit(BUCKETS)).cast("int")), pairs)
 
 
+def mark_trusted(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
+    """``docs`` with ``trusted``: true if ``trusted_ids(id)`` has the id, else null.
+
+    The ids are hashed to a bitmap of ``ID_BITS`` bits that every task gets. Only texts whose bit is set are
+    shuffled to meet their ids; the others stay where they are.
+    """
+    ids = trusted_ids.select("id").distinct()
+    bit = F.pmod(F.xxhash64("id"), F.lit(ID_BITS)) + 1
+    place = F.bitmap_bit_position(bit)
+    bitmap = ids.groupBy(F.bitmap_bucket_number(bit).alias("bucket")).agg(F.bitmap_construct_agg(place).alias("bits"))
+    byte = F.conv(F.hex(F.substring("bits", (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    is_set = (F.bitmap_bucket_number(bit) == F.col("bucket")) & (F.getbit(byte, (place % 8).cast("int")) == 1)
+    bitmap = F.broadcast(bitmap)
+    met = docs.join(bitmap, is_set, "left_semi").join(ids.withColumn("trusted", F.lit(True)), "id", "left")
+    return met.unionByName(docs.join(bitmap, is_set, "left_anti"), allowMissingColumns=True)
+
+
 def log_ratios(docs: DataFrame, trusted_ids: DataFrame) -> list[float]:
     """For each bucket the log ratio of its share in trusted texts to its share in all of ``docs(id, text)``.
 
     ``trusted_ids(id)`` says which texts are good. Without any, all ratios are 0 and so are all scores.
     """
-    marked = docs.join(trusted_ids.select("id").distinct().withColumn("trusted", F.lit(True)), "id", "left")
-    buckets = marked.select("trusted", F.explode(bound(words_of(F.col("text")), ngram_buckets)).alias("bucket"))
+    buckets = mark_trusted(docs, trusted_ids).select("trusted", F.explode(bound(words_of(F.col("text")), ngram_buckets)).alias("bucket"))
     counts = {r.bucket: (r.raw, r.target) for r in buckets.groupBy("bucket").agg(F.count("*").alias("raw"), F.count("trusted").alias("target")).collect()}
     raw_total, target_total = (sum(c[i] for c in counts.values()) for i in (0, 1))
     if not target_total:

@@ -8,7 +8,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from caretrail.llm.quality import BUCKETS, least_ratio, log_ratios, mean_log_ratio, parting_ratio, quality
+from caretrail.llm.quality import BUCKETS, ID_BITS, least_ratio, log_ratios, mark_trusted, mean_log_ratio, parting_ratio, quality
 from caretrail.llm.queries import documents_quality
 from tests.conftest import data_dir
 
@@ -67,6 +67,30 @@ def test_log_ratios_equal_those_of_plain_counts(spark):
         assert abs(r.ratio - sum(found) / max(1, len(found))) < 1e-12
 
 
+def test_only_texts_that_may_be_trusted_are_shuffled(spark, monkeypatch):
+    """Whatever the number of bits, all trusted texts are found; most others never leave their partition."""
+    docs = spark.range(3_000).selectExpr("if(id = 7, null, id div 2) as id", "concat('w', id) as text")
+    trusted = docs.where("id % 5 = 0 or id is null").select("id")
+    for bits in (1, 1_000, ID_BITS):
+        monkeypatch.setattr("caretrail.llm.quality.ID_BITS", bits)
+        marked = mark_trusted(docs, trusted)
+        rows = marked.collect()
+        assert Counter(r.text for r in rows) == Counter(f"w{i}" for i in range(3_000))
+        assert all(r.trusted == (True if r.id is not None and r.id % 5 == 0 else None) for r in rows)
+    kept = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in kept}
+    try:
+        for k, v in kept.items():
+            spark.conf.set(k, v)
+        plan = mark_trusted(docs, trusted)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert plan.count("BroadcastHashJoin") == 2 and plan.count("SortMergeJoin") == 1, plan
+    # The bitmap is met before the texts are shuffled.
+    assert plan.index("SortMergeJoin") < plan.index("BroadcastHashJoin")
+
+
 def test_all_labelled_texts_count(spark):
     """However many texts are labelled, each one adds to the model and to the threshold."""
     docs = spark.range(30_000).selectExpr("id", "concat('w', id % 7, ' x') as text")
