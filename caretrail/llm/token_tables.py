@@ -18,6 +18,7 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
@@ -30,8 +31,8 @@ PAGE_BYTES = 256 << 10
 REMEMBERED_WORDS = 200_000
 #: Words given to the tokenizer in one call.
 LEARNED_AT_ONCE = 100
-#: Bytes of text whose words are held at a time.
-PIECE_BYTES = 1 << 20
+#: Bytes of text encoded at a time. Each distinct word in them is looked at once, so more bytes take less time and more memory.
+PIECE_BYTES = 4 << 20
 #: ASCII punctuation between a letter (a to z, or one of Latin-1 in UTF-8) and white space or the end.
 #: What stands before is looked at after the first mark, as a search for marks alone is fast.
 CLOSING = re.compile(rb"[!-/:-@\[-`{-~](?:(?<=[a-z].)|(?<=\xc3[\x80-\x96\x98-\xb6\xb8-\xbf].))[!-/:-@\[-`{-~]*(?=\s|\Z)")
@@ -73,26 +74,45 @@ class WordEncoder:
             self.ends.extend((len(self.ids) + ends).tolist())
             self.ids.extend(found.ids)
 
-    def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, each closed by the end id, and the number of ids of each text."""
-        words: list[bytes] = []
-        for text in texts:
-            raw = (text or "").encode()
-            words += (raw if b"<|" in raw else CLOSING.sub(rb" \g<0>", raw.lower())).split()
-            words.append(self.END)
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words, each word closed by the end id, and the number of ids of each word."""
+        joined = pc.binary_join(pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), words), " \n ")[0].as_py().encode()
+        if b"<|" in joined:
+            parts = b" ".join(w if b"<|" in w else CLOSING.sub(rb" \g<0>", w) for w in joined.split(b" ")).split(b" ")
+        else:
+            parts = CLOSING.sub(rb" \g<0>", joined).split(b" ")
+        parts.append(self.END)
         known = len(self.number)
-        numbers = np.fromiter(map(self.number.__getitem__, words), np.int64, len(words))
+        numbers = np.fromiter(map(self.number.__getitem__, parts), np.int64, len(parts))
         missing = [*islice(reversed(self.number), len(self.number) - known)][::-1]
         self._learn(missing)
         ends, ids = np.array(self.ends), np.array(self.ids)
         starts, lengths = ends[numbers], ends[numbers + 1] - ends[numbers]
-        total = np.cumsum(lengths)
         if known > REMEMBERED_WORDS:  # the words known by now are the frequent ones; later ones go again
             for word in missing:
                 del self.number[word]
             del self.ids[self.ends[known] :], self.ends[known + 1 :]
-        flat = ids[np.repeat(starts - total + lengths, lengths) + np.arange(total[-1] if len(total) else 0)]
-        return flat, np.diff(total[numbers == 0], prepend=0)
+        return _runs(ids, starts, lengths), np.diff(np.cumsum(lengths)[numbers == 0], prepend=0)
+
+    def encode(self, texts: pa.Array | list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, each closed by the end id, and the number of ids of each text."""
+        texts = pc.fill_null(pa.array(texts, pa.string()), "")
+        split = pc.ascii_split_whitespace(pc.if_else(pc.match_substring(texts, "<|"), texts, pc.ascii_lower(texts)))
+        # Each distinct word of these texts is looked at once.
+        words = split.values.dictionary_encode()
+        ids, counts = self._encode_words(words.dictionary)
+        # After the last word of a text stands one that has the end id alone, the last of ``ids``.
+        starts, lengths = np.r_[np.cumsum(counts) - counts, len(ids) - 1], np.r_[counts - 1, 1]
+        ends = split.offsets.to_numpy()[1:]
+        numbers = np.insert(words.indices.to_numpy(), ends, len(counts))
+        total = np.cumsum(lengths[numbers])
+        return _runs(ids, starts[numbers], lengths[numbers]), np.diff(total[ends + np.arange(len(ends))], prepend=0)
+
+
+def _runs(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The values of all runs, one after the other; a run begins at ``starts`` and has ``lengths`` values."""
+    total = np.cumsum(lengths)
+    return values[np.repeat(starts - total + lengths, lengths) + np.arange(total[-1] if len(total) else 0)]
 
 
 @lru_cache(maxsize=1)
@@ -113,7 +133,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, i
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, written = _encoder(tokenizer_json, end_id), 0
         for batch in in_pieces(batches, "text", PIECE_BYTES):
-            ids, counts = encoder.encode(batch.column("text").to_pylist())
+            ids, counts = encoder.encode(batch.column("text"))
             before = written + np.cumsum(counts) - counts
             written += len(ids)
             lists = pa.ListArray.from_arrays(np.r_[0, np.cumsum(counts)].astype(np.int32), ids)

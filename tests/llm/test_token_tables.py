@@ -33,6 +33,22 @@ def test_ids_equal_those_of_whole_texts(monkeypatch):
         assert counts.tolist() == [len(x) for x in expected] and ids.tolist() == sum(expected, [])
 
 
+def test_repeated_words_are_looked_at_once(monkeypatch):
+    seen, closing = [], token_tables.CLOSING
+
+    class Watched:
+        def sub(self, by: bytes, text: bytes) -> bytes:
+            seen.append(len(text))
+            return closing.sub(by, text)
+
+    monkeypatch.setattr(token_tables, "CLOSING", Watched())
+    with open(FILE, encoding="utf-8") as file:
+        encoder = WordEncoder(file.read(), 2)
+    ids, counts = encoder.encode(["Some words, again. " * 500] * 3)
+    assert counts.tolist() == [2501] * 3 and len(ids) == 7503
+    assert 0 < sum(seen) < 100
+
+
 def test_table_reads_back_in_order(spark, tmp_path):
     texts = odd_texts()
     rows = [(i * 37 % 1000 if i else None, t, "x") for i, t in enumerate(texts)] + [(37, "again", "y")]
