@@ -14,12 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caretrail.llm.words import SEPARATORS
+from caretrail.operators.membership import part_by_keys
 
 BUCKETS = 10_000
 #: Words of the raw corpus that the trusted model starts from, so that rare buckets say little.
 PRIOR = 1_000
-#: Bits that ids are hashed to, to tell most texts that aren't trusted without sending them anywhere; 8 MB.
-ID_BITS = 1 << 26
 LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
 
@@ -79,18 +78,11 @@ def ngram_buckets(words: Column) -> Column:
 def mark_trusted(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
     """``docs`` with ``trusted``: true if ``trusted_ids(id)`` has the id, else null.
 
-    The ids are hashed to a bitmap of ``ID_BITS`` bits that every task gets. Only texts whose bit is set are
-    shuffled to meet their ids; the others stay where they are.
+    Only texts whose id may be among them are shuffled to meet the ids; the others stay where they are.
     """
     ids = trusted_ids.select("id").distinct()
-    bit = F.pmod(F.xxhash64("id"), F.lit(ID_BITS)) + 1
-    place = F.bitmap_bit_position(bit)
-    bitmap = ids.groupBy(F.bitmap_bucket_number(bit).alias("bucket")).agg(F.bitmap_construct_agg(place).alias("bits"))
-    byte = F.conv(F.hex(F.substring("bits", (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    is_set = (F.bitmap_bucket_number(bit) == F.col("bucket")) & (F.getbit(byte, (place % 8).cast("int")) == 1)
-    bitmap = F.broadcast(bitmap)
-    met = docs.join(bitmap, is_set, "left_semi").join(ids.withColumn("trusted", F.lit(True)), "id", "left")
-    return met.unionByName(docs.join(bitmap, is_set, "left_anti"), allowMissingColumns=True)
+    candidates, others = part_by_keys(docs, "id", ids)
+    return candidates.join(ids.withColumn("trusted", F.lit(True)), "id", "left").unionByName(others, allowMissingColumns=True)
 
 
 def log_ratios(docs: DataFrame, trusted_ids: DataFrame) -> list[float]:

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caretrail.operators.versions import current_rows, recency
+from caretrail.operators.membership import part_by_keys
+from caretrail.operators.versions import recency
 
 
 def merge_versions(stored: DataFrame, delivered: DataFrame) -> DataFrame:
@@ -13,18 +14,14 @@ def merge_versions(stored: DataFrame, delivered: DataFrame) -> DataFrame:
 
     ``stored`` holds one row for each id; ``delivered`` may hold several versions and copies, of which the latest
     counts. It replaces a stored row only if it is strictly later, so a delivery merged twice changes nothing
-    the second time. Columns that one side lacks are NULL there. A small delivery is sent to the stored rows; these
-    aren't shuffled then.
+    the second time. Columns that one side lacks are NULL there. Delivered rows are shuffled once, and of the stored
+    rows only those whose id may have been delivered.
     """
-    new = current_rows(delivered)
-    left = stored.unionByName(new.limit(0), allowMissingColumns=True)
-    right = stored.limit(0).unionByName(new, allowMissingColumns=True)
-    ours = left.select(F.struct("*").alias("old"), F.col("id").alias("old_id"), recency().alias("old_rank"))
-    theirs = right.select(F.struct("*").alias("new"), F.col("id").alias("new_id"), recency().alias("new_rank"))
-    same = F.col("old_id").eqNullSafe(F.col("new_id"))
-    later = F.col("new_rank") > F.col("old_rank")
-    kept = ours.join(theirs, same, "left").select(
-        F.when(later, F.col("new")).otherwise(F.col("old")).alias("row"), F.when(later, "updated").otherwise("kept").alias("change")
-    )
-    known = ours.select("old_id").join(theirs.select("new_id"), same, "left_semi")
-    return kept.unionByName(theirs.join(known, same, "left_anti").select(F.col("new").alias("row"), F.lit("inserted").alias("change")))
+    left = stored.unionByName(delivered.limit(0), allowMissingColumns=True)
+    right = stored.limit(0).unionByName(delivered, allowMissingColumns=True)
+    ours, theirs = (side.select("id", F.struct("*").alias("row"), recency().alias("rank"), F.lit(old).alias("old")) for side, old in ((left, True), (right, False)))
+    met, others = part_by_keys(ours, "id", delivered.select("id"))
+    # Of rows equally late the stored one stays.
+    latest = met.unionByName(theirs).groupBy("id").agg(F.max_by(F.struct("row", "old"), F.struct("rank", "old")).alias("latest"), F.bool_or("old").alias("known"))
+    change = F.when(~F.col("known"), "inserted").when(F.col("latest.old"), "kept").otherwise("updated")
+    return latest.select("latest.row", change.alias("change")).unionByName(others.select("row", F.lit("kept").alias("change")))

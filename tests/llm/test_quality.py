@@ -8,8 +8,9 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from caretrail.llm.quality import BUCKETS, ID_BITS, least_ratio, log_ratios, mark_trusted, mean_log_ratio, parting_ratio, quality
+from caretrail.llm.quality import BUCKETS, least_ratio, log_ratios, mark_trusted, mean_log_ratio, parting_ratio, quality
 from caretrail.llm.queries import documents_quality
+from caretrail.operators.membership import KEY_BITS
 from tests.conftest import data_dir
 
 
@@ -71,8 +72,8 @@ def test_only_texts_that_may_be_trusted_are_shuffled(spark, monkeypatch):
     """Whatever the number of bits, all trusted texts are found; most others never leave their partition."""
     docs = spark.range(3_000).selectExpr("if(id = 7, null, id div 2) as id", "concat('w', id) as text")
     trusted = docs.where("id % 5 = 0 or id is null").select("id")
-    for bits in (1, 1_000, ID_BITS):
-        monkeypatch.setattr("caretrail.llm.quality.ID_BITS", bits)
+    for bits in (1, 1_000, KEY_BITS):
+        monkeypatch.setattr("caretrail.operators.membership.KEY_BITS", bits)
         marked = mark_trusted(docs, trusted)
         rows = marked.collect()
         assert Counter(r.text for r in rows) == Counter(f"w{i}" for i in range(3_000))

@@ -29,6 +29,27 @@ def test_only_strictly_later_rows_replace_stored_ones(spark):
     assert found == {"a": ("old", None, "kept"), "b": ("new", 1, "updated"), "c": ("old", None, "kept"), "d": ("old", None, "kept"), "e": ("second", 1, "inserted")}
 
 
+def test_only_delivered_rows_are_shuffled(spark):
+    """However large the delivery, stored rows that it doesn't name stay in their partition."""
+    stored = spark.range(0, 3_000, 1, 3).selectExpr("if(id = 0, null, string(id)) as id", "struct('1' as versionId, string(null) as lastUpdated) as meta", "spark_partition_id() as part")
+    delivered = spark.range(2_000, 4_000).selectExpr("if(id = 3999, null, string(id)) as id", "struct(string(id % 2 + 1) as versionId, string(null) as lastUpdated) as meta", "-1 as part")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        merged = merge_versions(stored, delivered)
+        found = merged.selectExpr("row.id", "row.part", "change", "spark_partition_id() as now").collect()
+        assert "SortMergeJoin" not in merged._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    changes = {r.id: (r.change, r.part == -1) for r in found}
+    assert len(found) == len(changes) == 3_999
+    for i in range(1, 3_999):
+        assert changes[str(i)] == (("kept", False) if i < 2_000 or i < 3_000 and i % 2 == 0 else ("updated", True) if i < 3_000 else ("inserted", True))
+    assert changes[None] == ("updated", True)
+    places = {(r.part, r.now) for r in found if r.id and int(r.id) < 2_000}
+    assert len(places) == 2  # the rows of each partition are still together
+
+
 def test_stored_tables_switch_together_or_not_at_all(spark):
     store = f"{shared_dir(spark)}/stores/{uuid.uuid4().hex}"
     assert snapshots.stored_tables(spark, store) == {}
