catalog_export_tables: work out each member of a resource once

Symptom: Inferring columns and writing the typed tables of catalog_export_tables took far more CPU than reading the export lines.
Evidence: The list of a resource's keys stood within a lambda, so Spark built all members again for each member; inference alone took 35 of 108 CPU seconds over 151,548 lines.
Fix: Members are collected in one pass over the resource, and the first of those with the same key stays, as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1021 -> 806 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 27 -> 24 s, peak JVM execution memory of a task 105 -> 105 MB; at 6 GB of input CPU 3424 -> 2096 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.59 -> 1.59 GB, longest task 94 -> 48 s, peak JVM execution memory of a task 352 -> 352 MB; with hot keys, at 1 GB of input CPU 984 -> 820 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 31 -> 26 s, peak JVM execution memory of a task 105 -> 105 MB.

@@ -45,8 +45,9 @@ def members(resource: Column) -> Column:
     entries = F.map_entries(F.try_variant_get(resource, "$", "map<string, variant>"))
     held = F.filter(entries, lambda e: e["value"].isNotNull() & ~F.is_variant_null(e["value"]))
     keyed = F.transform(held, lambda e: F.struct(lower_ascii(e["key"]).alias("key"), e["key"].alias("name"), e["value"].alias("value")))
-    keys = F.transform(keyed, lambda m: m["key"])
-    return F.filter(keyed, lambda m, i: F.array_position(keys, m["key"]) == i + 1)
+    # Collected one by one: a lambda that refers to ``keyed`` would evaluate it again for each member.
+    none = F.array().cast("array<struct<key: string, name: string, value: variant>>")
+    return F.reduce(keyed, none, lambda found, m: F.when(F.exists(found, lambda f: f["key"] == m["key"]), found).otherwise(F.array_append(found, m)))
 
 
 def storable(inferred: DataType) -> DataType:

@@ -5,10 +5,12 @@ from __future__ import annotations
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from caretrail.plans import export
 from caretrail.schemas import RESOURCE_TABLES
 from caretrail.session import read_table
+from caretrail.sources import inferred
 from tests.compare import assert_same
 
 
@@ -47,3 +49,13 @@ def test_conflicts_odd_names_and_a_rerun(spark, tmp_path):
     assert sorted(r[0] for r in things.selectExpr("sum(size) over () + part.b[0].c").collect() if r[0]) == [6.0, 6.5]
     assert [tuple(r) for r in spark.table("made_up.unreadable_lines").orderBy("line_number").collect()] == [("f", 7, "blank"), ("f", 8, "invalid")]
     assert export.catalog_export(lines.where("false"), "made_up_empty", str(tmp_path / "empty.db")).collect() == []
+
+
+def test_members_are_read_once_for_each_resource(spark):
+    # Made-up resources: names that differ in case, nulls, no members, no object and no value at all.
+    made = ['{"B": null, "b": 1, "a": "x", "A": 2, "\u00c9": 3, "\u00e9": 4}', "{}", "[1]", "null", None]
+    resources = spark.createDataFrame([(i, v) for i, v in enumerate(made)], "n int, text string").select("n", F.try_parse_json("text").alias("resource"))
+    found = resources.select("n", inferred.members(F.col("resource")).alias("members"))
+    rows = {r.n: r.m for r in found.selectExpr("n", "transform(members, m -> concat_ws(' ', m.key, m.name, to_json(m.value))) as m").collect()}
+    assert {n: m and sorted(m) for n, m in rows.items()} == {0: ["a A 2", "b b 1", "\u00c9 \u00c9 3", "\u00e9 \u00e9 4"], 1: [], 2: None, 3: None, 4: None}
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("map_entries") == 1
