@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from caretrail.functions.json import when_present
@@ -146,27 +146,30 @@ def export_to_reports_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     return export_report_set(spark, report_set(tables, REPORT_DATE), os.path.join(folder, "reports"))
 
 
-def dump_resources(tables: dict[str, DataFrame], folder: str) -> None:
+def dump_resources(tables: dict[str, DataFrame], folder: str) -> dict[str, int]:
     """Write every row of the nested tables as one JSON object per line, a folder per type.
 
     NULL fields are left out; values survive, while key order and number formatting may change. Tables that keep
     whole resources in a variant column ``resource`` are dumped from it, so their lines are those that were loaded.
+    Returns how many rows of each type were written, counted on the way.
     """
-    dumped = None
+    dumped, counted = None, {}
     for resource_type, table in RESOURCE_TABLES.items():
         df = tables[table]
         whole = dict(df.dtypes).get("resource") == "variant"
         row = F.to_json("resource" if whole else F.struct(*[F.col(c) for c in df.columns]))
-        part = df.select(F.lit(resource_type).alias("resource_type"), row.alias("value"))
+        counted[resource_type] = Observation(f"dump {table}")
+        part = df.select(F.lit(resource_type).alias("resource_type"), row.alias("value")).observe(counted[resource_type], F.count("*").alias("written"))
         dumped = part if dumped is None else dumped.unionByName(part)
     dumped.write.mode("overwrite").partitionBy("resource_type").text(folder)
+    return {resource_type: seen.get["written"] for resource_type, seen in counted.items()}
 
 
 def export_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dump the nested tables as JSON lines, read them back as an export, count what returns."""
     tables = {name: read_table(spark, tables_dir, name) for name in RESOURCE_TABLES.values()}
     folder = os.path.join(job_dir(spark, "export_roundtrip", tables_dir), "export")
-    dump_resources(tables, folder)
+    written = spark.createDataFrame(list(dump_resources(tables, folder).items()), "resource_type string, rows_written bigint")
     lines = export.read_ndjson_dir(spark, folder, line_numbers=False)
     back = export.export_resources(lines).select("resource_type", "resource_id")
     # One pass over the files: rows per (type, id), shuffled on both so one large type is spread
@@ -175,12 +178,6 @@ def export_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     read = per_id.groupBy("resource_type").agg(
         F.sum("n").alias("rows_read"), F.count("resource_id").alias("distinct_ids")
     )
-    written = None
-    for resource_type, table in RESOURCE_TABLES.items():
-        count = tables[table].groupBy().agg(F.count(F.lit(1)).alias("rows_written")).select(
-            F.lit(resource_type).alias("resource_type"), "rows_written"
-        )
-        written = count if written is None else written.unionByName(count)
     return written.join(read, "resource_type", "left").select(
         "resource_type", "rows_written",
         F.coalesce("rows_read", F.lit(0)).alias("rows_read"), F.coalesce("distinct_ids", F.lit(0)).alias("distinct_ids"),

@@ -49,3 +49,18 @@ def test_loaded_tables_dump_the_lines_they_were_loaded_from(spark, tmp_path):
     paths = export.load_export(lines, str(tmp_path / "tables"))
     export.dump_resources({name: spark.read.parquet(paths[name]) for name in RESOURCE_TABLES.values()}, str(tmp_path / "dump"))
     assert [json.loads(r.value) for r in spark.read.text(str(tmp_path / "dump")).collect()] == [made]
+
+
+def test_a_dump_counts_what_it_writes(spark, tmp_path):
+    # Made-up rows: a repeated one, one without values, and five tables without rows.
+    rows = spark.createDataFrame([("a",), ("a",), (None,)], "id string")
+    tables = {name: rows if name == "fhir_patient" else rows.where("false") for name in RESOURCE_TABLES.values()}
+    none = dict.fromkeys(RESOURCE_TABLES, 0)
+    assert export.dump_resources(tables, str(tmp_path / "dump")) == none | {"Patient": 3}
+    assert sorted(r.value for r in spark.read.text(str(tmp_path / "dump")).collect()) == ['{"id":"a"}', '{"id":"a"}', "{}"]
+    assert export.dump_resources({name: rows.where("false") for name in tables}, str(tmp_path / "none")) == none
+
+
+def test_the_round_trip_reads_its_tables_once(spark, sf001):
+    plan = export.export_roundtrip(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "FileScan text" in plan and "FileScan parquet" not in plan
