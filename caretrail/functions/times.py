@@ -37,7 +37,7 @@ def _as_utc_text(text: Column) -> Column:
     has_time = text.contains("T")
     return (
         F.when(~has_time, F.concat(text, F.lit("T00:00:00Z")))
-        .when(text.rlike(OFFSET_SUFFIX), text)
+        .when(text.endswith("Z") | text.rlike(OFFSET_SUFFIX), text)
         .otherwise(F.concat(text, F.lit("Z")))
     )
 
@@ -45,9 +45,10 @@ def _as_utc_text(text: Column) -> Column:
 def instant(text: Column) -> Column:
     """The instant a time text denotes, as a ``timestamp``; NULL when unparseable.
 
-    The offset is applied; text without one is read as UTC, whatever the session zone.
+    The offset is applied; text without one is read as UTC, whatever the session zone. The pattern is matched once
+    for each text: filters evaluate an expression wherever it stands.
     """
-    return _as_utc_text(_iso(text)).try_cast("timestamp")
+    return F.when(text.rlike(ISO_DATE_TIME), _as_utc_text(text).try_cast("timestamp"))
 
 
 def wall_clock(text: Column) -> Column:

@@ -91,6 +91,13 @@ def test_instants_and_wall_clocks_match_python(spark):
         assert row["wall"] == (wall.replace(tzinfo=UTC) - epoch) // dt.timedelta(microseconds=1), row
 
 
+def test_instants_match_their_pattern_once(spark):
+    texts = {"2024-01-01T00:00:00Z": 0, "2024-01-01T01:00:00+01:00": 0, "2024-01-01T00:00:00": 0, "2024-01-01": 0, "2024-01-01T00:00:00Z\n": 0, "2024-01-01Z": None, "Z": None, "": None, None: None}
+    found = spark.createDataFrame([(t,) for t in texts], "t string").select("t", (F.unix_micros(times.instant(F.col("t"))) - 1_704_067_200_000_000).alias("micros"))
+    assert {r.t: r.micros for r in found.collect()} == texts
+    assert found._jdf.queryExecution().optimizedPlan().toString().count(times.ISO_DATE_TIME) == 1
+
+
 def test_stay_hours_match_python(spark):
     rng = random.Random(5)
     pairs = []
